@@ -1,0 +1,118 @@
+"""Exact quantiles without sorting a whole column or holding it in one task.
+
+Spark's ``percentile`` keeps every distinct value of a group in memory. Here values are counted
+into ordered cells, and only the cells that hold a wanted rank are looked into further.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from walletscore.operators.skew import rows_per_task
+from walletscore.sources.tables import small_table
+
+# The first pass has this many cells per factor of e, which suits heavy tails; later passes divide evenly.
+_LOG_CELLS = 64
+_EVEN_CELLS = 4_096
+
+
+class _Bracket(NamedTuple):
+    """The ``rows`` values from ``low`` to ``high``, preceded by ``below`` others, include the one at ``rank``."""
+
+    name: str
+    rank: int
+    low: float
+    high: float
+    below: int
+    rows: int
+
+
+def exact_quantiles(
+    table: DataFrame, columns: Sequence[str], probabilities: Sequence[float], size: int
+) -> dict[str, list[float]]:
+    """Linearly interpolated quantiles of finite, non-null columns of a table with ``size`` rows.
+
+    All columns share each pass over the table, and a pass shuffles only cell counts. Two passes are
+    usual, and each further one narrows the search some thousand times. Materialise the table first.
+    """
+    if not size or not columns:
+        return {}
+    positions = [p * (size - 1) for p in probabilities]
+    ranks = {nearest(position) for position in positions for nearest in (math.floor, math.ceil)}
+    values = table.select(*(F.col(name).cast("double") for name in columns)).unpivot([], None, "name", "value")
+
+    found: dict[tuple[str, int], float] = {}
+    pending = [_Bracket(name, rank, -math.inf, math.inf, 0, size) for name in columns for rank in ranks]
+    while pending:
+        narrowed = _narrow(values, pending)
+        found.update({(b.name, b.rank): b.low for b in narrowed if b.low == b.high})
+        pending = [b for b in narrowed if b.low < b.high]
+
+    def interpolate(name: str, position: float) -> float:
+        lower, upper = found[name, math.floor(position)], found[name, math.ceil(position)]
+        return lower + (upper - lower) * (position % 1)
+
+    return {name: [interpolate(name, position) for position in positions] for name in columns}
+
+
+def grouped_median(counts: DataFrame, key: str) -> DataFrame:
+    """The exact ``median`` per key, from one row per key and ``value`` with its number of ``rows``.
+
+    The caller also gives each value a ``cell`` that never decreases with it. A task then orders
+    the cells of a key or the values of a cell, never all the values of a key.
+    """
+    cells = counts.groupBy(key, "cell").agg(F.sum("rows").alias("rows"))
+    by_key = Window.partitionBy(key)
+    last_rank = F.sum("rows").over(by_key) - 1
+    ranked_cells = cells.withColumns(
+        {"below": _rows_below(by_key.orderBy("cell")), "lower": F.floor(last_rank / 2), "upper": F.ceil(last_rank / 2)}
+    )
+    middle_cells = ranked_cells.where(_holds("lower") | _holds("upper")).drop("rows")
+    ranked = counts.join(middle_cells, [key, "cell"]).withColumn(
+        "below", F.col("below") + _rows_below(Window.partitionBy(key, "cell").orderBy("value"))
+    )
+    lower, upper = (F.max(F.when(_holds(rank), F.col("value"))) for rank in ("lower", "upper"))
+    return ranked.groupBy(key).agg(((lower + upper) / 2).alias("median"))
+
+
+def _narrow(values: DataFrame, brackets: Sequence[_Bracket]) -> list[_Bracket]:
+    """Replace each bracket by the cell inside it that holds its rank."""
+    shared: dict[tuple, list[int]] = {}
+    for b in brackets:
+        shared.setdefault((b.name, b.low, b.high, b.below, b.rows), []).append(b.rank)
+    # A few rows per column, whatever the size of the table.
+    searches = small_table(
+        values.sparkSession,
+        [(number, *interval, ranks) for number, (interval, ranks) in enumerate(shared.items())],
+        "search int, name string, start double, stop double, skipped long, size long, ranks array<long>",
+    )
+
+    value, start, stop = F.col("value"), F.col("start"), F.col("stop")
+    cell = (
+        F.when(start == -math.inf, F.floor(F.signum(value) * F.log1p(F.abs(value)) * _LOG_CELLS))
+        .when(F.col("size") > rows_per_task(values.sparkSession), F.floor((value - start) / (stop - start) * _EVEN_CELLS))
+        .otherwise(value)
+    )
+    cells = (
+        values.join(F.broadcast(searches), "name")
+        .where(value.between(start, stop))
+        .groupBy("search", cell.alias("cell"))
+        .agg(F.count("*").alias("rows"), F.min(value).alias("low"), F.max(value).alias("high"))
+    )
+    below = F.col("skipped") + _rows_below(Window.partitionBy("search").orderBy("cell"))
+    ranked = cells.join(F.broadcast(searches), "search").withColumn("below", below)
+    holders = ranked.withColumn("rank", F.explode("ranks")).where(_holds("rank"))
+    return [_Bracket(*row) for row in holders.select(*_Bracket._fields).collect()]
+
+
+def _rows_below(order: Window) -> Column:
+    return F.sum("rows").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("rows")
+
+
+def _holds(rank: str) -> Column:
+    return (F.col("below") <= F.col(rank)) & (F.col(rank) < F.col("below") + F.col("rows"))
