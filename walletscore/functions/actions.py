@@ -1,4 +1,4 @@
-"""Sorting the names of contract calls into lending actions."""
+"""Sorting the names of protocol calls into lending actions."""
 
 from __future__ import annotations
 

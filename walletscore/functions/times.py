@@ -24,17 +24,21 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
-def whole_days(micros: Column) -> Column:
-    """Complete 24-hour periods in a duration, in exact integer arithmetic."""
-    day = F.lit(MICROS_PER_DAY)
-    return F.call_function("div", micros - F.pmod(micros, day), day)
+def whole_periods(micros: Column, period: int) -> Column:
+    """How many complete periods a duration holds, in exact integer arithmetic and counted downwards."""
+    return F.call_function("div", micros - F.pmod(micros, F.lit(period)), F.lit(period))
 
 
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(whole_days(F.unix_micros(ts)).cast("int"))
+    return F.date_from_unix_date(whole_periods(F.unix_micros(ts), MICROS_PER_DAY).cast("int"))
+
+
+def epoch_hour(ts: Column | str) -> Column:
+    """The number of the hour that holds a timestamp, counted from 1970."""
+    return whole_periods(F.unix_micros(ts), MICROS_PER_HOUR)
 
 
 def utc_hour(ts: Column | str) -> Column:
     """The UTC hour of a timestamp, from 0 to 23."""
-    return F.floor(F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY)) / MICROS_PER_HOUR).cast("int")
+    return F.pmod(epoch_hour(ts), F.lit(24)).cast("int")

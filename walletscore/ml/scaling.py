@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType, StructField
 
 from walletscore.functions.numeric import clip, is_infinite, zero_if_undefined
-from walletscore.operators.quantiles import exact_quantiles
+from walletscore.scale.quantiles import exact_quantiles
 from walletscore.sources.tables import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -121,7 +121,8 @@ def feature_drift(spark: SparkSession, old: FeatureScaler, new: FeatureScaler) -
     """How far each feature's median and spread moved between two fits, in units of the old spread."""
 
     def side(scaler: FeatureScaler, name: str) -> DataFrame:
-        return scaler.to_table(spark).select("feature", "median", "scale").toDF("feature", f"{name}_median", f"{name}_scale")
+        statistics = scaler.to_table(spark).select("feature", "median", "scale")
+        return statistics.toDF("feature", f"{name}_median", f"{name}_scale")
 
     shift = (F.col("new_median") - F.col("old_median")) / F.col("old_scale")
     both = side(old, "old").join(side(new, "new"), "feature", "full")

@@ -2,8 +2,8 @@
 
 Any wallet may hold a large share of all rows, so no step sorts or collects a wallet's rows.
 Amounts need only aggregates that combine before the shuffle. Gaps need time order, which is built
-up in three steps: rows collapse to *instants*, a day's instants to a *span*, and the day spans to
-the wallet. A task therefore sees at most the distinct times of one day, or one row per active day.
+up in three steps: rows collapse to *instants*, an hour's instants to a *span*, and the hour spans
+to the wallet. A group is therefore at most the distinct times of one hour, or one row per hour.
 
 A span has ``transactions``, ``first_transaction``, ``last_transaction`` and ``gap_squares``, the
 sum of its squared gaps in microseconds. That sum is an exact integer, so it is the same however
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletscore.functions.actions import CATEGORIES, in_category
-from walletscore.functions.times import micros_between, utc_date, utc_hour
+from walletscore.functions.times import epoch_hour, micros_between, utc_date, utc_hour
 
 WALLET = ("wallet",)
 CATEGORY_TOTALS = tuple(f"{category}_{total}" for category in CATEGORIES for total in ("count", "sum"))
@@ -37,7 +37,7 @@ def summarize(transactions: DataFrame, keys: Sequence[str] = WALLET) -> DataFram
     by ``keys``, so the join adds no shuffle, and Spark prunes the measures that a caller ignores.
     """
     amounts = transactions.groupBy(*keys).agg(*amount_totals(), *category_totals(), distinct_amounts())
-    return amounts.join(timing(day_spans(instants(transactions, keys), keys), keys), list(keys))
+    return amounts.join(timing(hour_spans(instants(transactions, keys), keys), keys), list(keys))
 
 
 def row_count() -> Column:
@@ -76,45 +76,58 @@ def distinct_amounts() -> Column:
 
 
 def instants(transactions: DataFrame, keys: Sequence[str] = WALLET, totals: Sequence[Column] = ()) -> DataFrame:
-    """One row per key and ``ts``, with its ``date``, its ``transactions`` and further ``totals``."""
-    return transactions.groupBy(*keys, "ts").agg(row_count(), *totals).withColumn("date", utc_date("ts"))
+    """One row per key and ``ts``, with its ``epoch_hour``, its ``transactions`` and further ``totals``."""
+    return with_epoch_hour(transactions.groupBy(*keys, "ts").agg(row_count(), *totals))
 
 
-def day_spans(by_instant: DataFrame, keys: Sequence[str] = WALLET, totals: Sequence[str] = ()) -> DataFrame:
-    """One span per key and ``date``, with the named ``totals`` added up. An instant may come in parts."""
-    previous = F.lag("ts").over(Window.partitionBy(*keys, "date").orderBy("ts"))
-    at_night = F.when(utc_hour("ts") <= LAST_NIGHT_HOUR, F.col("transactions")).otherwise(0)
+def with_epoch_hour(rows: DataFrame) -> DataFrame:
+    """Add the ``epoch_hour`` of ``ts``, by which a wallet's history is split over tasks."""
+    # Declared never null, or a join on it would push a second parse of the time down to the scan.
+    return rows.withColumn("epoch_hour", F.coalesce(epoch_hour("ts"), F.lit(0)))
+
+
+def hour_spans(by_instant: DataFrame, keys: Sequence[str] = WALLET, totals: Sequence[str] = ()) -> DataFrame:
+    """One span per key and ``epoch_hour``, with the named ``totals`` added up. An instant may come in parts."""
+    previous = F.lag("ts").over(Window.partitionBy(*keys, "epoch_hour").orderBy("ts"))
     return (
-        by_instant.withColumn("gap_squares", squared_gap(previous, "ts"))
-        .groupBy(*keys, "date")
+        by_instant.withColumn("previous", previous)
+        .groupBy(*keys, "epoch_hour")
         .agg(
-            *sums("transactions", "gap_squares", *totals),
+            *sums("transactions", *totals),
+            F.sum(squared_gap("previous", "ts")).alias("gap_squares"),
             F.min("ts").alias("first_transaction"),
             F.max("ts").alias("last_transaction"),
-            F.sum(at_night).alias("night_transactions"),
         )
     )
 
 
-def bridge_days(days: DataFrame, keys: Sequence[str] = WALLET) -> DataFrame:
-    """Charge each day span with the gap since the previous active day, making ``gap_squares`` additive."""
-    previous = F.lag("last_transaction").over(Window.partitionBy(*keys).orderBy("date"))
-    return days.withColumn("gap_squares", F.col("gap_squares") + squared_gap(previous, "first_transaction"))
+def bridge(spans: DataFrame, previous: Column) -> DataFrame:
+    """Charge each span with the gap since the ``previous`` transaction, which makes ``gap_squares`` additive."""
+    bridged = F.col("gap_squares") + squared_gap("previous", "first_transaction")
+    return spans.withColumn("previous", previous).withColumn("gap_squares", bridged)
+
 
+def bridge_hours(hours: DataFrame, keys: Sequence[str] = WALLET) -> DataFrame:
+    """``bridge`` for all the hour spans of each key."""
+    return bridge(hours, F.lag("last_transaction").over(Window.partitionBy(*keys).orderBy("epoch_hour")))
 
-def timing(days: DataFrame, keys: Sequence[str] = WALLET) -> DataFrame:
-    """Join the day spans of each key into one span, with its night, weekend and per-day counts."""
-    on_weekend = F.when(F.weekday("date") >= SATURDAY, F.col("transactions")).otherwise(0)
+
+def timing(hours: DataFrame, keys: Sequence[str] = WALLET) -> DataFrame:
+    """Join the hour spans of each key into one span, with its night, weekend and per-day counts."""
+    rows, date = F.col("transactions"), F.col("date")
     return (
-        bridge_days(days, keys)
+        bridge_hours(hours, keys)
+        .withColumn("date", utc_date("first_transaction"))
+        .withColumn("day_size", F.sum(rows).over(Window.partitionBy(*keys, date)))
         .groupBy(*keys)
         .agg(
-            *sums("transactions", "gap_squares", "night_transactions"),
+            *sums("transactions", "gap_squares"),
             F.min("first_transaction").alias("first_transaction"),
             F.max("last_transaction").alias("last_transaction"),
-            F.sum(on_weekend).alias("weekend_transactions"),
-            F.max("transactions").alias("busiest_day"),
-            F.count("*").alias("active_days"),
+            _rows_where(utc_hour("first_transaction") <= LAST_NIGHT_HOUR).alias("night_transactions"),
+            _rows_where(F.weekday(date) >= SATURDAY).alias("weekend_transactions"),
+            F.max("day_size").alias("busiest_day"),
+            F.count_if(~date.eqNullSafe(utc_date("previous"))).alias("active_days"),
         )
     )
 
@@ -128,3 +141,7 @@ def squared_gap(earlier: Column | str, later: Column | str) -> Column:
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up columns under their own names."""
     return [F.sum(name).alias(name) for name in names]
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("transactions")).otherwise(0))

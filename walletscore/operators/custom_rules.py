@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from walletscore.functions.actions import OTHER
 from walletscore.functions.text import normalize
-from walletscore.operators.skew import lookup
+from walletscore.scale.skew import lookup
 from walletscore.sources.workspace import materialize
 
 MAX_INLINE_RULES = 200

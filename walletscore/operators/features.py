@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from walletscore.functions.actions import CATEGORIES
 from walletscore.functions.numeric import count_true, zero_if_undefined
-from walletscore.functions.times import MICROS_PER_HOUR, micros_between, whole_days
+from walletscore.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between, whole_periods
 from walletscore.operators import activity
 from walletscore.operators.activity import CATEGORY_TOTALS, EXACT_MICROS, WALLET
 
@@ -124,7 +124,7 @@ def _count_positive(names: Sequence[str]) -> Column:
 
 def _age_formulas() -> dict[str, Column]:
     n = F.col("transactions")
-    age = whole_days(micros_between("first_transaction", "last_transaction"))
+    age = whole_periods(micros_between("first_transaction", "last_transaction"), MICROS_PER_DAY)
     return {"total_transactions": n, "account_age_days": age, "avg_transactions_per_day": n / (age + 1)}
 
 

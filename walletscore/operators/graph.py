@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletscore.functions.bands import MAX_SCORE
-from walletscore.operators.skew import SkewedTable, lookup
-from walletscore.sources.workspace import discard, materialize, materialize_measuring
+from walletscore.scale.skew import BusyKeys, lookup
+from walletscore.sources.workspace import discard, materialize
 
 _SMOOTHING_STEPS_PER_TABLE = 5
 
@@ -49,25 +49,23 @@ def distance_to(links: DataFrame, targets: DataFrame) -> DataFrame:
     marked = _degrees(links).join(targets.withColumn("is_target", F.lit(True)), "wallet", "left")
     wallets = materialize(marked.fillna({"is_target": False}), "linked-wallets")
     chain_wallets = wallets.where((F.col("neighbours") == 2) & ~F.col("is_target")).select("wallet")
-    routes = SkewedTable.measure(_routes_along_chains(links, chain_wallets), ["end"], spread_by="wallet")
+    routes = _routes_along_chains(links, chain_wallets)
+    hubs = BusyKeys.find(routes, ["end"])
 
     at_target = F.struct(F.lit(0).cast("long").alias("hops"), F.col("wallet").alias("nearest"))
     best = wallets.select("wallet", F.when(F.col("is_target"), at_target).alias("best"), "is_target")
     best = best.withColumnRenamed("is_target", "improved")
-    improvements = None
-    while improvements != 0:
+    while not best.where("improved").isEmpty():
         news = best.where("improved").select(F.col("wallet").alias("end"), "best")
         onward = F.col("best").withField("hops", F.col("best.hops") + F.col("hops"))
-        offers = routes.lookup(news, "inner").select("wallet", onward.alias("offer"))
+        offers = hubs.join(routes, news, "wallet", "inner").select("wallet", onward.alias("offer"))
         lowest = F.least(F.min("best"), F.min("offer"))
         relaxed = (
             best.unionByName(offers, allowMissingColumns=True)
             .groupBy("wallet")
             .agg(lowest.alias("best"), (~lowest.eqNullSafe(F.min("best"))).alias("improved"))
         )
-        previous = best
-        best, counts = materialize_measuring(relaxed, "distances", improved=F.count_if("improved"))
-        improvements = counts["improved"]
+        previous, best = best, materialize(relaxed, "distances")
         discard(previous)
     return best.select("wallet", "best.hops", "best.nearest")
 
@@ -86,7 +84,7 @@ def smooth_scores(scores: DataFrame, links: DataFrame, weight: float = 0.2, tole
     from_scored = lookup(links, own, ["wallet"], spread_by="neighbour", how="inner")
     neighbours_own = own.toDF("neighbour", "neighbour_score")
     scored_links = materialize(lookup(from_scored, neighbours_own, ["neighbour"], "wallet", "inner"), "scored-links")
-    edges = SkewedTable.measure(scored_links.drop("neighbour_score"), ["neighbour"], spread_by="wallet")
+    hubs = BusyKeys.find(scored_links, ["neighbour"])
 
     def pull(rows: DataFrame) -> DataFrame:
         pulled = (1 - weight) * F.max("own_score") + weight * F.avg("neighbour_score")
@@ -96,7 +94,7 @@ def smooth_scores(scores: DataFrame, links: DataFrame, weight: float = 0.2, tole
     adjusted = stored = pull(scored_links)
     for step in range(2, steps + 1):
         current = adjusted.select("wallet", "adjusted_score").toDF("neighbour", "neighbour_score")
-        adjusted = pull(edges.lookup(current, "inner"))
+        adjusted = pull(hubs.join(scored_links.drop("neighbour_score"), current, "wallet", "inner"))
         if step % _SMOOTHING_STEPS_PER_TABLE == 0:
             adjusted = materialize(adjusted, "adjusted-scores")
             discard(stored)
@@ -121,17 +119,17 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
     steps = cycle((_large_star, _small_star))
     while quiet_steps < 2:
         rewired = next(steps)(edges, size).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        previous = edges
-        edges, counts = materialize_measuring(rewired, "stars", size=F.count("*"), moved=F.count_if("moved"))
-        size, quiet_steps = counts["size"], 0 if counts["moved"] else quiet_steps + 1
+        previous, edges = edges, materialize(rewired, "stars")
         discard(previous)
+        size, moved = edges.agg(F.count("*"), F.count_if("moved")).first()
+        quiet_steps = 0 if moved else quiet_steps + 1
     return edges.drop("moved")
 
 
 def _with_lowest_neighbour(edges: DataFrame, end: str, other_end: str, size: int | None) -> DataFrame:
     """Add ``lowest``: the lowest wallet below the given end that is linked to it, if there is one."""
     lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return SkewedTable.measure(edges.select("high", "low"), [end], other_end, size).lookup(lowest)
+    return BusyKeys.find(edges, [end], size).join(edges.select("high", "low"), lowest, spread_by=other_end)
 
 
 def _large_star(edges: DataFrame, size: int | None) -> DataFrame:
@@ -163,28 +161,20 @@ def _routes_along_chains(links: DataFrame, chain_wallets: DataFrame) -> DataFram
         F.col("neighbour").alias("end"),
         F.lit(1).cast("long").alias("hops"),
     )
-    longer = lookup(first_steps, passable, ["end"], spread_by="wallet").fillna({"unfinished": False})
-    routes, unfinished = longer, None
-    while True:
-        previous = routes
-        routes, counts = materialize_measuring(longer, "routes", unfinished=F.count_if("unfinished"))
+    started = lookup(first_steps, passable, ["end"], spread_by="wallet").fillna({"unfinished": False})
+    routes = materialize(started, "routes")
+    unfinished_before = None
+    while (unfinished := routes.where("unfinished").count()) not in (0, unfinished_before):
+        previous, routes = routes, materialize(_double_routes(routes), "routes")
         discard(previous)
-        finished = routes.where(~F.col("unfinished"))
-        if counts["unfinished"] in (0, unfinished):
-            return finished.select("wallet", "end", "hops")
-        unfinished = counts["unfinished"]
-        goes_on = (F.col("head.end") == F.col("tail.wallet")) & (F.col("head.before_end") != F.col("tail.first_stop"))
-        extended = (
-            routes.where("unfinished")
-            .alias("head")
-            .join(routes.alias("tail"), goes_on)
-            .select(
-                "head.wallet",
-                "head.first_stop",
-                "tail.before_end",
-                "tail.end",
-                (F.col("head.hops") + F.col("tail.hops")).alias("hops"),
-                "tail.unfinished",
-            )
-        )
-        longer = finished.unionByName(extended)
+        unfinished_before = unfinished
+    return routes.where(~F.col("unfinished")).select("wallet", "end", "hops")
+
+
+def _double_routes(routes: DataFrame) -> DataFrame:
+    """Continue each unfinished route with the one that leaves its end the other way. No key has over two rows."""
+    goes_on = (F.col("head.end") == F.col("tail.wallet")) & (F.col("head.before_end") != F.col("tail.first_stop"))
+    pairs = routes.where("unfinished").alias("head").join(routes.alias("tail"), goes_on)
+    hops = (F.col("head.hops") + F.col("tail.hops")).alias("hops")
+    extended = pairs.select("head.wallet", "head.first_stop", "tail.before_end", "tail.end", hops, "tail.unfinished")
+    return routes.where(~F.col("unfinished")).unionByName(extended)

@@ -13,7 +13,12 @@ from walletscore.functions.times import instant
 from walletscore.operators import timeline
 from walletscore.operators.features import credit_features
 from walletscore.operators.scoring import KEY_FACTORS, SCORE_COLUMNS, rule_scores, with_rule_score
-from walletscore.operators.skew import lookup
+from walletscore.scale.filters import keep_where, might_match
+from walletscore.scale.skew import lookup
+from walletscore.sources.workspace import materialize
+
+# Epoch microseconds that lie after every readable time.
+_END_OF_TIME = 10**18
 
 
 def monthly_scores(transactions: DataFrame) -> DataFrame:
@@ -25,17 +30,19 @@ def monthly_scores(transactions: DataFrame) -> DataFrame:
 def deterioration_alerts(monthly: DataFrame) -> DataFrame:
     """The months in which a wallet fell into a worse lending tier than in its previous active month."""
     by_month = Window.partitionBy("wallet").orderBy("month")
-    score, previous_score = F.col("credit_score"), F.lag("credit_score").over(by_month)
-    compared = monthly.select(
+    standing = F.struct("month", "credit_score", "liquidation_count")
+    paired = monthly.withColumn("previous", F.lag(standing).over(by_month))
+    score, previous_score = F.col("credit_score"), F.col("previous.credit_score")
+    compared = paired.select(
         "wallet",
         "month",
-        F.lag("month").over(by_month).alias("previous_month"),
+        F.col("previous.month").alias("previous_month"),
         previous_score.alias("previous_score"),
         score,
         (previous_score - score).alias("score_drop"),
         band(previous_score, LENDING_TIERS).alias("previous_tier"),
         band(score, LENDING_TIERS).alias("tier"),
-        (F.col("liquidation_count") - F.lag("liquidation_count").over(by_month)).alias("new_liquidations"),
+        (F.col("liquidation_count") - F.col("previous.liquidation_count")).alias("new_liquidations"),
     )
     return compared.where((F.col("score_drop") > 0) & (F.col("tier") != F.col("previous_tier")))
 
@@ -55,14 +62,11 @@ def scores_at_request_time(transactions: DataFrame, requests: DataFrame) -> Data
 
 def liquidation_impact(transactions: DataFrame) -> DataFrame:
     """Each liquidated wallet's score just before and just after its first liquidation, and now."""
-    micros = F.unix_micros("ts")
-    turning_points = (
-        transactions.groupBy("wallet")
-        .agg(F.min(F.when(in_category("liquidation"), micros)).alias("liquidated"), F.max(micros).alias("latest"))
-        .where(F.col("liquidated").isNotNull())
-    )
-    moments = F.explode(F.array(F.col("liquidated"), F.col("liquidated") + 1, F.col("latest") + 1))
-    asked = turning_points.select("wallet", moments.alias("at")).withColumn("ts", F.timestamp_micros("at"))
+    liquidations = keep_where(transactions, in_category("liquidation"))
+    first = materialize(liquidations.groupBy("wallet").agg(F.min("ts").alias("ts")), "first-liquidations")
+    just_after = F.timestamp_micros(F.unix_micros("ts") + 1)
+    moments = F.array(F.col("ts"), just_after, F.timestamp_micros(F.lit(_END_OF_TIME)))
+    asked = first.select("wallet", F.explode(moments).alias("ts"))
 
     score, liquidated = F.col("credit_score"), F.col("liquidation_count") > 0
     first_liquidated_moment = F.when(liquidated, F.col("ts"))
@@ -76,8 +80,8 @@ def liquidation_impact(transactions: DataFrame) -> DataFrame:
             F.max_by(score, "ts").alias("score_now"),
         )
     )
-    before = F.col("score_before")
-    return scores.withColumns({"score_change": F.col("score_after") - before, "recovered": F.col("score_now") >= before})
+    prior = F.col("score_before")
+    return scores.withColumns({"score_change": F.col("score_after") - prior, "recovered": F.col("score_now") >= prior})
 
 
 def before(transactions: DataFrame, cutoff: datetime) -> DataFrame:
@@ -87,7 +91,8 @@ def before(transactions: DataFrame, cutoff: datetime) -> DataFrame:
 
 def with_liquidation_outcome(wallets: DataFrame, transactions: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Add ``liquidated_later``: whether the wallet was liquidated from ``start`` to before ``end``."""
-    events = before(transactions, end).where(in_category("liquidation") & (F.col("ts") >= instant(start)))
+    in_period = (F.col("ts") >= instant(start)) & (F.col("ts") < instant(end))
+    events = keep_where(transactions, in_category("liquidation") & in_period)
     liquidated = events.select("wallet", F.lit(True).alias("liquidated_later")).distinct()
     return wallets.join(liquidated, "wallet", "left").fillna({"liquidated_later": False})
 
@@ -122,6 +127,7 @@ def liquidation_backtest(transactions: DataFrame, start: datetime, end: datetime
 
 def _scores_before(transactions: DataFrame, moments: DataFrame) -> DataFrame:
     """The score at each ``wallet`` and ``ts`` of ``moments`` that has any earlier transaction."""
-    histories = timeline.activity_before(transactions, moments).where(F.col("transactions") > 0)
+    relevant = might_match(transactions, moments.select("wallet"))
+    histories = timeline.activity_before(relevant, moments).where(F.col("transactions") > 0)
     scored = with_rule_score(credit_features(histories))
     return scored.select("wallet", "ts", *SCORE_COLUMNS, *KEY_FACTORS, "last_transaction")

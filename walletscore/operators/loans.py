@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from walletscore.functions.actions import in_category
 from walletscore.functions.text import normalize_token
-from walletscore.sources.workspace import materialize_measuring
+from walletscore.scale.filters import keep_where
+from walletscore.sources.workspace import materialize
 
 # Collateral of at least this multiple of the debt counts as healthy.
 HEALTHY_COVERAGE = 1.5
 LOAN_OUTCOMES = ("repaid_on_time", "repaid_late", "liquidated", "overdue", "not_yet_due")
 
+MAX_BOOKABLE_AMOUNT = 1e15
 _TOKENS = "decimal(27,12)"
 _VALUE = "decimal(27,6)"
 
@@ -30,16 +32,14 @@ def implied_prices(transactions: DataFrame, min_share: float = 0.001) -> DataFra
 
     A typical transaction is taken to be worth the same in every token, so prices are the inverse
     ratios of the geometric mean amounts. Tokens with under ``min_share`` of the bookable rows, such
-    as spam, get no price; this also bounds the result to ``1 / min_share`` rows.
+    as spam, get no price. That leaves at most ``1 / min_share`` rows, which are marked for broadcast.
     """
-    per_token = _bookable(transactions).groupBy("token").agg(
-        F.count("*").alias("rows"), F.avg(F.log("amount")).alias("log_size")
-    )
-    sizes, overall = materialize_measuring(
-        per_token, "token-sizes", rows=F.sum("rows"), unit=F.max_by("log_size", F.struct("rows", "token"))
-    )
-    traded = sizes.where(F.col("rows") >= min_share * F.lit(overall["rows"]))
-    return traded.select("token", F.exp(F.lit(overall["unit"]) - F.col("log_size")).alias("price"))
+    bookable = _bookable(transactions, wanted=F.lit(True))
+    per_token = bookable.groupBy("token").agg(F.count("*").alias("rows"), F.avg(F.log("amount")).alias("log_size"))
+    sizes = materialize(per_token, "token-sizes")
+    all_rows, unit_size = sizes.agg(F.sum("rows"), F.max_by("log_size", F.struct("rows", "token"))).first()
+    traded = sizes.where(F.col("rows") >= min_share * F.lit(all_rows))
+    return F.broadcast(traded.select("token", F.exp(F.lit(unit_size) - F.col("log_size")).alias("price")))
 
 
 def collateral_health(transactions: DataFrame, prices: DataFrame) -> DataFrame:
@@ -49,11 +49,11 @@ def collateral_health(transactions: DataFrame, prices: DataFrame) -> DataFrame:
     day's rows that could not be. A liquidation pays debt with collateral of the same value. A
     balance never falls below 0, since interest makes payouts exceed what was paid in.
     """
-    moves = transactions.where(in_category("deposit", "withdraw", "borrow", "repay", "liquidation"))
+    moves = keep_where(transactions, in_category("deposit", "withdraw", "borrow", "repay", "liquidation"))
     valued = (
         moves.withColumn("token", normalize_token("token"))
         .join(prices, "token", "left")
-        .withColumn("value", (_bookable_amount() * F.col("price")).try_cast(_VALUE))
+        .withColumn("value", F.when(_is_bookable(), F.col("amount") * F.col("price")).try_cast(_VALUE))
     )
     days = valued.groupBy("wallet", "date").agg(
         _net("value", "deposit", "withdraw", "liquidation").alias("collateral"),
@@ -62,9 +62,11 @@ def collateral_health(transactions: DataFrame, prices: DataFrame) -> DataFrame:
     )
     so_far = _to_date("wallet")
     collateral, debt, coverage = F.col("collateral_value"), F.col("debt_value"), F.col("coverage")
-    balances = days.withColumns(
-        {f"{side}_value": _balance(side, so_far).cast("double") for side in ("collateral", "debt")}
-    ).withColumn("coverage", F.try_divide(collateral, debt))
+    balances = (
+        _with_balances(days, so_far, "collateral", "debt")
+        .withColumns({f"{side}_value": F.col(side).cast("double") for side in ("collateral", "debt")})
+        .withColumn("coverage", F.try_divide(collateral, debt))
+    )
     status = (
         F.when(debt == 0, "no_debt")
         .when(coverage >= HEALTHY_COVERAGE, "healthy")
@@ -91,16 +93,17 @@ def loan_outcomes(transactions: DataFrame, as_of: date, term_days: int = 30, sho
     Loans and payments meet by sorting both by the running amount, not by pairing them.
     """
     account = ("wallet", "token")
-    entries = _bookable(transactions).where(in_category("borrow", "repay", "liquidation") & (F.col("date") <= as_of))
+    credit = _bookable(transactions, in_category("borrow", "repay", "liquidation") & (F.col("date") <= as_of))
+    entries = credit.withColumn("amount", F.col("amount").cast(_TOKENS))
     days = entries.groupBy(*account, "date").agg(
         _net("amount", "borrow").alias("principal"),
         _net("amount", "borrow", "repay", "liquidation").alias("debt"),
         F.bool_or(in_category("liquidation")).alias("forced"),
     )
     so_far = _to_date(*account)
-    borrowed = F.sum("principal").over(so_far)
-    forgiven = (F.col("principal") * shortfall).try_cast(_TOKENS)
-    levels = days.withColumns({"needed": borrowed - F.zeroifnull(forgiven), "paid": borrowed - _balance("debt", so_far)})
+    booked = _with_balances(days, so_far, "debt").withColumn("borrowed", F.sum("principal").over(so_far))
+    forgiven = F.zeroifnull((F.col("principal") * shortfall).try_cast(_TOKENS))
+    levels = booked.withColumns({"needed": F.col("borrowed") - forgiven, "paid": F.col("borrowed") - F.col("debt")})
 
     marks = levels.unpivot([*account, "date", "principal", "forced"], ["needed", "paid"], "mark", "level")
     is_payment = F.col("mark") == "paid"
@@ -139,14 +142,13 @@ def on_time_repayment(loans: DataFrame) -> DataFrame:
     )
 
 
-def _bookable_amount() -> Column:
-    tokens = F.col("amount").try_cast(_TOKENS)
-    return F.when(tokens > 0, tokens)
+def _is_bookable() -> Column:
+    return (F.col("amount") > 0) & (F.col("amount") < MAX_BOOKABLE_AMOUNT)
 
 
-def _bookable(transactions: DataFrame) -> DataFrame:
-    typed = transactions.withColumns({"token": normalize_token("token"), "amount": _bookable_amount()})
-    return typed.dropna(subset=["token", "amount"])
+def _bookable(transactions: DataFrame, wanted: Column) -> DataFrame:
+    named = transactions.withColumn("token", normalize_token("token"))
+    return keep_where(named, wanted & _is_bookable() & F.col("token").isNotNull())
 
 
 def _net(amount: str, raising: str, *lowering: str) -> Column:
@@ -159,7 +161,7 @@ def _to_date(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _balance(change: str, so_far: WindowSpec) -> Column:
-    """A running balance that stops at 0: the running sum less its deepest point below 0."""
-    running = F.sum(change).over(so_far)
-    return running - F.least(F.min(running).over(so_far), F.lit(0))
+def _with_balances(days: DataFrame, so_far: WindowSpec, *names: str) -> DataFrame:
+    """Turn daily changes into balances that stop at 0: the running sum less its deepest point below 0."""
+    running = days.withColumns({name: F.sum(name).over(so_far) for name in names})
+    return running.withColumns({name: F.col(name) - F.least(F.min(name).over(so_far), F.lit(0)) for name in names})

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletscore.functions.actions import in_category
@@ -17,6 +17,8 @@ from walletscore.sources.workspace import materialize
 
 PATTERNS = ("flash_loans", "flash_funded_trades", "round_trips", "sandwiches")
 
+_BLOCK_BITS = 12
+
 
 def ordered_calls(transactions: DataFrame, chain_events: DataFrame, run_time: datetime) -> DataFrame:
     """Both feeds as distinct calls, each with its ``venue`` and its ``sequence`` number there.
@@ -95,15 +97,24 @@ def _bundle_patterns(calls: DataFrame) -> DataFrame:
 
 
 def _sandwiches(calls: DataFrame) -> DataFrame:
-    """Each call reports to its own slot in the sequence and to both next to it, so no instant is sorted."""
-    offset = F.explode(F.lit([-1, 0, 1]))
-    slots = calls.dropna(subset=["ts", "token"]).select("venue", "ts", "token", "sequence", "wallet", offset.alias("at"))
-
-    def wallet_at(place: int) -> Column:
-        return F.min(F.when(F.col("at") == place, F.col("wallet")))
-
-    triples = slots.groupBy("venue", "ts", "token", F.try_subtract("sequence", "at")).agg(
-        wallet_at(-1).alias("wallet"), wallet_at(0).alias("victim"), wallet_at(1).alias("closer")
+    """Look at three calls in a row. An instant is cut into overlapping blocks, in case it is crowded."""
+    sequence = F.col("sequence")
+    own_block = F.shiftright(sequence, _BLOCK_BITS)
+    # The first two calls of a block also close the triples that the block before it opened.
+    is_overlap = sequence.bitwiseAND(2**_BLOCK_BITS - 1) < 2
+    blocks = F.explode(F.when(is_overlap, F.array(own_block, own_block - 1)).otherwise(F.array(own_block)))
+    order = Window.partitionBy("venue", "ts", "token", "block").orderBy(sequence, "wallet")
+    triples = (
+        calls.dropna(subset=["ts", "token"])
+        .withColumn("block", blocks)
+        .withColumns(
+            {
+                "victim": F.lead("wallet").over(order),
+                "closer": F.lead("wallet", 2).over(order),
+                "closed_at": F.lead(sequence, 2).over(order),
+            }
+        )
     )
-    attacks = triples.where((F.col("wallet") == F.col("closer")) & (F.col("wallet") != F.col("victim")))
+    adjacent = (F.col("block") == own_block) & (F.col("closed_at") - sequence == 2)
+    attacks = triples.where(adjacent & (F.col("wallet") == F.col("closer")) & (F.col("wallet") != F.col("victim")))
     return attacks.groupBy("wallet").agg(F.count("*").alias("sandwiches"))

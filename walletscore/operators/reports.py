@@ -11,7 +11,7 @@ from walletscore.functions.bands import band
 from walletscore.functions.numeric import zero_if_undefined
 from walletscore.functions.text import normalize_token
 from walletscore.operators.scoring import SCORE_COLUMNS, lending_tiers
-from walletscore.operators.skew import lookup
+from walletscore.scale.skew import lookup
 from walletscore.sources.workspace import materialize
 
 SUMMARY_FIGURES = ("total_wallets", "mean_score", "median_score", "std_score")
@@ -31,9 +31,10 @@ def score_distribution(scores: DataFrame) -> DataFrame:
     # Whole-number sums keep the variance exact, however many wallets there are.
     first, second = (F.sum((wallets * power).cast("decimal(20,0)")) for power in (score, score * score))
     variance = F.try_divide((total * second - first * first).cast("double"), total.cast("double") * (total - 1))
+    index = bands.range_index(score)
     ranges = [
-        F.struct(F.lit(bands.range_name(index)), F.zeroifnull(F.sum(F.when(bands.range_index(score) == index, wallets))))
-        for index in range(len(bands.RANGE_RISK_LEVELS))
+        F.struct(F.lit(bands.range_name(number)), F.zeroifnull(F.sum(F.when(index == number, wallets))))
+        for number in range(len(bands.RANGE_RISK_LEVELS))
     ]
     category = F.struct("risk_category", total.over(Window.partitionBy("risk_category")))
     return counts.withColumn("category", category).agg(

@@ -14,8 +14,8 @@ from walletscore.functions.numeric import add_up, clip
 from walletscore.operators.activity import WALLET, summarize
 from walletscore.operators.features import credit_features, without_credit_signals
 from walletscore.operators.labels import with_label
-from walletscore.operators.skew import lookup
-from walletscore.sources.workspace import materialize_measuring
+from walletscore.scale.skew import lookup
+from walletscore.sources.workspace import materialize
 
 SCORE_COLUMNS = ("credit_score", "risk_category")
 KEY_FACTORS = ("total_transactions", "account_age_days", "liquidation_count", "repay_to_borrow_ratio")
@@ -42,11 +42,9 @@ class DecisionRange(NamedTuple):
 
 
 def materialize_decisions(predictions: DataFrame) -> tuple[DataFrame, DecisionRange]:
-    """Compute predictions once, learning the range of their ``decision`` column on the way."""
-    table, extremes = materialize_measuring(
-        predictions, "predictions", least=F.min("decision"), greatest=F.max("decision")
-    )
-    return table, DecisionRange(**extremes)
+    """Compute predictions once, and find the range of their ``decision`` column."""
+    table = materialize(predictions, "predictions")
+    return table, DecisionRange(*table.agg(F.min("decision"), F.max("decision")).first())
 
 
 def with_score(rows: DataFrame, fraction: Column) -> DataFrame:

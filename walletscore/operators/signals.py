@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from walletscore.functions.numeric import count_true
 from walletscore.functions.text import normalize_token
-from walletscore.functions.times import MICROS_PER_HOUR, utc_date
+from walletscore.functions.times import MICROS_PER_HOUR
 from walletscore.operators import activity, timeline
 from walletscore.operators.labels import BOT_REGULARITY
-from walletscore.operators.quantiles import grouped_median
 from walletscore.operators.scoring import SCORE_COLUMNS
-from walletscore.operators.skew import lookup
+from walletscore.scale.filters import might_match
+from walletscore.scale.quantiles import grouped_median
+from walletscore.scale.skew import BusyKeys
 from walletscore.sources.workspace import materialize
 
 LOW_REPAYMENT_RATIO = 0.8
@@ -42,10 +43,12 @@ def bot_report(transactions: DataFrame, features: DataFrame) -> DataFrame:
         F.col("transaction_regularity") > BOT_REGULARITY
     )
     bots = materialize(suspects, "bots")
+    wallets = bots.select("wallet")
+    candidates = might_match(transactions, wallets)
     # Copies collapse first, so that even a bot that repeats one row can be spread over tasks.
-    calls = transactions.groupBy("wallet", "ts", activity.unsigned_zero_amount().alias("amount")).count()
-    spreadable = calls.withColumn("call", F.xxhash64("ts", "amount"))
-    rows = materialize(lookup(spreadable, bots.select("wallet"), ["wallet"], "call", how="inner"), "bot-rows")
+    calls = candidates.groupBy("wallet", "ts", activity.unsigned_zero_amount().alias("amount")).count()
+    bot_calls = BusyKeys.find(candidates, ["wallet"]).join(calls, wallets, F.struct("ts", "amount"), "inner")
+    rows = materialize(bot_calls, "bot-calls")
 
     n = F.col("total_transactions")
     return (
@@ -79,7 +82,7 @@ def _median_gaps(rows: DataFrame) -> DataFrame:
     # An instant of n rows stands for the gap before it and n - 1 gaps of zero.
     both_kinds = F.stack(F.lit(2), "gap", F.lit(1).cast("long"), F.lit(0).cast("long"), F.col("rows") - 1)
     counts = (
-        timeline.instant_gaps(by_instant.withColumn("date", utc_date("ts")))
+        timeline.instant_gaps(activity.with_epoch_hour(by_instant))
         .select("wallet", both_kinds.alias("value", "rows"))
         .where(F.col("value").isNotNull() & (F.col("rows") > 0))
         .groupBy("wallet", "value")

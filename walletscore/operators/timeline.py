@@ -1,7 +1,7 @@
 """A wallet's activity as it stood at earlier moments.
 
-Running totals are taken in two levels, within a day and across a wallet's days, so that a busy
-wallet's history is spread over as many tasks as it has active days.
+Running totals are taken in two levels, within an hour and across a wallet's hours, so that a busy
+wallet's history is spread over as many tasks as it has active hours.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from walletscore.functions.times import MICROS_PER_HOUR, micros_between, utc_date
 from walletscore.operators import activity
 from walletscore.operators.activity import CATEGORY_TOTALS, squared_gap
-from walletscore.operators.skew import rows_per_task
+from walletscore.scale.skew import rows_per_task
 
 _SPAN_TOTALS = ("transactions", "gap_squares")
 
@@ -57,7 +57,7 @@ def activity_before(transactions: DataFrame, moments: DataFrame) -> DataFrame:
     The moments are sorted in among the instants as empty steps, so the work grows with the sum of
     the two inputs rather than with their product.
     """
-    probes = moments.select("wallet", "ts").distinct().withColumns({"date": utc_date("ts"), "transactions": F.lit(0)})
+    probes = activity.with_epoch_hour(moments.select("wallet", "ts").distinct()).withColumn("transactions", F.lit(0))
     steps = activity.instants(transactions, totals=activity.category_totals())
     merged = steps.unionByName(probes, allowMissingColumns=True)
     return _history(merged, CATEGORY_TOTALS, wanted=F.col("transactions") == 0).drop("rows")
@@ -66,37 +66,35 @@ def activity_before(transactions: DataFrame, moments: DataFrame) -> DataFrame:
 def activity_by_month(transactions: DataFrame) -> DataFrame:
     """For each wallet and active ``month``, the span and category totals up to that month's end."""
     by_instant = activity.instants(transactions, totals=activity.category_totals())
-    days = activity.bridge_days(activity.day_spans(by_instant, totals=CATEGORY_TOTALS))
+    hours = activity.bridge_hours(activity.hour_spans(by_instant, totals=CATEGORY_TOTALS))
     joined = _joined_span(CATEGORY_TOTALS)
-    months = days.groupBy("wallet", F.trunc("date", "month").alias("month")).agg(*_named(joined))
+    month = F.trunc(utc_date("first_transaction"), "month").alias("month")
+    months = hours.groupBy("wallet", month).agg(*_named(joined))
     so_far = Window.partitionBy("wallet").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return months.select("wallet", "month", *_named(joined, so_far))
 
 
 def _history(steps: DataFrame, totals: Sequence[str], wanted: Column) -> DataFrame:
     """For the ``wanted`` steps, their own ``rows`` and the span of all the wallet's earlier steps."""
-    earlier_today = _preceding(Window.partitionBy("wallet", "date").orderBy("ts", "transactions"))
-    earlier_days = _preceding(Window.partitionBy("wallet").orderBy("date"))
+    hour = ["wallet", "epoch_hour"]
+    earlier_steps = _preceding(Window.partitionBy(*hour).orderBy("ts", "transactions"))
+    earlier_hours = _preceding(Window.partitionBy("wallet").orderBy("epoch_hour"))
     joined = _joined_span(totals)
 
-    def gap_since(earlier: WindowSpec) -> Column:
-        return squared_gap(F.max("last_transaction").over(earlier), "first_transaction")
-
     active_time = F.when(F.col("transactions") > 0, F.col("ts"))
-    spans = steps.withColumns({"first_transaction": active_time, "last_transaction": active_time, "wanted": wanted})
-    spans = spans.withColumn("gap_squares", gap_since(earlier_today))
-    days = spans.groupBy("wallet", "date").agg(*_named(joined), F.bool_or("wanted").alias("wanted"))
-    days = days.withColumn("gap_squares", F.col("gap_squares") + gap_since(earlier_days))
-
-    own = ["ts", F.col("transactions").alias("rows")]
-    today = spans.select("wallet", "date", "wanted", *own, *_named(joined, earlier_today)).where("wanted")
-    past = days.select("wallet", "date", "wanted", *_named(joined, earlier_days)).where("wanted")
-    both = {name: F.zeroifnull(f"past.{name}") + F.zeroifnull(f"today.{name}") for name in (*_SPAN_TOTALS, *totals)}
-    both["gap_squares"] += squared_gap("past.last_transaction", "today.first_transaction")
-    both["first_transaction"] = F.least("past.first_transaction", "today.first_transaction")
-    both["last_transaction"] = F.greatest("past.last_transaction", "today.last_transaction")
-    paired = today.alias("today").join(past.alias("past"), ["wallet", "date"])
-    return paired.select("wallet", "ts", "rows", *_named(both))
+    as_spans = {"first_transaction": active_time, "last_transaction": active_time, "gap_squares": F.lit(0)}
+    spans = activity.bridge(steps.withColumns(as_spans), joined["last_transaction"].over(earlier_steps))
+    hours = spans.groupBy(*hour).agg(*_named(joined), F.bool_or(wanted).alias("wanted"))
+    hours = activity.bridge(hours, joined["last_transaction"].over(earlier_hours))
+
+    own = ["ts", F.col("transactions").alias("rows"), wanted.alias("wanted")]
+    recent = spans.select(*hour, *own, *_named(joined, earlier_steps)).where("wanted")
+    past = hours.select(*hour, "wanted", *_named(joined, earlier_hours)).where("wanted")
+    both = {name: F.zeroifnull(f"past.{name}") + F.zeroifnull(f"recent.{name}") for name in (*_SPAN_TOTALS, *totals)}
+    both["gap_squares"] += squared_gap("past.last_transaction", "recent.first_transaction")
+    both["first_transaction"] = F.least("past.first_transaction", "recent.first_transaction")
+    both["last_transaction"] = F.greatest("past.last_transaction", "recent.last_transaction")
+    return recent.alias("recent").join(past.alias("past"), hour).select("wallet", "ts", "rows", *_named(both))
 
 
 def _joined_span(totals: Sequence[str]) -> dict[str, Column]:

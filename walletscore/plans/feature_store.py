@@ -11,10 +11,10 @@ from walletscore.operators import activity
 from walletscore.operators.activity import CATEGORY_TOTALS, sums
 from walletscore.operators.features import FEATURES, from_summary
 from walletscore.sources.store import Batch, Table, TableStore
-from walletscore.sources.workspace import discard, materialize_measuring
+from walletscore.sources.workspace import discard, materialize
 
 INSTANTS = Table("instants")
-DAY_SPANS = Table("day_spans", keys=("wallet", "date"))
+HOUR_SPANS = Table("hour_spans", keys=("wallet", "epoch_hour"))
 AMOUNTS = Table("distinct_amounts")
 TOTALS = Table("totals", keys=("wallet",))
 WALLETS = Table("wallets", keys=("wallet",))
@@ -24,8 +24,8 @@ class FeatureStore:
     """Merges deliveries of clean transactions into a stored table with one row per wallet.
 
     Sums and counts are added to the stored ones. Gaps depend on order, so a delivery rebuilds the
-    spans of just the days that it touches, from those days' stored instants; a late row thereby
-    splits the gap it falls into. A busy wallet costs its touched days plus one row per active day.
+    spans of just the hours that it touches, from those hours' stored instants; a late row thereby
+    splits the gap it falls into. A busy wallet costs its touched hours plus one row per active hour.
 
     Args:
         spark: The session to work in.
@@ -50,12 +50,10 @@ class FeatureStore:
 
     def write(self, batch: Batch, delivery: int, transactions: DataFrame) -> None:
         """Write a delivery's changes into an open batch of this store."""
-        needed = transactions.select("wallet", "ts", "amount", "action_category")
-        rows, size = materialize_measuring(needed, "delivery", rows=F.count("*"))
-        if size["rows"] or not self.store.parts(WALLETS):
+        rows = materialize(transactions.select("wallet", "ts", "amount", "action_category"), "delivery")
+        if not rows.isEmpty() or not self.store.parts(WALLETS):
             totals = self._update_totals(batch, delivery, rows)
-            timing = self._update_timing(batch, rows, changed_wallets=totals.select("wallet"))
-            summary = totals.drop("transactions").join(timing, "wallet")
+            summary = totals.drop("transactions").join(self._update_timing(batch, rows), "wallet")
             features = from_summary(summary).select("wallet", *FEATURES, "last_delivery")
             batch.write(WALLETS, self._publish(features) if self._publish else features)
         discard(rows)
@@ -68,7 +66,7 @@ class FeatureStore:
             .join(unseen.groupBy("wallet").agg(F.count("*").alias("distinct_amounts")), "wallet", "left")
             .withColumn("last_delivery", F.lit(delivery))
         )
-        stored = self.store.read(TOTALS, like=added, matching=rows.select("wallet").distinct())
+        stored = self.store.read(TOTALS, like=added, matching=rows.select("wallet"))
 
         # Squared deviations of two parts add up, plus a term for the distance between their means.
         n, mean = F.col("transactions").cast("double"), F.col("amount_sum") / F.col("transactions")
@@ -87,9 +85,6 @@ class FeatureStore:
         )
         return batch.write(TOTALS, merged)
 
-    def _update_timing(self, batch: Batch, rows: DataFrame, changed_wallets: DataFrame) -> DataFrame:
-        added = batch.write(INSTANTS, activity.instants(rows))
-        same_days = self.store.read(INSTANTS, like=added, matching=added.select(*DAY_SPANS.keys).distinct())
-        rebuilt = batch.write(DAY_SPANS, activity.day_spans(added.unionByName(same_days)))
-        stored = self.store.read(DAY_SPANS, like=rebuilt, matching=changed_wallets)
-        return activity.timing(rebuilt.unionByName(stored.join(rebuilt, list(DAY_SPANS.keys), "left_anti")))
+    def _update_timing(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        touched_hours = batch.write_and_gather(INSTANTS, activity.instants(rows), by=HOUR_SPANS.keys)
+        return activity.timing(batch.write_and_gather(HOUR_SPANS, activity.hour_spans(touched_hours), by=["wallet"]))

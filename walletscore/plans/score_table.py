@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from walletscore.operators.scoring import SCORE_COLUMNS
 from walletscore.sources.store import Table, TableStore
-from walletscore.sources.workspace import materialize_measuring
+from walletscore.sources.workspace import materialize
 
 SCORES = Table("scores", keys=("wallet",))
 CHANGE_LOG = Table("change_log")
@@ -47,12 +47,10 @@ class ScoreTable:
             .when(same_score & (F.col("risk_category") == F.col("previous_category")), "unchanged")
             .otherwise("updated")
         )
-        changed = F.col("outcome") != "unchanged"
-        outcomes, counts = materialize_measuring(
-            merged.withColumn("outcome", outcome), "score-merge", changes=F.count_if(changed)
-        )
-        if counts["changes"]:
+        outcomes = materialize(merged.withColumn("outcome", outcome), "score-merge")
+        changes = outcomes.where(F.col("outcome") != "unchanged")
+        if not changes.isEmpty():
             with self.store.batch() as batch:
-                changes = batch.write(CHANGE_LOG, outcomes.where(changed).withColumn("merged_at", F.now()))
                 batch.write(SCORES, changes.select(*incoming.columns))
+                batch.write(CHANGE_LOG, changes.withColumn("merged_at", F.now()))
         return outcomes

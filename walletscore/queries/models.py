@@ -51,7 +51,7 @@ def feature_drift(spark: SparkSession, data_dir: str, earlier_run: datetime = EA
 
 def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the random forest on all wallets and show its predictions beside the noise-free label."""
-    return _predictions(spark, data_dir, "random_forest")
+    return _predictions(spark, data_dir, "random_forest").withColumnRenamed("random_forest", "prediction")
 
 
 def boosted_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from walletscore.functions.actions import in_category
 from walletscore.operators import cross_chain, graph
 from walletscore.operators.scoring import rule_scores
 from walletscore.queries import inputs
+from walletscore.scale.filters import keep_where
 
 
 def cross_chain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def linked_wallet_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def liquidation_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each linked wallet its distance to the nearest wallet that was liquidated in either feed."""
-    liquidated = _both_feeds(spark, data_dir).where(in_category("liquidation")).select("wallet").distinct()
+    liquidated = keep_where(_both_feeds(spark, data_dir), in_category("liquidation")).select("wallet").distinct()
     return graph.distance_to(_links(spark, data_dir), liquidated).withColumnRenamed("nearest", "nearest_liquidated")
 
 

@@ -44,7 +44,8 @@ def transaction_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heuristic_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each wallet its rule-based creditworthiness label, with the contribution of every factor."""
-    return labels.with_label(inputs.features(spark, data_dir)).select("wallet", *labels.TERMS, *labels.PENALTIES, "label")
+    labelled = labels.with_label(inputs.features(spark, data_dir))
+    return labelled.select("wallet", *labels.TERMS, *labels.PENALTIES, "label")
 
 
 def noisy_labels(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -82,8 +83,8 @@ def on_time_repayment(spark: SparkSession, data_dir: str, term_days: int = 30) -
 
 def mev_wallet_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the wallets in either feed that use flash loans, instant round trips or sandwiches."""
-    calls = mev.ordered_calls(inputs.transactions(spark, data_dir), inputs.chain_events(spark, data_dir), inputs.RUN_TIME)
-    return mev.mev_wallets(calls)
+    transactions, events = inputs.transactions(spark, data_dir), inputs.chain_events(spark, data_dir)
+    return mev.mev_wallets(mev.ordered_calls(transactions, events, inputs.RUN_TIME))
 
 
 def approx_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from walletscore.operators.skew import rows_per_task
+from walletscore.scale.skew import rows_per_task
 from walletscore.sources.tables import small_table
 
 # The first pass has this many cells per factor of e, which suits heavy tails; later passes divide evenly.
@@ -93,9 +93,10 @@ def _narrow(values: DataFrame, brackets: Sequence[_Bracket]) -> list[_Bracket]:
     )
 
     value, start, stop = F.col("value"), F.col("start"), F.col("stop")
+    crowded = F.col("size") > rows_per_task(values.sparkSession)
     cell = (
         F.when(start == -math.inf, F.floor(F.signum(value) * F.log1p(F.abs(value)) * _LOG_CELLS))
-        .when(F.col("size") > rows_per_task(values.sparkSession), F.floor((value - start) / (stop - start) * _EVEN_CELLS))
+        .when(crowded, F.floor((value - start) / (stop - start) * _EVEN_CELLS))
         .otherwise(value)
     )
     cells = (
@@ -110,7 +111,7 @@ def _narrow(values: DataFrame, brackets: Sequence[_Bracket]) -> list[_Bracket]:
     return [_Bracket(*row) for row in holders.select(*_Bracket._fields).collect()]
 
 
-def _rows_below(order: Window) -> Column:
+def _rows_below(order: WindowSpec) -> Column:
     return F.sum("rows").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("rows")
 
 

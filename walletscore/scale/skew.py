@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.walletscore.rowsPerTask"
@@ -23,40 +23,38 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 @dataclass(frozen=True)
-class SkewedTable:
-    """A table whose busy keys are known, ready to look up other tables by ``keys``.
+class BusyKeys:
+    """The hashes of the values of ``keys`` that have too many rows for one task, and how far to split them."""
 
-    The rows of a busy key are spread over ``salts`` tasks by a hash of ``spread_by``, a column that
-    differs between them. The salt depends only on the row, so retried tasks route it the same way.
-    """
-
-    rows: DataFrame
     keys: tuple[str, ...]
-    spread_by: str
-    busy_hashes: tuple[int, ...] = ()
+    hashes: tuple[int, ...] = ()
     salts: int = 1
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], spread_by: str, size: int | None = None) -> SkewedTable:
+    def find(cls, rows: DataFrame, keys: Sequence[str], size: int | None = None) -> BusyKeys:
         """Find the busy keys in one counting pass, which a known small ``size`` makes unnecessary."""
         limit = rows_per_task(rows.sparkSession)
         if size is not None and size <= limit:
-            return cls(rows, tuple(keys), spread_by)
+            return cls(tuple(keys))
         sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
         busy = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
         salts = min(math.ceil(busy[0]["count"] / limit), MAX_SALTS) if busy else 1
-        return cls(rows, tuple(keys), spread_by, tuple(row["key_hash"] for row in busy), salts)
-
-    def lookup(self, unique: DataFrame, how: str = "left") -> DataFrame:
-        """Join (``left`` or ``inner``) with a table that has at most one row per key."""
-        if not self.busy_hashes:
-            return self.rows.join(unique, list(self.keys), how)
-        salts = F.when(F.xxhash64(*self.keys).isin(*self.busy_hashes), self.salts).otherwise(1)
-        spread = self.rows.withColumn("_salt", F.pmod(F.hash(self.spread_by), salts))
+        return cls(tuple(keys), tuple(row["key_hash"] for row in busy), salts)
+
+    def join(self, rows: DataFrame, unique: DataFrame, spread_by: Column | str, how: str = "left") -> DataFrame:
+        """Join ``rows`` (``left`` or ``inner``) with a table that has at most one row per key.
+
+        A busy key's rows are spread by a hash of ``spread_by``, which should differ between them.
+        That salt depends only on the row, so a retried task routes it the same way.
+        """
+        if not self.hashes:
+            return rows.join(unique, list(self.keys), how)
+        salts = F.when(F.xxhash64(*self.keys).isin(*self.hashes), self.salts).otherwise(1)
+        spread = rows.withColumn("_salt", F.zeroifnull(F.pmod(F.hash(spread_by), salts)))
         copied = unique.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return spread.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def lookup(rows: DataFrame, unique: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` with a table that is unique in ``keys``, salting the busy keys."""
-    return SkewedTable.measure(rows, keys, spread_by).lookup(unique, how)
+    """Join ``rows`` with a table that is unique in ``keys``, salting the keys that are busy in ``rows``."""
+    return BusyKeys.find(rows, keys).join(rows, unique, spread_by, how)

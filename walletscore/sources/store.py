@@ -6,15 +6,17 @@ change or none does, and a batch that was applied before is recognised by its nu
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from walletscore.scale.filters import might_match
 from walletscore.sources import filesystem
 from walletscore.sources.versions import NothingPublishedError, VersionedFolder
+from walletscore.sources.workspace import write_table
 
 _VERSION = "_version"
 
@@ -65,19 +67,11 @@ class TableStore:
             matching: Keeps only the rows that agree with one of its rows on its (key) columns.
         """
         paths = self.parts(table)
-        if not paths:
-            if like is None:
-                raise NothingPublishedError(f"No table {table.name!r} has been published at {self.root}")
-            return like.limit(0)
-        reader = self.spark.read if like is None else self.spark.read.schema(like.schema)
-        # Version folders sort by age, so the newest row of a key is the one with the greatest path.
-        rows = reader.parquet(*paths).withColumn(_VERSION, F.col("_metadata.file_path"))
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        if table.keys and len(paths) > 1:
-            recency = F.row_number().over(Window.partitionBy(*table.keys).orderBy(F.desc(_VERSION)))
-            rows = rows.withColumn(_VERSION, recency).where(F.col(_VERSION) == 1)
-        return rows.drop(_VERSION)
+        if paths:
+            return _scan(self.spark, table, paths, like, matching)
+        if like is None:
+            raise NothingPublishedError(f"No table {table.name!r} has been published at {self.root}")
+        return like.limit(0)
 
     def parts(self, table: Table) -> list[str]:
         """The folders that make up a table: its latest snapshot, if any, and the changes since."""
@@ -100,17 +94,46 @@ class Batch:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append or upsert rows, once per table and batch, and return them as read back."""
-        path = f"{self.folder}/{table.name}"
-        rows.write.parquet(path)
-        written = self.store.spark.read.schema(rows.schema).parquet(path)
-        if table.keys and len(self.store.parts(table)) >= self.store.snapshot_every:
-            untouched = self.store.read(table, like=written).join(written, list(table.keys), "left_anti")
-            written.unionByName(untouched).write.parquet(f"{self.folder}/{table.snapshot_name}")
+        written = write_table(rows, self._path(table))
+        earlier = self.store.parts(table) if table.keys else []
+        if len(earlier) >= self.store.snapshot_every:
+            whole = _scan(self.store.spark, table, [*earlier, self._path(table)], like=written)
+            whole.write.parquet(f"{self.folder}/{table.snapshot_name}")
         return written
 
+    def write_and_gather(self, table: Table, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """``write``, then return all the table's rows in the groups (of bounded size) that it touched."""
+        written = self.write(table, rows)
+        earlier = self.store.parts(table)
+        if not earlier:
+            return written
+        return _scan(self.store.spark, table, [*earlier, self._path(table)], written, written.select(*by))
+
     def add_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Treat the table as a set: append the distinct rows that it lacks, and return those."""
-        candidates = rows.distinct()
-        # Narrowing the stored side first lets Spark broadcast a small batch and only scan the table.
-        seen = self.store.read(table, like=candidates, matching=candidates)
-        return self.write(table, candidates.join(seen, rows.columns, "left_anti"))
+        maybe_seen = might_match(self.store.read(table, like=rows), rows)
+        return self.write(table, _difference(rows, maybe_seen))
+
+    def _path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}"
+
+
+def _scan(
+    spark: SparkSession, table: Table, paths: Sequence[str], like: DataFrame | None, matching: DataFrame | None = None
+) -> DataFrame:
+    reader = spark.read if like is None else spark.read.schema(like.schema)
+    # Version folders sort by age, so the newest row of a key is the one with the greatest path.
+    rows = reader.parquet(*paths).withColumn(_VERSION, F.col("_metadata.file_path"))
+    if matching is not None:
+        # An inner join, because Spark would move a semi join ahead of the Bloom filter.
+        rows = might_match(rows, matching).join(matching.distinct(), matching.columns).select(*rows.columns)
+    if table.keys and len(paths) > 1:
+        recency = F.row_number().over(Window.partitionBy(*table.keys).orderBy(F.desc(_VERSION)))
+        rows = rows.withColumn(_VERSION, recency).where(F.col(_VERSION) == 1)
+    return rows.drop(_VERSION)
+
+
+def _difference(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct rows that are not among the others, in one aggregation that combines copies early."""
+    marked = rows.withColumn("_other", F.lit(False)).unionByName(others.withColumn("_other", F.lit(True)))
+    return marked.groupBy(*rows.columns).agg(F.bool_or("_other").alias("_other")).where("NOT _other").drop("_other")

@@ -23,7 +23,7 @@ SCHEMAS = {
     "action_rules": "rule_id bigint, rule_order int, protocol string, match_text string, category string",
 }
 
-BYTES_PER_MICRO_BATCH = 64 * 2**30
+BYTES_PER_MICRO_BATCH = 2**40
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

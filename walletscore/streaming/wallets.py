@@ -12,10 +12,11 @@ from walletscore.ml.bundle import ModelBundle
 from walletscore.operators.cleaning import clean_transactions
 from walletscore.operators.scoring import KEY_FACTORS, SCORE_COLUMNS, with_rule_score
 from walletscore.plans.feature_store import FeatureStore
+from walletscore.scale.filters import keep_where, might_match
 from walletscore.sources.store import Batch, Table
 from walletscore.streaming.job import StreamingJob
 
-LIQUIDATIONS = Table("liquidations", keys=("wallet", "tx_id"))
+LIQUIDATIONS = Table("liquidations")
 ALERTS = Table("alerts", keys=("wallet",))
 
 
@@ -73,25 +74,31 @@ class LiquidationAlertStream(StreamingJob):
         self._run_time = run_time
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        liquidations = clean_transactions(source, self._run_time).where(in_category("liquidation"))
-        return liquidations.groupBy(*LIQUIDATIONS.keys).agg(F.min("ts").alias("ts"))
+        return _earliest_times(keep_where(clean_transactions(source, self._run_time), in_category("liquidation")))
 
     def write(self, batch: Batch, batch_id: int, rows: DataFrame) -> None:
         changed = batch.write(LIQUIDATIONS, rows)
-        stored = self.store.read(LIQUIDATIONS, like=changed, matching=changed.select("wallet").distinct())
-        history = changed.unionByName(stored.join(changed, list(LIQUIDATIONS.keys), "left_anti"))
-        batch.write(ALERTS, _alerts(history))
+        wallets = changed.select("wallet").distinct()
+        stored = might_match(self.store.read(LIQUIDATIONS, like=changed), wallets)
+        alerts = _alerts(_earliest_times(changed.unionByName(stored)))
+        batch.write(ALERTS, alerts.join(wallets, "wallet"))
 
     def table(self) -> DataFrame:
         return self.store.read(ALERTS)
 
 
+def _earliest_times(liquidations: DataFrame) -> DataFrame:
+    return liquidations.groupBy("wallet", "tx_id").agg(F.min("ts").alias("ts"))
+
+
 def _alerts(liquidations: DataFrame) -> DataFrame:
     # Spark applies the limit on the row number before the shuffle, so a task sends two rows per wallet.
     place = F.row_number().over(Window.partitionBy("wallet").orderBy("ts"))
     second = liquidations.withColumn("place", place).where(F.col("place") == 2)
     spans = liquidations.groupBy("wallet").agg(
-        F.count("*").alias("liquidations"), F.min("ts").alias("first_liquidation"), F.max("ts").alias("last_liquidation")
+        F.count("*").alias("liquidations"),
+        F.min("ts").alias("first_liquidation"),
+        F.max("ts").alias("last_liquidation"),
     )
     return spans.join(second, "wallet").select(
         "wallet", "liquidations", "first_liquidation", F.col("ts").alias("second_liquidation"), "last_liquidation"
