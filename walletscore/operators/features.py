@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletscore.functions.actions import CATEGORIES
-from walletscore.functions.numeric import count_true, zero_if_undefined
+from walletscore.functions.numeric import count_true, is_infinite, zero_if_undefined
 from walletscore.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between, whole_periods
 from walletscore.operators import activity
 from walletscore.operators.activity import CATEGORY_TOTALS, EXACT_MICROS, WALLET
@@ -86,6 +86,13 @@ def behavioral_features(transactions: DataFrame) -> DataFrame:
     return wallet_features(transactions).select("wallet", *BEHAVIORAL_FEATURES)
 
 
+def join_families(basic: DataFrame, action: DataFrame, risk: DataFrame, behavioral: DataFrame) -> DataFrame:
+    """All features from families that were computed or stored apart; a family that lacks a wallet gives zeros."""
+    joined = basic.join(action, "wallet", "full").join(risk, "wallet", "full").join(behavioral, "wallet", "full")
+    derived = {"position_health_score": position_health(), **_derived_formulas()}
+    return joined.fillna(0).withColumns(derived).select("wallet", *FEATURES)
+
+
 def from_summary(summary: DataFrame) -> DataFrame:
     """Add every feature to a complete activity summary."""
     return (
@@ -130,10 +137,11 @@ def _age_formulas() -> dict[str, Column]:
 
 def _amount_formulas() -> dict[str, Column]:
     n = F.col("transactions")
+    finite = ~is_infinite("amount_min") & ~is_infinite("amount_max")
     statistics = {
         "total_volume": F.col("amount_sum"),
         "avg_transaction_size": F.col("amount_sum") / n,
-        "transaction_size_std": F.sqrt(F.try_divide("amount_deviations", n - 1)),
+        "transaction_size_std": F.when(finite, F.sqrt(F.try_divide("amount_deviations", n - 1))),
         "min_transaction_size": F.col("amount_min"),
         "max_transaction_size": F.col("amount_max"),
     }
@@ -197,6 +205,6 @@ def _habit_formulas() -> dict[str, Column]:
 
 def _derived_formulas() -> dict[str, Column]:
     return {
-        "volume_per_transaction": F.col("total_volume") / F.col("total_transactions"),
+        "volume_per_transaction": zero_if_undefined(F.try_divide("total_volume", "total_transactions")),
         **{f"{name}_log": F.log1p(name) for name in LOGGED_FEATURES},
     }
