@@ -141,6 +141,8 @@ def feed_rows() -> list[tuple]:
             when = START + timedelta(days=620 + 30 * month)
             calls.append((wallet, "borrow", amount, _iso(when), when))
     calls += [("0xinstant", "liquidate", "1", _iso(START), START)] * 3 + [("0xonce", "repay", "1e21", "0", START)]
+    crash = START + timedelta(days=450)
+    calls += [(wallet, "liquidate", "8", _iso(crash), crash) for wallet in WALLETS[10:20]]
 
     rows = []
     for number, (*fields, when) in enumerate(calls):

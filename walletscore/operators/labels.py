@@ -17,6 +17,11 @@ LABEL_PLACES = 9
 # Timing more regular than this is taken as the mark of a bot.
 BOT_REGULARITY = 0.9
 
+# The values beyond which a factor earns nothing more.
+FULL_REPAY_RATIO = 2.0
+FULL_AGE_YEARS = 2.0
+FULL_DIVERSITY = 5
+
 
 @dataclass(frozen=True)
 class LabelWeights:
@@ -57,9 +62,9 @@ def _contributions(available: Collection[str], weights: LabelWeights) -> dict[st
     too_regular = (feature("transaction_regularity") > BOT_REGULARITY).cast("double")
     return {
         "health_term": weights.health * feature("position_health_score"),
-        "repay_term": weights.repayment * clip(feature("repay_to_borrow_ratio"), high=2.0),
-        "age_term": weights.age * clip(feature("account_age_days") / 365, high=2.0),
-        "diversity_term": weights.diversity * clip(feature("action_diversity") / 5),
+        "repay_term": weights.repayment * clip(feature("repay_to_borrow_ratio"), high=FULL_REPAY_RATIO),
+        "age_term": weights.age * clip(feature("account_age_days") / 365, high=FULL_AGE_YEARS),
+        "diversity_term": weights.diversity * clip(feature("action_diversity") / FULL_DIVERSITY),
         "liquidation_penalty": weights.liquidation * feature("liquidation_rate"),
         "bot_penalty": weights.bot_score * feature("bot_like_score") + weights.bot_timing * too_regular,
     }

@@ -1,10 +1,11 @@
-"""Watch lists: warning signs, likely bots and concentration in one token."""
+"""Watch lists: warning signs, likely bots, concentration in one token and waves of liquidations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletscore.functions.actions import in_category
 from walletscore.functions.numeric import count_true
 from walletscore.functions.text import normalize_token
 from walletscore.functions.times import MICROS_PER_HOUR
@@ -77,6 +78,25 @@ def token_concentration(transactions: DataFrame) -> DataFrame:
     )
 
 
+def liquidation_waves(transactions: DataFrame, baseline_days: int = 90, min_sigmas: float = 5.0) -> DataFrame:
+    """The days on which far more wallets were liquidated than usual, which points at the market, not at them.
+
+    A day's liquidated wallets are compared with the daily mean over the ``baseline_days`` before it,
+    in standard deviations of a Poisson count, taken as at least 1. Wallets are counted once per
+    day, so that neither redeliveries nor one busy wallet can make a wave.
+    """
+    liquidated = F.count_distinct(F.when(in_category("liquidation"), F.col("wallet")))
+    days = transactions.groupBy("date").agg(liquidated.alias("liquidated_wallets"))
+    # One row per calendar day, so this window is small whatever the size of the feed.
+    earlier = Window.orderBy(F.unix_date("date")).rangeBetween(-baseline_days, -1)
+    usual = F.col("usual_wallets")
+    return (
+        days.withColumn("usual_wallets", F.avg("liquidated_wallets").over(earlier))
+        .withColumn("sigmas", (F.col("liquidated_wallets") - usual) / F.sqrt(F.greatest(usual, F.lit(1.0))))
+        .where(F.col("sigmas") >= min_sigmas)
+    )
+
+
 def _median_gaps(rows: DataFrame) -> DataFrame:
     by_instant = rows.groupBy("wallet", "ts").agg(F.sum("count").alias("transactions"))
     # An instant of n rows stands for the gap before it and n - 1 gaps of zero.

@@ -63,7 +63,8 @@ def busiest_wallets(transactions: DataFrame, min_share: float = 0.0025) -> DataF
         F.call_function("approx_top_k_accumulate", F.col("wallet"), tracked).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = partial.agg(
+    # Grouped by a constant, because Spark cannot combine zero sketches.
+    merged = partial.groupBy(F.lit(ALL)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("all_transactions"),
     )

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletscore.operators import history, reports
+from walletscore.operators import history, reports, signals
 from walletscore.queries import inputs
 from walletscore.queries.inputs import EARLIER_RUN, OUTCOME_PERIOD
 from walletscore.sources.tables import read_table
@@ -44,3 +44,8 @@ def liquidation_backtest(
 ) -> DataFrame:
     """Test the score against outcomes: how often each tier's wallets were liquidated in the next period."""
     return history.liquidation_backtest(inputs.transactions(spark, data_dir), *period)
+
+
+def liquidation_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days of market stress, on which far more wallets were liquidated than in the months before."""
+    return signals.liquidation_waves(inputs.transactions(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletscore.operators import intervals, reports, scoring
+from walletscore.operators import intervals, reasons, reports, scoring
 from walletscore.plans.publication import ScorePublication
 from walletscore.queries import inputs
 from walletscore.sources.tables import read_table
@@ -37,6 +37,11 @@ def score_confidence_intervals(spark: SparkSession, data_dir: str, confidence: f
     return intervals.score_intervals(inputs.features(spark, data_dir), confidence)
 
 
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each wallet what holds its score back, and how many points each shortcoming costs."""
+    return reasons.score_reasons(inputs.features(spark, data_dir))
+
+
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the share of wallets in each 100-point range, with the range's risk level."""
     return reports.score_histogram(inputs.scores(spark, data_dir))
