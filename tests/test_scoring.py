@@ -81,7 +81,8 @@ def test_explaining_needs_published_scores_and_an_exact_address(spark, tmp_path)
         with pytest.raises(NothingPublishedError):
             read()
     publication.publish(score_table(spark, {"0xab": 650}))
-    assert publication.explain_wallet("0xab")["interpretation"].startswith("Good")
+    explanation = publication.explain_wallet("0xab")
+    assert explanation["interpretation"].startswith("Good") and explanation["key_factors"]["account_age_days"] == 10
     with pytest.raises(UnknownWalletError):
         publication.explain_wallet("0xAB")
 

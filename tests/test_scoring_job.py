@@ -96,6 +96,8 @@ def test_nothing_trained_means_nothing_saved_and_nothing_scored(spark, features,
 def test_saved_models_are_reused_until_retraining_is_asked_for(spark, tmp_path):
     early, full = write_feed(tmp_path / "early.json", feed_rows()[:40]), write_feed(tmp_path / "full.json", feed_rows())
     job = ScoringJob(full, f"{tmp_path}/out", run_time=inputs.RUN_TIME, grids=ONE_FOREST)
+    with pytest.raises(NothingPublishedError):
+        job.score_only(spark)
     first = replace(job, input_path=early).run(spark)
     saved = files_under(tmp_path / "out" / "models")
     reused = job.run(spark)
@@ -105,7 +107,7 @@ def test_saved_models_are_reused_until_retraining_is_asked_for(spark, tmp_path):
     assert [run.models_reused for run in (first, reused, retrained, again)] == [False, True, False, True]
     assert first.training_wallets == reused.training_wallets < again.training_wallets == again.scores.count()
     assert rows_of(again.scores) == rows_of(retrained.scores) != rows_of(reused.scores)
-    assert again.distribution["total_wallets"] == again.data_summary["unique_wallets"] == again.training_wallets
+    assert again.score_summary["total_wallets"] == again.data_summary["unique_wallets"] == again.training_wallets
     assert len(again.top_and_bottom) == 10
 
 
@@ -121,7 +123,7 @@ def test_a_restart_ignores_half_saved_models_and_half_written_scores(spark, tmp_
             job.publication(spark).scores()
     resumed = job.run(spark)
     assert resumed.models_reused
-    assert len(by_key(resumed.scores)) == resumed.distribution["total_wallets"] == resumed.feature_summary["wallets"]
+    assert len(by_key(resumed.scores)) == resumed.score_summary["total_wallets"] == resumed.feature_summary["wallets"]
 
 
 def test_the_command_line_prints_a_report(spark, tmp_path, monkeypatch, capsys):

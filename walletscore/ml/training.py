@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
@@ -96,3 +97,8 @@ def in_parallel(spark: SparkSession, work: Callable[[Key], Result], keys: Iterab
     with ThreadPoolExecutor(threads) as pool:
         futures = {key: pool.submit(inheritable_thread_target(spark)(work), key) for key in keys}
         return {key: future.result() for key, future in futures.items()}
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, run ``in_parallel``."""
+    return list(in_parallel(spark, operator.call, steps).values())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from walletscore.scale.filters import might_match
 from walletscore.sources import filesystem
 from walletscore.sources.versions import NothingPublishedError, VersionedFolder
-from walletscore.sources.workspace import write_table
+from walletscore.sources.workspace import scratch_folder, write_table
 
 _VERSION = "_version"
 
@@ -53,8 +53,12 @@ class TableStore:
 
     @contextmanager
     def batch(self, batch_id: int | None = None) -> Iterator[Batch]:
-        """Open a batch, whose writes become visible together when the block succeeds."""
-        with self._versions.publish("batch" if batch_id is None else f"batch-{batch_id}") as folder:
+        """Open a batch, whose writes become visible together when the block succeeds.
+
+        Tables that are materialised within the block last only as long as it does.
+        """
+        label = "batch" if batch_id is None else f"batch-{batch_id}"
+        with self._versions.publish(label) as folder, scratch_folder(self.spark, label):
             yield Batch(self, folder)
 
     def read(self, table: Table, like: DataFrame | None = None, matching: DataFrame | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -15,6 +16,7 @@ from walletscore.sources import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scratch: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,17 +39,19 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder, or in the scratch folder if one is open."""
+    return f"{_scratch.get() or shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder in the shared folder that is removed again when the block ends."""
+    """A new folder that takes everything materialised within the block, and is removed when it ends."""
     folder = new_folder(spark, purpose)
+    opened = _scratch.set(folder)
     try:
         yield folder
     finally:
+        _scratch.reset(opened)
         filesystem.remove_own_folder(spark, folder)
 
 
