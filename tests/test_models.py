@@ -5,18 +5,19 @@ import math
 import statistics
 from dataclasses import replace
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.sql import functions as F
 
 from tests.comparison import by_key, rows_of
-from walletscore.ml import outcomes, regressors, validation
-from walletscore.ml.regressors import FULL_GRIDS, Boosting, Forest
+from walletscore.ml import outcomes, validation
+from walletscore.ml.bundle import ModelBundle
+from walletscore.ml.regressors import FULL_GRIDS, STANDARD_SETTINGS, Boosting, Forest
 from walletscore.ml.scaling import FeatureScaler, profile_features
 from walletscore.ml.training import TrainingSet, fold_number
 from walletscore.queries import inputs, models
-from walletscore.sources import exports
 from walletscore.sources.tables import small_table
 
 SMALL_MODELS = {
@@ -40,6 +41,15 @@ def data(spark, data_dir):
     return TrainingSet.from_rule_labels(inputs.stored_features(spark, data_dir))
 
 
+@pytest.fixture(params=["small", pytest.param("standard", marks=pytest.mark.slow)])
+def settings(request):
+    return SMALL_MODELS if request.param == "small" else STANDARD_SETTINGS
+
+
+def newest_output(spark, purpose):
+    return max(Path(spark.conf.get("spark.checkpoint.dir")).glob(f"{purpose}-*"), key=lambda path: path.stat().st_mtime)
+
+
 def test_a_feature_must_be_finite_and_more_than_half_present(spark):
     table = feature_table(spark, infinite=[1, 2, 3, -math.inf], half=[1, 2, None, math.nan], kept=[1, 2, 3, None])
     assert rows_of(profile_features(table).where("selected").select("feature")) == [("kept",)]
@@ -68,9 +78,10 @@ def test_the_full_grids_vary_their_last_parameter_fastest():
     assert FULL_GRIDS["gbt_b"][5] == Boosting(max_depth=20, learning_rate=0.1, rounds=200, min_leaf=20)
 
 
-def test_each_regressor_recovers_the_noise_free_label(data):
-    predicted = regressors.fitted_predictions(data, SMALL_MODELS)
-    assert all(r_squared(predicted, "label", name) >= 0.9 for name in SMALL_MODELS)
+def test_each_regressor_recovers_the_noise_free_label(spark, data_dir, settings):
+    assert r_squared(models.random_forest_predictions(spark, data_dir, settings), "label", "prediction") >= 0.9
+    boosted = models.boosted_tree_predictions(spark, data_dir, settings)
+    assert r_squared(boosted, "label", "gbt_a") >= 0.9 and r_squared(boosted, "label", "gbt_b") >= 0.9
 
 
 def test_a_boosting_step_moves_by_the_learning_rate(spark):
@@ -80,14 +91,14 @@ def test_a_boosting_step_moves_by_the_learning_rate(spark):
     assert [value for (value,) in rows_of(model.transform(data.rows).select("fitted"))] == [0.9, 1.1, 4.9, 5.1]
 
 
-def test_importances_are_shares_and_are_exported_in_order(spark, data, tmp_path):
-    fitted = regressors.fit_regressors(data, SMALL_MODELS)
-    exports.write_importance(regressors.feature_importance(spark, fitted, list(data.scaler.quartiles)), str(tmp_path))
-    for name in SMALL_MODELS:
-        (part,) = (tmp_path / "feature_importance" / f"model={name}").glob("*.csv")
+def test_importances_are_shares_and_are_exported_in_order(spark, data_dir, data, settings):
+    ranked = models.feature_importance(spark, data_dir, settings).orderBy("position").collect()
+    for name in settings:
+        (part,) = newest_output(spark, "importance").glob(f"*/model={name}/*.csv")
         shares = {row["feature"]: float(row["importance"]) for row in csv.DictReader(part.read_text().splitlines())}
         assert list(shares.values()) == sorted(shares.values(), reverse=True)
         assert shares.keys() == data.scaler.quartiles.keys() and sum(shares.values()) == pytest.approx(1)
+        assert list(shares) == [row["feature"] for row in ranked if row["model"] == name]
         assert shares["bot_like_score"] == 0
         assert shares["repay_to_borrow_ratio"] + shares["position_health_score"] > 0.5
 
@@ -105,9 +116,30 @@ def test_grid_search_scores_equal_those_of_separate_fits(data):
         assert row["mean_r2"] == pytest.approx(statistics.fmean(separate))
 
 
-def test_cross_validation(data):
-    folds = validation.cross_validation_scores(data, SMALL_MODELS).collect()
-    for name in SMALL_MODELS:
+def test_grid_search_refits_and_saves_its_winner(spark, odd_dir):
+    grid = [Forest(1, trees=3), Forest(4, trees=3)]
+    (winner,) = models.grid_search_results(spark, odd_dir, {"forest": grid}).where("is_best").collect()
+    saved = ModelBundle.load(spark, str(newest_output(spark, "models")))
+    assert saved.regressors["forest"].getMaxDepth() == winner["max_depth"] == 4
+
+
+@pytest.mark.slow
+def test_the_full_grid_search_finds_a_good_setting_for_every_regressor(spark, data_dir):
+    candidates = models.grid_search_results(spark, data_dir)
+    winners = by_key(candidates.where("is_best"), "model")
+    assert candidates.count() == 25 and all(winners[name]["mean_r2"] >= 0.85 for name in FULL_GRIDS)
+
+
+@pytest.mark.slow
+def test_the_compact_grids_train_a_good_bundle(spark, data_dir):
+    results = by_key(models.train_model_bundle(spark, data_dir), "model")
+    assert results.keys() == FULL_GRIDS.keys()
+    assert all(min(row["best_score"], row["cv_mean"]) >= 0.85 and row["cv_std"] < 0.05 for row in results.values())
+
+
+def test_cross_validation(spark, data_dir, data, settings):
+    folds = models.cross_validation_scores(spark, data_dir, settings).collect()
+    for name in settings:
         rows = [row for row in folds if row["model"] == name]
         assert [row["fold"] for row in rows] == [1, 2, 3, 4, 5]
         assert sum(row["fold_wallets"] for row in rows) == data.wallets
@@ -116,10 +148,10 @@ def test_cross_validation(data):
         assert rows[0]["cv_mean"] >= 0.85 and rows[0]["cv_std"] < 0.05
 
 
-def test_the_ensemble_errs_no_more_than_its_members_on_held_out_wallets(data):
-    found = by_key(validation.ensemble_validation(data, SMALL_MODELS), "model")
+def test_the_ensemble_errs_no_more_than_its_members_on_held_out_wallets(spark, data_dir, data, settings):
+    found = by_key(models.ensemble_validation(spark, data_dir, settings), "model")
     assert all(row["wallets"] == data.wallets and row["r2"] >= 0.85 and 30 < row["mae"] < 70 for row in found.values())
-    members = zip((0.3, 0.4, 0.3), SMALL_MODELS, strict=True)
+    members = zip((0.3, 0.4, 0.3), settings, strict=True)
     assert found["ensemble"]["mae"] <= sum(weight * found[name]["mae"] for weight, name in members)
 
 

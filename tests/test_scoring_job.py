@@ -1,6 +1,7 @@
 """Model bundles and the whole job: training, reuse, retraining and restarts."""
 
 import json
+import re
 from dataclasses import replace
 
 import pytest
@@ -131,4 +132,5 @@ def test_the_command_line_prints_a_report(spark, tmp_path, monkeypatch, capsys):
     feed = write_feed(tmp_path / "feed.json", feed_rows()[:5])
     command_line.main(["--input", feed, "--output", f"{tmp_path}/out", "--grids", "compact"])
     report = capsys.readouterr().out
-    assert "Models (trained)" in report and "side=top, position=1" in report
+    assert "Models (trained)" in report and "Score ranges" in report
+    assert re.findall(r"top +(\d) +0x", report) == list("12345")

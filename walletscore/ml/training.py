@@ -1,15 +1,10 @@
-"""The table that models are fitted on, and running independent fits side by side."""
+"""The table that models are fitted on, and its folds."""
 
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Callable, Hashable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +17,10 @@ SEED = 42
 INPUTS = "inputs"
 TARGET = "target"
 
-PARALLEL_FITS_SETTING = "spark.walletscore.parallelFits"
-DEFAULT_PARALLEL_FITS = 8
-
 # A tree fit shuffles one set of histograms per partition and level, so partitions should not be tiny.
 _MIN_WALLETS_PER_PARTITION = 5_000
 _MAX_WALLETS_PER_PARTITION = 500_000
 
-Key = TypeVar("Key", bound=Hashable)
-Result = TypeVar("Result")
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -89,16 +78,3 @@ class TrainingSet:
 def fold_number(folds: int) -> Column:
     """The fold of a training row, counted from 1."""
     return (F.col("deal") % folds + 1).cast("int")
-
-
-def in_parallel(spark: SparkSession, work: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
-    """Run ``work`` for each key in threads, so that the Spark jobs of different fits overlap."""
-    threads = int(spark.conf.get(PARALLEL_FITS_SETTING, str(DEFAULT_PARALLEL_FITS)))
-    with ThreadPoolExecutor(threads) as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(work), key) for key in keys}
-        return {key: future.result() for key, future in futures.items()}
-
-
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """The results of independent steps, run ``in_parallel``."""
-    return list(in_parallel(spark, operator.call, steps).values())

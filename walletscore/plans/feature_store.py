@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from walletscore.operators import activity
 from walletscore.operators.activity import CATEGORY_TOTALS, sums
 from walletscore.operators.features import FEATURES, from_summary
+from walletscore.scale.concurrency import side_by_side
 from walletscore.sources.store import Batch, Table, TableStore
 from walletscore.sources.workspace import materialize
 
@@ -51,11 +52,16 @@ class FeatureStore:
     def write(self, batch: Batch, delivery: int, transactions: DataFrame) -> None:
         """Write a delivery's changes into an open batch of this store."""
         rows = materialize(transactions.select("wallet", "ts", "amount", "action_category"), "delivery")
-        if not rows.isEmpty() or not self.store.parts(WALLETS):
-            totals = self._update_totals(batch, delivery, rows)
-            summary = totals.drop("transactions").join(self._update_timing(batch, rows), "wallet")
-            features = from_summary(summary).select("wallet", *FEATURES, "last_delivery")
-            batch.write(WALLETS, self._publish(features) if self._publish else features)
+        if self.store.parts(WALLETS) and rows.isEmpty():
+            return
+        totals, timing = side_by_side(
+            self.store.spark,
+            lambda: self._update_totals(batch, delivery, rows),
+            lambda: self._update_timing(batch, rows),
+        )
+        summary = totals.drop("transactions").join(timing, "wallet")
+        features = from_summary(summary).select("wallet", *FEATURES, "last_delivery")
+        batch.write(WALLETS, self._publish(features) if self._publish else features)
 
     def _update_totals(self, batch: Batch, delivery: int, rows: DataFrame) -> DataFrame:
         unseen = batch.add_unseen(AMOUNTS, rows.select("wallet", activity.unsigned_zero_amount().alias("amount")))

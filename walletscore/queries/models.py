@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletscore.ml import isolation, outcomes, regressors, scaling, validation
 from walletscore.ml.bundle import ModelBundle
-from walletscore.ml.regressors import COMPACT_GRIDS, FULL_GRIDS, STANDARD_SETTINGS, Grids
+from walletscore.ml.regressors import COMPACT_GRIDS, FULL_GRIDS, STANDARD_SETTINGS, Grids, Settings
 from walletscore.ml.scaling import FeatureScaler
 from walletscore.ml.training import TrainingSet
 from walletscore.operators import history
 from walletscore.operators.features import wallet_features
 from walletscore.queries import inputs
 from walletscore.queries.inputs import EARLIER_RUN, OUTCOME_PERIOD
+from walletscore.scale.concurrency import side_by_side
 from walletscore.sources import exports
 from walletscore.sources.tables import read_table
 from walletscore.sources.workspace import materialize, new_folder
@@ -45,18 +46,23 @@ def robust_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
     """Compare the features' medians and spreads with an earlier run's, to decide whether to retrain."""
-    old = FeatureScaler.fit(inputs.stored_features(spark, data_dir, earlier_run))
-    return scaling.feature_drift(spark, old, FeatureScaler.fit(inputs.stored_features(spark, data_dir)))
+    old, new = side_by_side(
+        spark,
+        lambda: FeatureScaler.fit(inputs.stored_features(spark, data_dir, earlier_run)),
+        lambda: FeatureScaler.fit(inputs.stored_features(spark, data_dir)),
+    )
+    return scaling.feature_drift(spark, old, new)
 
 
-def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest_predictions(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """Fit the random forest on all wallets and show its predictions beside the noise-free label."""
-    return _predictions(spark, data_dir, "random_forest").withColumnRenamed("random_forest", "prediction")
+    return regressors.fitted_predictions(_training_set(spark, data_dir), {"prediction": settings["random_forest"]})
 
 
-def boosted_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_tree_predictions(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """Fit both boosted regressors on all wallets and show their predictions beside the noise-free label."""
-    return _predictions(spark, data_dir, "gbt_a", "gbt_b")
+    boosted = {name: settings[name] for name in ("gbt_a", "gbt_b")}
+    return regressors.fitted_predictions(_training_set(spark, data_dir), boosted)
 
 
 def grid_search_results(spark: SparkSession, data_dir: str, grids: Grids = FULL_GRIDS) -> DataFrame:
@@ -68,20 +74,20 @@ def grid_search_results(spark: SparkSession, data_dir: str, grids: Grids = FULL_
     return candidates
 
 
-def cross_validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validation_scores(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """Estimate each regressor's accuracy and stability by five-fold validation."""
-    return validation.cross_validation_scores(_training_set(spark, data_dir), STANDARD_SETTINGS)
+    return validation.cross_validation_scores(_training_set(spark, data_dir), settings)
 
 
-def ensemble_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensemble_validation(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """Check on held-out wallets whether the weighted ensemble predicts better than its regressors."""
-    return validation.ensemble_validation(_training_set(spark, data_dir), STANDARD_SETTINGS)
+    return validation.ensemble_validation(_training_set(spark, data_dir), settings)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
     """Rank the features by how much each regressor relies on them, and export one CSV per regressor."""
     data = _training_set(spark, data_dir)
-    models = regressors.fit_regressors(data, STANDARD_SETTINGS)
+    models = regressors.fit_regressors(data, settings)
     importance = regressors.feature_importance(spark, models, list(data.scaler.quartiles))
     exports.write_importance(importance, new_folder(spark, "importance"))
     return importance
@@ -93,7 +99,10 @@ def isolation_forest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_model_bundle(spark: SparkSession, data_dir: str, grids: Grids = COMPACT_GRIDS) -> DataFrame:
-    """Tune and validate the regressors over ``grids``, fit the detector, save it all and list the results."""
+    """Tune and validate the regressors, fit the detector, save it all and list the results.
+
+    This tunes over the compact grids; pass ``FULL_GRIDS`` to compare all 25 settings.
+    """
     bundle = ModelBundle.train(inputs.stored_features(spark, data_dir), grids)
     bundle.save(spark, new_folder(spark, "models"))
     return bundle.results_table(spark)
@@ -117,8 +126,3 @@ def liquidation_risk_model(
 
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet.from_rule_labels(inputs.stored_features(spark, data_dir))
-
-
-def _predictions(spark: SparkSession, data_dir: str, *models: str) -> DataFrame:
-    settings = {name: STANDARD_SETTINGS[name] for name in models}
-    return regressors.fitted_predictions(_training_set(spark, data_dir), settings)
