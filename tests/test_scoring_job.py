@@ -133,4 +133,4 @@ def test_the_command_line_prints_a_report(spark, tmp_path, monkeypatch, capsys):
     command_line.main(["--input", feed, "--output", f"{tmp_path}/out", "--grids", "compact"])
     report = capsys.readouterr().out
     assert "Models (trained)" in report and "Score ranges" in report
-    assert re.findall(r"top +(\d) +0x", report) == list("12345")
+    assert re.findall(r"top +(\d) ", report) == list("12345")

@@ -76,6 +76,12 @@ def test_intermediate_tables_live_in_the_shared_folder_and_only_they_are_discard
     assert not own_file.exists() and given.count() == 1
 
 
+def test_checkpoints_follow_the_session_setting(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    workspace.enable_checkpoints(spark)
+    assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -57,7 +57,7 @@ def test_record_counts_match_plain_python(spark, data_dir):
     assert_same_rows(accepted, [(number, len(records)) for number, records in records_by_file(data_dir).items()])
 
 
-def test_ingestion_matches_cleaning_the_records_one_by_one(spark, data_dir):
+def test_ingestion_matches_cleaning_the_records_one_by_one(spark, data_dir, as_if_large):
     fields = by_key(ingestion.resolve_export_fields(spark, data_dir), "file_id")
     defaults = {"user": "unknown", "action": "unknown", "amount": "1", "timestamp": None}
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletscore.operators import audits, uploads
+from walletscore.operators import audits, cleaning, uploads
 from walletscore.operators.cleaning import TRANSACTION_COLUMNS
 from walletscore.operators.custom_rules import apply_action_rules
 from walletscore.plans.base_tables import write_coercion_audit, write_transactions
@@ -15,9 +17,10 @@ from walletscore.sources.tables import read_table
 from walletscore.sources.workspace import new_folder, write_table
 
 
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_transactions(spark: SparkSession, data_dir: str, run_time: datetime = inputs.RUN_TIME) -> DataFrame:
     """Type and categorise the main feed and store it as a table; only rows without a wallet are dropped."""
-    clean = inputs.transactions(spark, data_dir).select("tx_id", *TRANSACTION_COLUMNS, "token", "received_at")
+    feed = read_table(spark, data_dir, "lending_txns")
+    clean = cleaning.clean_transactions(feed, run_time).select("tx_id", *TRANSACTION_COLUMNS, "token", "received_at")
     table, _ = write_transactions(clean, new_folder(spark, "transactions"))
     return table
 

@@ -6,6 +6,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import PurePosixPath
+from urllib.parse import urlparse
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -33,8 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let MLlib cut the lineage of its iterative fits in the shared folder."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
+    folder, current = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    if current is None or not PurePosixPath(urlparse(current).path).is_relative_to(urlparse(folder).path):
         spark.sparkContext.setCheckpointDir(folder)
 
 
