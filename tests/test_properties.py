@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.builders import transactions
 from tests.comparison import by_key, rows_of
 from walletscore.functions.parsing import parse_amount, parse_time
-from walletscore.functions.text import WHITE_SPACE, normalize
+from walletscore.functions.text import WHITE_SPACE, normalize, strip
 from walletscore.operators.features import wallet_features
 from walletscore.sources.tables import small_table
 
@@ -30,7 +30,7 @@ def texts(*parts):
 
 def apply(spark, function, values):
     table = small_table(spark, zip(set(values)), "text string")
-    return dict(rows_of(table.select("text", function("text"))))
+    return dict(rows_of(table.select("text", function(strip("text")))))
 
 
 def python_amount(text):

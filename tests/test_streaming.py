@@ -16,7 +16,13 @@ from walletscore.sources.tables import stream_table
 from walletscore.sources.versions import NothingPublishedError
 from walletscore.streaming.ingest import CleanTransactionStream, DailyActivityStream, FeedHealthStream, UploadStream
 from walletscore.streaming.requests import ScoreRequestStream
-from walletscore.streaming.wallets import FeatureStream, LiquidationAlertStream, ModelScoreStream, RuleScoreStream
+from walletscore.streaming.wallets import (
+    FeatureStream,
+    LiquidationAlertStream,
+    ModelScoreStream,
+    RuleScoreStream,
+    RunningFeatureStream,
+)
 
 
 def run_roughly(spark, tmp_path, table, rows, job_type, *arguments):
@@ -59,6 +65,7 @@ def run_on_feed(spark, tmp_path, job_type, *arguments):
     [
         ("distinct_transactions", CleanTransactionStream, [RUN_TIME]),
         ("feed_health", FeedHealthStream, []),
+        ("live_features", RunningFeatureStream, [RUN_TIME]),
         ("wallet_features", FeatureStream, [RUN_TIME]),
         ("scores_with_regularity", RuleScoreStream, [RUN_TIME]),
         ("liquidation_alerts", LiquidationAlertStream, [RUN_TIME]),

@@ -2,6 +2,9 @@
 
 Spark's casts are too forgiving for a feed: they read ``12d`` as a number and ``86400`` as a
 year. A value is therefore cast only after it has matched one of the accepted forms.
+
+The readers mention their text many times. Give them a column that already holds the stripped text,
+not the expression that strips it.
 """
 
 from __future__ import annotations
@@ -9,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from walletscore.functions.text import strip
 from walletscore.functions.times import MICROS_PER_MINUTE
 
 MAX_EPOCH_SECONDS = 9_999_999_999
@@ -27,15 +29,13 @@ def _is(text: Column, form: str) -> Column:
     return text.rlike(rf"\A{form}\z")
 
 
-def parse_amount(raw: Column | str) -> Column:
-    """Read an optionally signed ASCII decimal or infinity, ignoring outer white space."""
-    text = strip(raw)
+def parse_amount(text: Column) -> Column:
+    """Read an optionally signed ASCII decimal or infinity."""
     return F.when(_is(text, _AMOUNT), text.try_cast("double"))
 
 
-def parse_time(raw: Column | str) -> Column:
+def parse_time(text: Column) -> Column:
     """Read epoch seconds, or an ISO date with optional time and zone (UTC if none is given)."""
-    text = strip(raw)
     return (
         F.when(_is(text, _DATE_TIME + "Z"), text.try_cast("timestamp"))
         .when(_is(text, _EPOCH_SECONDS), F.timestamp_seconds(text.try_cast("long")))

@@ -65,6 +65,19 @@ def category_totals() -> list[Column]:
     return totals
 
 
+def order_free_totals() -> list[Column]:
+    """All the aggregates of a summary that have a fixed size and ignore the order of the rows."""
+    return [
+        row_count(),
+        F.min("ts").alias("first_transaction"),
+        F.max("ts").alias("last_transaction"),
+        F.count_if(F.col("hour") <= LAST_NIGHT_HOUR).alias("night_transactions"),
+        F.count_if(F.col("day_of_week") >= SATURDAY).alias("weekend_transactions"),
+        *amount_totals(),
+        *category_totals(),
+    ]
+
+
 def unsigned_zero_amount() -> Column:
     """The amount with minus zero turned into zero, so that the two group as one value."""
     return F.col("amount") + 0.0

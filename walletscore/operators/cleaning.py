@@ -8,12 +8,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StructType, TimestampType
+from pyspark.sql.types import DataType, NumericType, StructField, StructType, TimestampType
 
 from walletscore.functions.actions import CATEGORY_WORDS, CategoryWords, action_category
 from walletscore.functions.numeric import zero_if_undefined
 from walletscore.functions.parsing import from_epoch_seconds, parse_amount, parse_time
-from walletscore.functions.text import column_named, normalize
+from walletscore.functions.text import column_named, normalize, strip
 from walletscore.functions.times import instant, utc_date, utc_hour
 from walletscore.sources.fields import ROLE_DEFAULTS, resolve_roles
 
@@ -84,18 +84,15 @@ def coerce(
     Only rows with a null wallet are dropped. A null action becomes ``none``, an unreadable amount
     0 and an unreadable time ``run_time``. Calendar fields are UTC, with Monday as day 0.
     """
-    typed = rows.where(F.col("wallet").isNotNull()).withColumns(
-        {
-            # Declared never null, so that joins do not push the normalisation into a second filter.
-            "wallet": F.coalesce(normalize(F.col("wallet").cast("string")), F.lit("")),
-            "action": F.coalesce(normalize(F.col("action").cast("string")), F.lit("none")),
-            "amount": zero_if_undefined(_read_amount(F.col("amount"), rows.schema["amount"].dataType)),
-            "ts": F.coalesce(
-                _read_time(F.col("ts"), rows.schema["ts"].dataType),
-                instant(run_time or datetime.now(timezone.utc)),
-            ),
-        }
-    )
+    texts = {f"_{name}": strip(F.col(name).cast("string")) for name in ROLE_COLUMNS.values()}
+    values = {
+        # Declared never null, so that joins do not push the normalisation into a second filter.
+        "wallet": F.coalesce(F.lower("_wallet"), F.lit("")),
+        "action": F.coalesce(F.lower("_action"), F.lit("none")),
+        "amount": zero_if_undefined(_read_amount(rows.schema["amount"], F.col("_amount"))),
+        "ts": F.coalesce(_read_time(rows.schema["ts"], F.col("_ts")), instant(run_time or datetime.now(timezone.utc))),
+    }
+    typed = rows.where(F.col("wallet").isNotNull()).withColumns(texts).withColumns(values)
     date = utc_date("ts")
     return typed.select(
         *ROLE_COLUMNS.values(),
@@ -121,13 +118,13 @@ def drop_redeliveries(feed: DataFrame) -> DataFrame:
     return feed.drop("received_at").dropDuplicates()
 
 
-def _read_amount(raw: Column, data_type: DataType) -> Column:
-    return raw.cast("double") if isinstance(data_type, NumericType) else parse_amount(raw.cast("string"))
+def _read_amount(field: StructField, text: Column) -> Column:
+    return F.col(field.name).cast("double") if isinstance(field.dataType, NumericType) else parse_amount(text)
 
 
-def _read_time(raw: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, TimestampType):
-        return raw
-    if isinstance(data_type, NumericType):
-        return from_epoch_seconds(raw.cast("double"))
-    return parse_time(raw.cast("string"))
+def _read_time(field: StructField, text: Column) -> Column:
+    if isinstance(field.dataType, TimestampType):
+        return F.col(field.name)
+    if isinstance(field.dataType, NumericType):
+        return from_epoch_seconds(F.col(field.name).cast("double"))
+    return parse_time(text)

@@ -59,13 +59,7 @@ def wallet_features(transactions: DataFrame, keys: Sequence[str] = WALLET) -> Da
 
 def basic_features(transactions: DataFrame) -> DataFrame:
     """Activity span, amount statistics, age and pace, from one aggregation."""
-    summary = transactions.groupBy("wallet").agg(
-        activity.row_count(),
-        F.min("ts").alias("first_transaction"),
-        F.max("ts").alias("last_transaction"),
-        *activity.amount_totals(),
-        *activity.category_totals(),
-    )
+    summary = transactions.groupBy("wallet").agg(*activity.order_free_totals())
     formulas = _age_formulas() | _amount_formulas() | _category_formulas()
     return summary.withColumns(formulas).select("wallet", *BASIC_FEATURES)
 
@@ -94,10 +88,18 @@ def join_families(basic: DataFrame, action: DataFrame, risk: DataFrame, behavior
 
 
 def from_summary(summary: DataFrame) -> DataFrame:
-    """Add every feature to a complete activity summary."""
-    return (
-        credit_features(summary).withColumns(_amount_formulas() | _habit_formulas()).withColumns(_derived_formulas())
-    )
+    """Add the features to an activity summary; ``amount_variance`` only if it counts ``distinct_amounts``."""
+    features = _with_gap_features(running_features(summary))
+    if "distinct_amounts" not in summary.columns:
+        return features
+    n = F.col("transactions")
+    return features.withColumn("amount_variance", F.when(n > 1, F.col("distinct_amounts") / n).otherwise(0.0))
+
+
+def running_features(summary: DataFrame) -> DataFrame:
+    """Add the features that need neither gaps nor distinct amounts, and so follow from running totals."""
+    formulas = _age_formulas() | _amount_formulas() | _habit_formulas()
+    return _with_action_features(summary).withColumns(formulas).withColumns(_derived_formulas())
 
 
 def credit_features(summary: DataFrame) -> DataFrame:
@@ -198,7 +200,6 @@ def _habit_formulas() -> dict[str, Column]:
     return {
         "late_night_activity_ratio": F.col("night_transactions") / n,
         "weekend_activity_ratio": F.col("weekend_transactions") / n,
-        "amount_variance": F.when(n > 1, F.col("distinct_amounts") / n).otherwise(0.0),
         "burst_activity_score": F.when(n > 1, F.col("busiest_day") / (n / F.col("active_days"))).otherwise(0.0),
     }
 

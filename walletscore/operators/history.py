@@ -86,7 +86,7 @@ def liquidation_impact(transactions: DataFrame) -> DataFrame:
 
 def before(transactions: DataFrame, cutoff: datetime) -> DataFrame:
     """The transactions made before a moment."""
-    return transactions.where(F.col("ts") < instant(cutoff))
+    return keep_where(transactions, F.col("ts") < instant(cutoff))
 
 
 def with_liquidation_outcome(wallets: DataFrame, transactions: DataFrame, start: datetime, end: datetime) -> DataFrame:

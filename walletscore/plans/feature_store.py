@@ -33,11 +33,21 @@ class FeatureStore:
         root: The folder of the stored tables.
         publish: Turns the features of the changed wallets into the rows to store, such as scores.
             By default the features themselves are stored, with ``last_delivery``.
+        count_amounts: Whether to keep every wallet's distinct amounts. Without them a merge is
+            cheaper, and ``amount_variance`` is not available.
     """
 
-    def __init__(self, spark: SparkSession, root: str, publish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        publish: Callable[[DataFrame], DataFrame] | None = None,
+        count_amounts: bool = True,
+    ) -> None:
         self.store = TableStore(spark, root)
         self._publish = publish
+        self._count_amounts = count_amounts
+        self._features = [name for name in FEATURES if count_amounts or name != "amount_variance"]
 
     def table(self) -> DataFrame:
         """The current row of every wallet."""
@@ -60,17 +70,21 @@ class FeatureStore:
             lambda: self._update_timing(batch, rows),
         )
         summary = totals.drop("transactions").join(timing, "wallet")
-        features = from_summary(summary).select("wallet", *FEATURES, "last_delivery")
+        features = from_summary(summary).select("wallet", *self._features, "last_delivery")
         batch.write(WALLETS, self._publish(features) if self._publish else features)
 
     def _update_totals(self, batch: Batch, delivery: int, rows: DataFrame) -> DataFrame:
-        unseen = batch.add_unseen(AMOUNTS, rows.select("wallet", activity.unsigned_zero_amount().alias("amount")))
-        added = (
-            rows.groupBy("wallet")
-            .agg(activity.row_count(), *activity.amount_totals(), *activity.category_totals())
-            .join(unseen.groupBy("wallet").agg(F.count("*").alias("distinct_amounts")), "wallet", "left")
-            .withColumn("last_delivery", F.lit(delivery))
+        added = rows.groupBy("wallet").agg(
+            activity.row_count(),
+            *activity.amount_totals(),
+            *activity.category_totals(),
+            F.lit(delivery).alias("last_delivery"),
         )
+        additive = ["transactions", "amount_sum", *CATEGORY_TOTALS]
+        if self._count_amounts:
+            unseen = batch.add_unseen(AMOUNTS, rows.select("wallet", activity.unsigned_zero_amount().alias("amount")))
+            added = added.join(unseen.groupBy("wallet").agg(F.count("*").alias("distinct_amounts")), "wallet", "left")
+            additive.append("distinct_amounts")
         stored = self.store.read(TOTALS, like=added, matching=rows.select("wallet"))
 
         # Squared deviations of two parts add up, plus a term for the distance between their means.
@@ -81,7 +95,7 @@ class FeatureStore:
             added.unionByName(stored)
             .groupBy("wallet")
             .agg(
-                *sums("transactions", "amount_sum", "distinct_amounts", *CATEGORY_TOTALS),
+                *sums(*additive),
                 F.when(all_equal, 0.0).otherwise(F.sum("amount_deviations") + between_parts).alias("amount_deviations"),
                 F.min("amount_min").alias("amount_min"),
                 F.max("amount_max").alias("amount_max"),

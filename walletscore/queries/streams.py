@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletscore.ml.bundle import ModelBundle
 from walletscore.ml.regressors import COMPACT_GRIDS, Grids
-from walletscore.operators.features import BASIC_FEATURES
 from walletscore.operators.scoring import lending_tiers
 from walletscore.queries import inputs
 from walletscore.queries.inputs import EARLIER_RUN, RUN_TIME
@@ -16,19 +15,11 @@ from walletscore.sources.tables import stream_table
 from walletscore.sources.workspace import new_folder
 from walletscore.streaming.ingest import CleanTransactionStream, DailyActivityStream, FeedHealthStream, UploadStream
 from walletscore.streaming.requests import ScoreRequestStream
-from walletscore.streaming.wallets import FeatureStream, LiquidationAlertStream, ModelScoreStream, RuleScoreStream
-
-LIVE_FEATURES = (
-    *BASIC_FEATURES,
-    "borrow_count",
-    "repay_count",
-    "liquidation_count",
-    "repay_to_borrow_ratio",
-    "liquidation_rate",
-    "position_health_score",
-    "late_night_activity_ratio",
-    "weekend_activity_ratio",
-    "burst_activity_score",
+from walletscore.streaming.wallets import (
+    LiquidationAlertStream,
+    ModelScoreStream,
+    RuleScoreStream,
+    RunningFeatureStream,
 )
 
 
@@ -55,8 +46,8 @@ def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_wallet_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each wallet's activity, repayment and burst features current as transactions arrive."""
-    job = FeatureStream(spark, new_folder(spark, "feature-stream"), RUN_TIME)
-    return job.catch_up(_feed(spark, data_dir)).select("wallet", *LIVE_FEATURES)
+    job = RunningFeatureStream(spark, new_folder(spark, "feature-stream"), RUN_TIME)
+    return job.catch_up(_feed(spark, data_dir))
 
 
 def stream_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletscore.functions.numeric import zero_if_undefined
-from walletscore.functions.parsing import parse_amount, parse_time
 from walletscore.functions.times import utc_date
-from walletscore.operators.audits import arrived_late
+from walletscore.operators.audits import arrived_late, with_parsed_values
 from walletscore.operators.cleaning import TRANSACTION_COLUMNS, clean_transactions
 from walletscore.plans.daily_table import add_to_totals
 from walletscore.plans.ingestion import UploadStore
 from walletscore.sources.store import Batch, Table
 from walletscore.sources.workspace import materialize
-from walletscore.streaming.job import StreamingJob
+from walletscore.streaming.job import StreamingJob, aggregate_marking_new
 
 TRANSACTIONS = Table("transactions")
 FEED_HEALTH = Table("feed_health", keys=("arrival_date",))
@@ -28,8 +27,8 @@ class UploadStream(StreamingJob):
     """Ingests uploaded JSON documents as they arrive; ``uploads`` gives access to all three tables."""
 
     def __init__(self, spark: SparkSession, root: str, run_time: datetime | None = None) -> None:
-        super().__init__(spark, root)
-        self.uploads = UploadStore(spark, self.store.root, run_time)
+        super().__init__(spark, root, run_time)
+        self.uploads = UploadStore(spark, self.store.root, self.run_time)
 
     def write(self, batch: Batch, batch_id: int, rows: DataFrame) -> None:
         self.uploads.write(batch, rows)
@@ -48,16 +47,9 @@ class CleanTransactionStream(StreamingJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, run_time: datetime | None = None) -> None:
-        super().__init__(spark, root)
-        self._run_time = run_time
-
     def prepare(self, source: DataFrame) -> DataFrame:
-        identity = source.drop("received_at").columns
-        # In a stream, the current time is that of the micro-batch and stays the same in a replay.
-        seen = source.withColumn("batch_time", F.current_timestamp()).groupBy(*identity)
-        transactions = seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        clean = clean_transactions(transactions.where("is_new"), self._run_time)
+        transactions = aggregate_marking_new(source, source.drop("received_at").columns)
+        clean = clean_transactions(transactions.where("is_new"), self.run_time)
         return clean.select("tx_id", *TRANSACTION_COLUMNS, "token")
 
     def write(self, batch: Batch, batch_id: int, rows: DataFrame) -> None:
@@ -78,13 +70,13 @@ class FeedHealthStream(StreamingJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         kept = F.col("user_wallet").isNotNull()
-        parsed = source.withColumns({"amount": parse_amount("amount"), "ts": parse_time("tx_timestamp")})
-        return parsed.groupBy(utc_date("received_at").alias("arrival_date")).agg(
+        days = with_parsed_values(source).groupBy(utc_date("received_at").alias("arrival_date"))
+        return days.agg(
             F.count("*").alias("received_rows"),
             F.count_if(~kept).alias("dropped_rows"),
-            F.count_if(kept & F.col("amount").isNull()).alias("defaulted_amounts"),
-            F.count_if(kept & F.col("ts").isNull()).alias("defaulted_times"),
-            F.count_if(kept & arrived_late("ts", self._late_after_hours)).alias("late_rows"),
+            F.count_if(kept & F.col("parsed_amount").isNull()).alias("defaulted_amounts"),
+            F.count_if(kept & F.col("parsed_time").isNull()).alias("defaulted_times"),
+            F.count_if(kept & arrived_late("parsed_time", self._late_after_hours)).alias("late_rows"),
         )
 
     def write(self, batch: Batch, batch_id: int, rows: DataFrame) -> None:
@@ -104,12 +96,11 @@ class DailyActivityStream(StreamingJob):
     def __init__(
         self, spark: SparkSession, root: str, run_time: datetime | None = None, late_after_hours: float = 168
     ) -> None:
-        super().__init__(spark, root)
-        self._run_time = run_time
+        super().__init__(spark, root, run_time)
         self._late_after_hours = late_after_hours
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return clean_transactions(source, self._run_time)
+        return clean_transactions(source, self.run_time)
 
     def write(self, batch: Batch, batch_id: int, rows: DataFrame) -> None:
         arrived = materialize(rows, "micro-batch")

@@ -3,25 +3,37 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from walletscore.sources.store import Batch, TableStore
 
 
+def aggregate_marking_new(stream: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """A streaming aggregation that also tells whether a group ``is_new`` in the current micro-batch."""
+    # In a stream, the current time is that of the micro-batch and stays the same in a replay.
+    groups = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys)
+    return groups.agg(*totals, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+
 class StreamingJob(ABC):
     """A stream that keeps tables under ``root`` current. Starting it again on the same root resumes it.
 
     Spark replays the micro-batch that was running at a stop. Its writes were either committed
     together under the batch's number, and are then skipped, or never became visible.
+    ``run_time`` stands in for unreadable transaction times, and is the time of the start by default.
     """
 
     # Jobs that aggregate in ``prepare`` use "update", and receive only the groups that changed.
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, run_time: datetime | None = None) -> None:
+        self.run_time = run_time or datetime.now(timezone.utc)
         self.store = TableStore(spark, f"{root}/tables")
         self._checkpoint = f"{root}/checkpoint"
 

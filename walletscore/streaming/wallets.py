@@ -9,35 +9,86 @@ from pyspark.sql import functions as F
 
 from walletscore.functions.actions import in_category
 from walletscore.ml.bundle import ModelBundle
+from walletscore.operators import activity
 from walletscore.operators.cleaning import clean_transactions
+from walletscore.operators.features import BASIC_FEATURES, running_features
 from walletscore.operators.scoring import KEY_FACTORS, SCORE_COLUMNS, with_rule_score
 from walletscore.plans.feature_store import FeatureStore
 from walletscore.scale.filters import keep_where, might_match
 from walletscore.sources.store import Batch, Table
-from walletscore.streaming.job import StreamingJob
-
+from walletscore.sources.workspace import materialize
+from walletscore.streaming.job import StreamingJob, aggregate_marking_new
+
+LIVE_FEATURES = (
+    *BASIC_FEATURES,
+    "borrow_count",
+    "repay_count",
+    "liquidation_count",
+    "repay_to_borrow_ratio",
+    "liquidation_rate",
+    "position_health_score",
+    "late_night_activity_ratio",
+    "weekend_activity_ratio",
+    "burst_activity_score",
+)
+
+RUNNING_FEATURES = Table("running_features", keys=("wallet",))
 LIQUIDATIONS = Table("liquidations")
 ALERTS = Table("alerts", keys=("wallet",))
 
 
+class RunningFeatureStream(StreamingJob):
+    """Upserts the ``LIVE_FEATURES`` of the wallets in each micro-batch of the main feed.
+
+    These ignore the order of rows, so Spark's own streaming aggregation keeps them, with one state
+    row of fixed size per wallet and per active day. No history is stored or read again. There is no
+    watermark, since a row counts however late it is.
+    """
+
+    output_mode = "update"
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        # Every row counts towards its day and, under a null day, towards its wallet as a whole.
+        day = F.explode(F.array(F.col("date"), F.lit(None)))
+        rows = clean_transactions(source, self.run_time).withColumn("day", day)
+        return aggregate_marking_new(rows, ["wallet", "day"], *activity.order_free_totals())
+
+    def write(self, batch: Batch, batch_id: int, rows: DataFrame) -> None:
+        changed = materialize(rows, "changed-totals")
+        wallets = changed.where(F.col("day").isNull())
+        days = changed.where(F.col("day").isNotNull()).select(
+            "wallet", F.col("transactions").alias("busiest_day"), F.col("is_new").cast("long").alias("active_days")
+        )
+        stored = self.store.read(RUNNING_FEATURES, like=days, matching=wallets.select("wallet"))
+        day_counts = days.unionByName(stored).groupBy("wallet").agg(
+            F.max("busiest_day").alias("busiest_day"), F.sum("active_days").alias("active_days")
+        )
+        features = running_features(wallets.join(day_counts, "wallet"))
+        batch.write(RUNNING_FEATURES, features.select(*day_counts.columns, *LIVE_FEATURES))
+
+    def table(self) -> DataFrame:
+        return self.store.read(RUNNING_FEATURES).select("wallet", *LIVE_FEATURES)
+
+
 class FeatureStream(StreamingJob):
-    """Upserts the features of the wallets in each micro-batch of the main feed.
+    """Upserts all 44 features of the wallets in each micro-batch of the main feed.
 
-    The state lives in a ``FeatureStore``, not in per-wallet streaming state: a row may be late by
-    any amount, and one key's state could not be split when a wallet is very busy.
+    Gaps need a wallet's times in order. They live in a ``FeatureStore`` rather than in per-wallet
+    streaming state, which could not be split when a wallet is very busy.
     """
 
+    counts_distinct_amounts = True
+
     def __init__(self, spark: SparkSession, root: str, run_time: datetime | None = None) -> None:
-        super().__init__(spark, root)
-        self._run_time = run_time
-        self._wallets = FeatureStore(spark, self.store.root, self.publish)
+        super().__init__(spark, root, run_time)
+        self._wallets = FeatureStore(spark, self.store.root, self.publish, self.counts_distinct_amounts)
 
     def publish(self, features: DataFrame) -> DataFrame:
         """The rows to store for the wallets whose features changed."""
         return features
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return clean_transactions(source, self._run_time)
+        return clean_transactions(source, self.run_time)
 
     def write(self, batch: Batch, batch_id: int, rows: DataFrame) -> None:
         self._wallets.write(batch, batch_id, rows)
@@ -49,6 +100,8 @@ class FeatureStream(StreamingJob):
 class RuleScoreStream(FeatureStream):
     """Upserts rule-based scores, with their key factors and the regularity behind the bot penalty."""
 
+    counts_distinct_amounts = False
+
     def publish(self, features: DataFrame) -> DataFrame:
         return with_rule_score(features).select("wallet", *SCORE_COLUMNS, *KEY_FACTORS, "transaction_regularity")
 
@@ -69,12 +122,8 @@ class LiquidationAlertStream(StreamingJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, run_time: datetime | None = None) -> None:
-        super().__init__(spark, root)
-        self._run_time = run_time
-
     def prepare(self, source: DataFrame) -> DataFrame:
-        return _earliest_times(keep_where(clean_transactions(source, self._run_time), in_category("liquidation")))
+        return _earliest_times(keep_where(clean_transactions(source, self.run_time), in_category("liquidation")))
 
     def write(self, batch: Batch, batch_id: int, rows: DataFrame) -> None:
         changed = batch.write(LIQUIDATIONS, rows)
