@@ -7,12 +7,12 @@ so a lost executor costs part of one pass, and the joins salt hubs with many lin
 from __future__ import annotations
 
 import math
-from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletscore.functions.bands import MAX_SCORE
+from walletscore.scale.components import contract_to_stars
 from walletscore.scale.skew import BusyKeys, lookup
 from walletscore.sources.workspace import discard, materialize
 
@@ -29,7 +29,7 @@ def wallet_links(chain_events: DataFrame) -> DataFrame:
 
 def linked_groups(links: DataFrame) -> DataFrame:
     """Each linked wallet's connected group, named after its lowest wallet, and its direct neighbours."""
-    spokes = _contract_to_stars(links)
+    spokes = contract_to_stars(links.where(F.col("wallet") > F.col("neighbour")).toDF("high", "low"))
     sizes = spokes.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
     members = lookup(spokes, sizes, ["low"], spread_by="high", how="inner")
     centres = sizes.withColumn("high", F.col("low"))
@@ -108,45 +108,6 @@ def _degrees(links: DataFrame) -> DataFrame:
     return links.groupBy("wallet").agg(F.count("*").alias("neighbours"))
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
-    """Rewire links until each leads from a wallet (``high``) to the lowest wallet of its group (``low``).
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The edge table never grows, and long paths halve with each pair.
-    """
-    edges = links.where(F.col("wallet") > F.col("neighbour")).toDF("high", "low")
-    size, quiet_steps = None, 0
-    steps = cycle((_large_star, _small_star))
-    while quiet_steps < 2:
-        rewired = next(steps)(edges, size).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        previous, edges = edges, materialize(rewired, "stars")
-        discard(previous)
-        size, moved = edges.agg(F.count("*"), F.count_if("moved")).first()
-        quiet_steps = 0 if moved else quiet_steps + 1
-    return edges.drop("moved")
-
-
-def _with_lowest_neighbour(edges: DataFrame, end: str, other_end: str, size: int | None) -> DataFrame:
-    """Add ``lowest``: the lowest wallet below the given end that is linked to it, if there is one."""
-    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return BusyKeys.find(edges, [end], size).join(edges.select("high", "low"), lowest, spread_by=other_end)
-
-
-def _large_star(edges: DataFrame, size: int | None) -> DataFrame:
-    return _with_lowest_neighbour(edges, "low", "high", size).select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
-    )
-
-
-def _small_star(edges: DataFrame, size: int | None) -> DataFrame:
-    moved = F.col("low") != F.col("lowest")
-    return _with_lowest_neighbour(edges, "high", "low", size).select(
-        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("lowest").alias("low"),
-        moved.alias("moved"),
-    )
-
-
 def _routes_along_chains(links: DataFrame, chain_wallets: DataFrame) -> DataFrame:
     """Follow every link of a ``wallet`` through chain wallets to the ``end`` of the chain, counting ``hops``.
 

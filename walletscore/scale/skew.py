@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ def rows_per_task(spark: SparkSession) -> int:
 class BusyKeys:
     """The hashes of the values of ``keys`` that have too many rows for one task, and how far to split them."""
 
+    SALT: ClassVar[str] = "_salt"
+
     keys: tuple[str, ...]
     hashes: tuple[int, ...] = ()
     salts: int = 1
@@ -42,17 +45,24 @@ class BusyKeys:
         return cls(tuple(keys), tuple(row["key_hash"] for row in busy), salts)
 
     def join(self, rows: DataFrame, unique: DataFrame, spread_by: Column | str, how: str = "left") -> DataFrame:
-        """Join ``rows`` (``left`` or ``inner``) with a table that has at most one row per key.
-
-        A busy key's rows are spread by a hash of ``spread_by``, which should differ between them.
-        That salt depends only on the row, so a retried task routes it the same way.
-        """
+        """Join ``rows`` (``left`` or ``inner``) with a table that has at most one row per key."""
         if not self.hashes:
             return rows.join(unique, list(self.keys), how)
-        salts = F.when(F.xxhash64(*self.keys).isin(*self.hashes), self.salts).otherwise(1)
-        spread = rows.withColumn("_salt", F.zeroifnull(F.pmod(F.hash(spread_by), salts)))
-        copied = unique.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        return self.spread(rows, spread_by).join(self.copied(unique), [*self.keys, self.SALT], how).drop(self.SALT)
+
+    def spread(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
+        """Add a ``SALT`` that splits a busy key's rows by a hash of ``spread_by``, which should differ between them.
+
+        The salt depends only on the row, so a retried task routes it the same way.
+        """
+        return rows.withColumn(self.SALT, F.zeroifnull(F.pmod(F.hash(spread_by), self._salts_of_key())))
+
+    def copied(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every ``SALT`` that ``spread`` can give its key."""
+        return rows.withColumn(self.SALT, F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
+
+    def _salts_of_key(self) -> Column:
+        return F.when(F.xxhash64(*self.keys).isin(*self.hashes), self.salts).otherwise(1)
 
 
 def lookup(rows: DataFrame, unique: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
