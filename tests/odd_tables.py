@@ -21,6 +21,8 @@ ARROW_SCHEMAS = {
         "received_at": _TIME,
     },
     "json_exports": {"file_id": _LONG, "file_name": _TEXT, "received_at": _TIME, "json_text": _TEXT},
+    "loan_terms": {"term_id": _LONG, "wallet_address": _TEXT, "term_days": pa.int32(), "valid_from": _TIME},
+    "token_prices": {"quote_id": _LONG, "token": _TEXT, "price": pa.float64(), "quoted_at": _TIME},
     "chain_events": {
         "event_id": _LONG,
         **dict.fromkeys(("network", "protocol", "tx_hash", "account_address", "method_name"), _TEXT),
@@ -94,7 +96,7 @@ def write_table(path: Path, name: str, rows: Sequence[Sequence]) -> None:
 
 
 def write_odd_tables(folder: Path) -> None:
-    """Write all six input tables into a folder."""
+    """Write all input tables into a folder."""
     chance = random.Random(7)
     tables = {
         "lending_txns": feed_rows(),
@@ -115,6 +117,15 @@ def write_odd_tables(folder: Path) -> None:
             (7, 20, "beta", "兑", "Swap"),
             (8, 20, None, "e", "has an e"),
         ],
+        "loan_terms": [
+            (number, _wallet(chance), chance.choice([7, 14, 90, 365, None, 0, -1, 604_800]), _midnight(chance))
+            for number in range(150)
+        ],
+        "token_prices": [
+            (number, token, _sometimes(chance, [None, math.nan, 0, -1, math.inf], chance.uniform(1, 3)), day)
+            for number in range(200)
+            for token, day in [(chance.choice(["ZUV", " zuv", "QEL", "Unknown", "", None]), _midnight(chance))]
+        ],
     }
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", name, rows)
@@ -200,5 +211,9 @@ def _moment(chance: random.Random) -> datetime:
     return START + timedelta(seconds=chance.randrange(730 * 86_400))
 
 
+def _midnight(chance: random.Random) -> datetime:
+    return START + timedelta(days=chance.randrange(40, 760, 9))
+
+
 def _iso(moment: datetime) -> str:
     return moment.isoformat().replace("+00:00", "Z")

@@ -1,114 +1,180 @@
-"""Collateral and repayment accounts against hand-worked cases and a day-by-day replay."""
+"""The credit ledger's accounts against hand-worked cases and an entry-by-entry replay."""
 
-import math
+import random
 from collections import defaultdict
-from datetime import date
+from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import transactions
 from tests.comparison import assert_same_rows, by_key, rows_of
-from walletscore.functions.actions import ACCOUNTING_WORDS
-from walletscore.operators import loans
-from walletscore.queries import inputs, wallets
-from walletscore.sources.tables import small_table
-
-AS_OF = date(2025, 1, 1)
-
-
-def daily_amounts(entries):
-    """Bookable amounts by wallet and token, then date, then category."""
-    accounts = defaultdict(lambda: defaultdict(lambda: defaultdict(float)))
-    columns = ("wallet", "token", "date", "action_category", "amount")
-    for wallet, token, day, category, amount in rows_of(entries.select(*columns)):
-        if (token or "").strip() and 0 < amount < loans.MAX_BOOKABLE_AMOUNT:
-            accounts[wallet, token.strip().lower()][day][category] += amount
-    return accounts
-
-
-def replay_loans(days):
-    """Pay off one account's loans oldest first; yields each loan's day, principal, settlement and outcome."""
-    taken = []
-    for day, amounts in sorted(days.items()):
-        if amounts["borrow"]:
-            taken.append({"day": day, "principal": amounts["borrow"], "open": amounts["borrow"]})
-        payment = amounts["repay"] + amounts["liquidation"]
-        for loan in taken:
-            paid = min(payment, loan["open"])
-            payment, loan["open"] = payment - paid, loan["open"] - paid
-            if "settled" not in loan and loan["open"] <= 0.01 * loan["principal"]:
-                timing = "repaid_on_time" if (day - loan["day"]).days <= 30 else "repaid_late"
-                loan["settled"] = day, "liquidated" if amounts["liquidation"] else timing
-    for loan in taken:
-        unsettled = None, "overdue" if (AS_OF - loan["day"]).days > 30 else "not_yet_due"
-        yield loan["day"], loan["principal"], *loan.get("settled", unsettled)
-
-
-def test_collateral_follows_deposits_debts_and_liquidations(spark):
+from walletscore.functions.bands import LENDING_TIERS, band
+from walletscore.operators import collateral, history, ledger, loans
+from walletscore.queries import credit, inputs, scores
+from walletscore.queries.inputs import RUN_TIME
+from walletscore.sources.tables import SCHEMAS, read_table, small_table
+from walletscore.sources.workspace import materialize
+
+NOW = RUN_TIME.replace(tzinfo=None)
+
+
+def booked(spark, rows):
+    """Ledger entries from rows of wallet, action, amount, time and token."""
+    feed = [(n, wallet, action, str(amount), *rest, RUN_TIME) for n, (wallet, action, amount, *rest) in enumerate(rows)]
+    return materialize(ledger.book(small_table(spark, feed, SCHEMAS["lending_txns"])), "entries")
+
+
+def dated_table(spark, name, rows):
+    """Terms or quotes, numbered in order, from rows that end with a day of January 2024."""
+    numbered = [(n, *row[:-1], datetime(2024, 1, row[-1], tzinfo=timezone.utc)) for n, row in enumerate(rows)]
+    return small_table(spark, numbered, SCHEMAS[name])
+
+
+def replay_loans(entries, terms):
+    """Pay off each account's loans oldest first, one entry at a time."""
+    agreed = sorted((start, n, wallet, days) for n, wallet, days, start in rows_of(terms) if 0 < (days or 0) <= 3650)
+    accounts = defaultdict(list)
+    booked_rows = [row for row in rows_of(entries) if row[-1] == "booked"]
+    for tx_id, wallet, kind, token, amount, ts, _ in sorted(booked_rows, key=lambda r: (r[5], r[2] != "borrow", r)):
+        if kind == "borrow":
+            loan = {"id": tx_id, "at": ts, "principal": amount, "repay": 0.0, "liquidation": 0.0, "open": amount}
+            accounts[wallet, token].append(loan | {"settled": None, "forced": False})
+        for loan in accounts[wallet, token] if kind in ("repay", "liquidation") else ():
+            if paid := min(amount, loan["open"]):
+                amount, loan["open"], loan[kind] = amount - paid, loan["open"] - paid, loan[kind] + paid
+                if not loan["settled"]:
+                    loan["forced"] |= kind == "liquidation"
+                    loan["settled"] = ts if loan["open"] <= 0.01 * loan["principal"] else None
+    for (wallet, token), taken in accounts.items():
+        own = [(start, days) for start, _, address, days in agreed if (address or "").strip().lower() == wallet]
+        for tx_id, at, *amounts, settled, forced in (loan.values() for loan in taken):
+            due = at + timedelta(days=[30, *(days for start, days in own if start <= at)][-1])
+            if settled:
+                outcome = "repaid_on_time" if settled <= due else "repaid_late"
+            else:
+                outcome = "overdue" if due < NOW else "not_yet_due"
+            yield tx_id, wallet, token, at, due, *amounts, settled, "liquidated" if forced else outcome
+
+
+def test_collateral_follows_balances_and_prices(spark):
     rows = [
         ("a", "repay", 50, "2024-01-01", "USD"),
         ("a", "deposit", 3, "2024-01-02", " Gold"),
         ("a", "borrow", 100, "2024-01-03", "USD"),
         ("a", "borrow", 150, "2024-01-04", "USD"),
         ("a", "borrow", "inf", "2024-01-04", "USD"),
+        ("a", "borrow", 70, "pending", "USD"),
         ("a", "deposit", 999, "2024-01-04", "SPAM"),
         ("a", "withdraw", 1, "2024-01-05", "GOLD"),
         ("a", "approve", 1, "2024-01-06", "GOLD"),
         ("a", "liquidateBorrow", 150, "2024-01-07", "USD"),
         ("a", "repayBorrow", 101, "2024-01-08", "USD"),
+        ("a", "borrow", 5, "2024-01-09", "RARE"),
+        ("a", "repay", 5, "2024-01-10", "RARE"),
     ]
-    prices = small_table(spark, [("usd", 1.0), ("gold", 100.0)], "token string, price double")
-    health = loans.collateral_health(transactions(spark, rows, category_words=ACCOUNTING_WORDS), prices)
-    assert [(day.day, *rest) for _, day, *rest in rows_of(health)] == [
-        (1, 0, 0, None, None, "no_debt", 0),
-        (2, 300, 0, None, None, "no_debt", 0),
-        (3, 300, 100, 3.0, 3.0, "healthy", 0),
-        (4, 300, 250, 1.2, 1.2, "at_risk", 2),
-        (5, 200, 250, 0.8, 0.8, "undercollateralized", 0),
-        (7, 50, 100, 0.5, 0.5, "undercollateralized", 0),
-        (8, 50, 0, None, 0.5, "no_debt", 0),
+    quotes = dated_table(spark, "token_prices", [("usd", 1.0, 1), ("gold", 100.0, 1), ("gold", 25.0, 8)])
+    health = collateral.collateral_health(booked(spark, rows), quotes)
+    assert sorted((day.day, *rest) for _, day, *rest in rows_of(health)) == [
+        (1, 0, 0, None, None, "no_debt", 0, 2),
+        (2, 300, 0, None, None, "no_debt", 0, 2),
+        (3, 300, 100, 3.0, 3.0, "healthy", 0, 2),
+        (4, 300, 250, 1.2, 1.2, "at_risk", 0, 2),
+        (5, 200, 250, 0.8, 0.8, "undercollateralized", 0, 2),
+        (7, 50, 100, 0.5, 0.5, "undercollateralized", 0, 2),
+        (8, 50, 0, None, 0.5, "no_debt", 0, 2),
+        (9, 50, 0, None, 0.5, "unpriced_debt", 1, 2),
+        (10, 50, 0, None, 0.5, "no_debt", 0, 2),
     ]
 
 
-def test_prices_are_the_inverse_of_typical_amounts(spark):
-    sizes = {"USD": (10, 100, 1000, "inf", -5), "GOLD": (0.5, 2), "SPAM": (1,), None: (3,)}
-    rows = [("a", "deposit", amount, "0", token) for token, amounts in sizes.items() for amount in amounts]
-    assert_same_rows(loans.implied_prices(transactions(spark, rows), min_share=0.2), [("gold", 100.0), ("usd", 1.0)])
+def test_every_named_token_gets_an_implied_price(spark):
+    sizes = {"USD": (10, 100, 1000) * 700 + ("inf", -5), "GOLD": (0.5, 2), "RARE": (4,), None: (3,)}
+    rows = [("a", "deposit", amount, "1", token) for token, amounts in sizes.items() for amount in amounts]
+    expected = [("gold", 100.0, 2), ("rare", 25.0, 1), ("usd", 1.0, 2100)]
+    assert_same_rows(ledger.implied_prices(booked(spark, rows)), expected)
 
 
-def test_debts_match_a_day_by_day_replay(spark, odd_dir):
-    prices = dict(rows_of(wallets.implied_token_prices(spark, odd_dir)))
-    changes = defaultdict(float)
-    for (wallet, token), days in daily_amounts(inputs.ledger_entries(spark, odd_dir)).items():
-        for day, amounts in days.items():
-            changes[wallet, day] += prices[token] * (amounts["borrow"] - amounts["repay"] - amounts["liquidation"])
-    tracked = rows_of(wallets.collateral_health(spark, odd_dir).select("wallet", "date", "debt_value"))
-    assert {key for key, change in changes.items() if change} <= {(wallet, day) for wallet, day, _ in tracked}
-    debts = defaultdict(float)
-    for wallet, day, debt in sorted(tracked):
-        debts[wallet] = max(0.0, debts[wallet] + changes[wallet, day])
-        assert math.isclose(debt, debts[wallet], abs_tol=1e-4)
-
-
-def test_loans_match_a_day_by_day_replay(spark, odd_dir):
-    accounts = daily_amounts(inputs.ledger_entries(spark, odd_dir))
-    expected = [(*account, *loan) for account, days in accounts.items() for loan in replay_loans(days)]
-    assert {loan[-1] for loan in expected} == set(loans.LOAN_OUTCOMES)
-    assert_same_rows(wallets.loan_outcomes(spark, odd_dir), expected)
-    counted = by_key(wallets.on_time_repayment(spark, odd_dir))
-    assert sum(row["loans"] for row in counted.values()) == len(expected)
-
-
-def test_the_on_time_share_leaves_out_loans_that_are_not_yet_due(spark):
+def test_hand_worked_loans(spark):
     rows = [
-        ("a", "repay", 500, "2024-01-01"),
-        ("a", "borrow", 0.1, "2024-02-01"),
-        ("a", "borrow", 0.2, "2024-02-02"),
-        ("a", "repay", 0.3, "2024-03-03"),
-        ("a", "borrow", 100, "2024-06-01"),
-        ("a", "repay", 100, "2024-06-02", "OTHER"),
-        ("a", "borrow", 100, "2024-12-20"),
+        ("exact", "repay", 500, "2024-01-01", "ZUV"),
+        ("exact", "borrow", 0.1, "2024-02-01", "ZUV"),
+        ("exact", "borrow", 0.2, "2024-02-02", "ZUV"),
+        ("exact", "repay", 0.3, "2024-03-03", "ZUV"),
+        ("exact", "borrow", 100, "2024-06-01", "ZUV"),
+        ("exact", "repay", 100, "2024-06-02", "OTHER"),
+        ("exact", "borrow", 100, "2024-12-20", "ZUV"),
+        ("seized", "borrow", 100, "2024-02-01", "RARE"),
+        ("seized", "liquidateBorrow", 98, "2024-02-02", "RARE"),
+        ("seized", "repayBorrow", 2, "2024-02-03", "RARE"),
+        ("tokenless", "borrow", 1, "2024-02-01", None),
+        ("tokenless", "repay", 1, "2024-02-01", " "),
+        ("undated", "borrow", 1, "2024-02-01", "ZUV"),
+        ("undated", "repay", 1, "pending", "ZUV"),
+        ("undated", "borrow", 1, "0", "ZUV"),
+        ("whale", "borrow", 1e21, "2024-02-01", "ZUV"),
+        ("whale", "repay", 1e300, "2024-02-02", "ZUV"),
+        ("whale", "borrow", 0.5, "2024-02-03", "ZUV"),
+        ("whale", "repay", 0.25, "2024-02-04", "ZUV"),
+        ("agreed", "borrow", 1, "2024-01-01", "ZUV"),
+        ("agreed", "borrow", 1, "2024-01-05", "ZUV"),
+        ("agreed", "repay", 2, "2024-01-20", "ZUV"),
     ]
-    summary = by_key(loans.on_time_repayment(loans.loan_outcomes(transactions(spark, rows), AS_OF, shortfall=0)))["a"]
-    assert [summary[outcome] for outcome in loans.LOAN_OUTCOMES] == [1, 1, 0, 1, 1]
-    assert (summary["on_time_share"], summary["mean_days_to_repay"]) == pytest.approx((1 / 3, 30.5))
+    entries = booked(spark, rows)
+    terms = dated_table(spark, "loan_terms", [("agreed", 90, 2), (" Agreed", 7, 2), ("agreed", 604_800, 3)])
+    summary = by_key(loans.on_time_repayment(loans.loan_outcomes(entries, terms, RUN_TIME, shortfall=0), entries))
+    counted = (*loans.LOAN_OUTCOMES, "unbooked_transactions")
+    assert {wallet: [row[name] for name in counted] for wallet, row in summary.items()} == {
+        "exact": [1, 1, 0, 1, 1, 0],
+        "seized": [0, 0, 1, 0, 0, 0],
+        "tokenless": [1, 0, 0, 0, 0, 0],
+        "undated": [0, 0, 0, 1, 0, 2],
+        "whale": [1, 0, 0, 1, 0, 0],
+        "agreed": [1, 1, 0, 0, 0, 0],
+    }
+    assert (summary["exact"]["on_time_share"], summary["exact"]["mean_days_to_repay"]) == pytest.approx((1 / 3, 30.5))
+
+
+def test_loans_match_a_replay(spark, odd_dir, as_if_large):
+    entries = ledger.book(read_table(spark, odd_dir, "lending_txns"))
+    expected = list(replay_loans(entries, read_table(spark, odd_dir, "loan_terms")))
+    assert {loan[-1] for loan in expected} == set(loans.LOAN_OUTCOMES)
+    assert_same_rows(credit.loan_outcomes(spark, odd_dir), expected)
+
+
+def test_a_crowded_account_matches_a_replay(spark):
+    chance, kinds = random.Random(4), ["borrow"] * 5 + ["repay"] * 4 + ["liquidate"]
+    rows = [("a", chance.choice(kinds), chance.randint(1, 9), str(60 * chance.randint(1, 600)), "z") for _ in range(900)]
+    entries, terms = booked(spark, rows), dated_table(spark, "loan_terms", [])
+    assert_same_rows(loans.loan_outcomes(entries, terms, RUN_TIME), replay_loans(entries, terms))
+
+
+def test_losses_add_up_the_due_loans_under_their_earlier_tiers(spark, odd_dir):
+    due = credit.loan_outcomes(spark, odd_dir).where(F.col("due_at") < RUN_TIME)
+    due = materialize(due.withColumn("request_id", F.monotonically_increasing_id()), "due")
+    requests = due.withColumnsRenamed({"wallet": "wallet_address", "borrowed_at": "requested_at"})
+    earlier = history.scores_at_request_time(inputs.transactions(spark, odd_dir), requests)
+    tiers = dict(rows_of(earlier.select("request_id", band(F.col("credit_score"), LENDING_TIERS))))
+    prices = {row[:2]: row[2] for row in rows_of(credit.credit_ledger(spark, odd_dir).select("token", "ts", "price"))}
+    groups = defaultdict(list)
+    for number, loan in by_key(due, "request_id").items():
+        at = loan["borrowed_at"]
+        quarter = at.date().replace(month=at.month - (at.month - 1) % 3, day=1)
+        groups[tiers[number] or "New", quarter].append(loan | {"price": prices[loan["token"], at]})
+
+    def figures(group):
+        parts = ("principal", "liquidated", "outstanding")
+        lent, seized, overdue = (sum(loan[part] * (loan["price"] or 0.0) for loan in group) for part in parts)
+        on_time = sum(loan["outcome"] == "repaid_on_time" for loan in group) / len(group)
+        counts = len(group), len({loan["wallet"] for loan in group})
+        unpriced = sum(loan["price"] is None for loan in group)
+        return *counts, on_time, unpriced, lent, seized, overdue, overdue / lent if lent else None
+
+    assert_same_rows(credit.loan_losses_by_tier(spark, odd_dir), [(*key, *figures(own)) for key, own in groups.items()])
+
+
+def test_the_stress_test_is_the_same_in_blocks_and_empty_without_quotes(spark, odd_dir):
+    entries = materialize(ledger.book(read_table(spark, odd_dir, "lending_txns")), "entries")
+    quotes, tiers = read_table(spark, odd_dir, "token_prices"), scores.lending_tiers(spark, odd_dir)
+    in_blocks = collateral.stress_test(entries, quotes, tiers, RUN_TIME, prices_per_block=60)
+    assert_same_rows(in_blocks, credit.price_stress_test(spark, odd_dir))
+    assert collateral.stress_test(entries, quotes.limit(0), tiers, RUN_TIME).isEmpty()

@@ -27,8 +27,8 @@ CATEGORIES = (*CATEGORY_WORDS, OTHER)
 
 # The priority for keeping accounts, where "repayborrow" has to lower a debt rather than raise it.
 ACCOUNTING_WORDS: CategoryWords = {
-    category: CATEGORY_WORDS[category]
-    for category in ("liquidation", "flashloan", "repay", "withdraw", "borrow", "deposit")
+    "liquidation": ("liquidat",),
+    **{category: CATEGORY_WORDS[category] for category in ("flashloan", "repay", "withdraw", "borrow", "deposit")},
 }
 
 

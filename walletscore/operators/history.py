@@ -50,7 +50,7 @@ def deterioration_alerts(monthly: DataFrame) -> DataFrame:
 def scores_at_request_time(transactions: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the score that its exact address had earned strictly before ``requested_at``."""
     asked = requests.select("request_id", F.col("wallet_address").alias("wallet"), F.col("requested_at").alias("ts"))
-    earned = _scores_before(transactions, asked.where(F.col("wallet").isNotNull()))
+    earned = scores_before(transactions, asked.where(F.col("wallet").isNotNull()))
     return lookup(asked, earned, ["wallet", "ts"], spread_by="request_id").select(
         "request_id",
         F.col("ts").alias("requested_at"),
@@ -71,7 +71,7 @@ def liquidation_impact(transactions: DataFrame) -> DataFrame:
     score, liquidated = F.col("credit_score"), F.col("liquidation_count") > 0
     first_liquidated_moment = F.when(liquidated, F.col("ts"))
     scores = (
-        _scores_before(transactions, asked)
+        scores_before(transactions, asked)
         .groupBy("wallet")
         .agg(
             F.min_by("last_transaction", first_liquidated_moment).alias("first_liquidation"),
@@ -125,7 +125,7 @@ def liquidation_backtest(transactions: DataFrame, start: datetime, end: datetime
     )
 
 
-def _scores_before(transactions: DataFrame, moments: DataFrame) -> DataFrame:
+def scores_before(transactions: DataFrame, moments: DataFrame) -> DataFrame:
     """The score at each ``wallet`` and ``ts`` of ``moments`` that has any earlier transaction."""
     relevant = might_match(transactions, moments.select("wallet"))
     histories = timeline.activity_before(relevant, moments).where(F.col("transactions") > 0)

@@ -1,167 +1,175 @@
-"""Wallets' accounts, rebuilt from their transactions: collateral against debt, and timely repayment.
-
-Accounts are kept by the day and in decimals, so a window holds one row per active day and a repaid
-debt is exactly 0. Give these functions transactions without redeliveries, categorised with
-``ACCOUNTING_WORDS``. Only positive amounts under 1e15 tokens can be booked; larger ones in a feed
-are infinities or unscaled base units.
-"""
+"""Loans and how they ended, rebuilt from the entries of the credit ledger."""
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletscore.functions.actions import in_category
-from walletscore.functions.text import normalize_token
-from walletscore.scale.filters import keep_where
+from walletscore.functions.bands import LENDING_TIERS, band
+from walletscore.functions.text import normalize
+from walletscore.functions.times import MICROS_PER_DAY, instant, micros_between, utc_date
+from walletscore.operators.history import scores_before
+from walletscore.operators.ledger import BOOKED, DEBT, SIDES, UNITS, running_balances, with_price
+from walletscore.scale.as_of import as_of_join
+from walletscore.scale.skew import lookup
 from walletscore.sources.workspace import materialize
 
-# Collateral of at least this multiple of the debt counts as healthy.
-HEALTHY_COVERAGE = 1.5
 LOAN_OUTCOMES = ("repaid_on_time", "repaid_late", "liquidated", "overdue", "not_yet_due")
+DEFAULT_TERM_DAYS = 30
+# Longer terms in an agreement are seconds that were entered as days.
+MAX_TERM_DAYS = 3650
 
-MAX_BOOKABLE_AMOUNT = 1e15
-_TOKENS = "decimal(27,12)"
-_VALUE = "decimal(27,6)"
-
-
-def implied_prices(transactions: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """Estimate each ``token``'s ``price`` in units of the most used one, for lack of a price feed.
-
-    A typical transaction is taken to be worth the same in every token, so prices are the inverse
-    ratios of the geometric mean amounts. Tokens with under ``min_share`` of the bookable rows, such
-    as spam, get no price. That leaves at most ``1 / min_share`` rows, which are marked for broadcast.
-    """
-    bookable = _bookable(transactions, wanted=F.lit(True))
-    per_token = bookable.groupBy("token").agg(F.count("*").alias("rows"), F.avg(F.log("amount")).alias("log_size"))
-    sizes = materialize(per_token, "token-sizes")
-    all_rows, unit_size = sizes.agg(F.sum("rows"), F.max_by("log_size", F.struct("rows", "token"))).first()
-    traded = sizes.where(F.col("rows") >= min_share * F.lit(all_rows))
-    return F.broadcast(traded.select("token", F.exp(F.lit(unit_size) - F.col("log_size")).alias("price")))
-
-
-def collateral_health(transactions: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each wallet's collateral, debt and their ratio at the end of every day on which either moved.
-
-    Amounts are valued at ``prices`` (``token``, ``price``); ``unvalued_transactions`` counts the
-    day's rows that could not be. A liquidation pays debt with collateral of the same value. A
-    balance never falls below 0, since interest makes payouts exceed what was paid in.
-    """
-    moves = keep_where(transactions, in_category("deposit", "withdraw", "borrow", "repay", "liquidation"))
-    valued = (
-        moves.withColumn("token", normalize_token("token"))
-        .join(prices, "token", "left")
-        .withColumn("value", F.when(_is_bookable(), F.col("amount") * F.col("price")).try_cast(_VALUE))
-    )
-    days = valued.groupBy("wallet", "date").agg(
-        _net("value", "deposit", "withdraw", "liquidation").alias("collateral"),
-        _net("value", "borrow", "repay", "liquidation").alias("debt"),
-        F.count_if(F.col("value").isNull()).alias("unvalued_transactions"),
-    )
-    so_far = _to_date("wallet")
-    collateral, debt, coverage = F.col("collateral_value"), F.col("debt_value"), F.col("coverage")
-    balances = (
-        _with_balances(days, so_far, "collateral", "debt")
-        .withColumns({f"{side}_value": F.col(side).cast("double") for side in ("collateral", "debt")})
-        .withColumn("coverage", F.try_divide(collateral, debt))
-    )
-    status = (
-        F.when(debt == 0, "no_debt")
-        .when(coverage >= HEALTHY_COVERAGE, "healthy")
-        .when(coverage >= 1, "at_risk")
-        .otherwise("undercollateralized")
-    )
-    return balances.select(
-        "wallet",
-        "date",
-        collateral,
-        debt,
-        coverage,
-        F.min(coverage).over(so_far).alias("lowest_coverage"),
-        status.alias("status"),
-        "unvalued_transactions",
-    )
+_ACCOUNT = ("wallet", "token")
 
 
-def loan_outcomes(transactions: DataFrame, as_of: date, term_days: int = 30, shortfall: float = 0.01) -> DataFrame:
-    """One row per loan, which is all that a wallet borrowed in one token on one day, with its ``outcome``.
+def loan_outcomes(
+    entries: DataFrame, terms: DataFrame, as_of: datetime, term_days: int = DEFAULT_TERM_DAYS, shortfall: float = 0.01
+) -> DataFrame:
+    """One row per booked borrow: how much of its ``principal`` was repaid or liquidated, and its ``outcome``.
 
-    Repayments and liquidations pay off a token's loans oldest first, and a loan is settled once no
-    more than the share ``shortfall`` of it is open. It is due ``term_days`` after it was taken.
-    Loans and payments meet by sorting both by the running amount, not by pairing them.
+    Payments go to a token's open loans, oldest first. A loan is settled once no more than the share
+    ``shortfall`` of it is open, and counts as ``liquidated`` if any of it was before that. It is due after
+    the term of the wallet's latest usable agreement in ``terms``, or after ``term_days`` without one.
     """
-    account = ("wallet", "token")
-    credit = _bookable(transactions, in_category("borrow", "repay", "liquidation") & (F.col("date") <= as_of))
-    entries = credit.withColumn("amount", F.col("amount").cast(_TOKENS))
-    days = entries.groupBy(*account, "date").agg(
-        _net("amount", "borrow").alias("principal"),
-        _net("amount", "borrow", "repay", "liquidation").alias("debt"),
-        F.bool_or(in_category("liquidation")).alias("forced"),
+    agreements = terms.where(F.col("term_days").between(1, MAX_TERM_DAYS)).select(
+        normalize("wallet_address").alias("wallet"),
+        F.col("valid_from").alias("since"),
+        F.struct("term_id", "term_days").alias("state"),
     )
-    so_far = _to_date(*account)
-    booked = _with_balances(days, so_far, "debt").withColumn("borrowed", F.sum("principal").over(so_far))
-    forgiven = F.zeroifnull((F.col("principal") * shortfall).try_cast(_TOKENS))
-    levels = booked.withColumns({"needed": F.col("borrowed") - forgiven, "paid": F.col("borrowed") - F.col("debt")})
-
-    marks = levels.unpivot([*account, "date", "principal", "forced"], ["needed", "paid"], "mark", "level")
-    is_payment = F.col("mark") == "paid"
-    at_or_above = Window.partitionBy(*account).orderBy(F.desc("level"))
-    settlement = F.min(F.when(is_payment, F.struct("date", "forced"))).over(at_or_above)
-    loans = marks.withColumn("settled", settlement).where(~is_payment & (F.col("principal") > 0))
-
-    due, settled = F.date_add("date", term_days), F.col("settled.date")
+    loans = materialize(_paid_loans(entries, shortfall), "loans")
+    term = F.coalesce("state.term_days", F.lit(term_days)).cast("long") * MICROS_PER_DAY
+    due = F.timestamp_micros(F.unix_micros("borrowed_at") + term)
     outcome = (
-        F.when(F.col("settled.forced"), "liquidated")
-        .when(settled <= due, "repaid_on_time")
-        .when(settled > due, "repaid_late")
-        .when(due < as_of, "overdue")
+        F.when(F.col("forced"), "liquidated")
+        .when(F.col("settled_at") <= due, "repaid_on_time")
+        .when(F.col("settled_at") > due, "repaid_late")
+        .when(due < instant(as_of), "overdue")
         .otherwise("not_yet_due")
     )
-    return loans.select(
-        *account,
-        F.col("date").alias("borrowed_on"),
-        F.col("principal").cast("double"),
-        settled.alias("settled_on"),
+    return as_of_join(loans, agreements, ["wallet"], "borrowed_at", spread_by="tx_id").select(
+        "tx_id",
+        *_ACCOUNT,
+        "borrowed_at",
+        due.alias("due_at"),
+        "principal",
+        "repaid",
+        "liquidated",
+        "outstanding",
+        "settled_at",
         outcome.alias("outcome"),
     )
 
 
-def on_time_repayment(loans: DataFrame) -> DataFrame:
-    """Each borrower's loans by outcome, and the share repaid on time among those settled or due."""
+def on_time_repayment(loans: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each wallet's loans by outcome, and the share repaid on time among those settled or due.
+
+    ``unbooked_transactions`` counts its borrows, repayments and liquidations that the ledger could not
+    book, and that the other figures therefore lack.
+    """
+    unbooked = entries.where(F.col("kind").isin(*SIDES[DEBT]) & (F.col("status") != BOOKED)).select("wallet")
     outcome = F.col("outcome")
-    days_to_repay = F.when(outcome.startswith("repaid"), F.datediff("settled_on", "borrowed_on"))
-    return loans.groupBy("wallet").agg(
-        F.count("*").alias("loans"),
-        *(F.count_if(outcome == name).alias(name) for name in LOAN_OUTCOMES),
-        F.try_divide(F.count_if(outcome == "repaid_on_time"), F.count_if(outcome != "not_yet_due")).alias(
-            "on_time_share"
-        ),
-        F.avg(days_to_repay).alias("mean_days_to_repay"),
+    days_to_repay = F.when(outcome.startswith("repaid"), micros_between("borrowed_at", "settled_at") / MICROS_PER_DAY)
+    share = F.try_divide(F.count_if(outcome == "repaid_on_time"), F.count_if(outcome != "not_yet_due"))
+    return (
+        loans.unionByName(unbooked, allowMissingColumns=True)
+        .groupBy("wallet")
+        .agg(
+            F.count(outcome).alias("loans"),
+            *(F.count_if(outcome == name).alias(name) for name in LOAN_OUTCOMES),
+            share.alias("on_time_share"),
+            F.avg(days_to_repay).alias("mean_days_to_repay"),
+            F.count_if(outcome.isNull()).alias("unbooked_transactions"),
+        )
     )
 
 
-def _is_bookable() -> Column:
-    return (F.col("amount") > 0) & (F.col("amount") < MAX_BOOKABLE_AMOUNT)
-
+def losses_by_tier(loans: DataFrame, transactions: DataFrame, quotes: DataFrame, as_of: datetime) -> DataFrame:
+    """How the loans due before ``as_of`` performed, by quarter and by the borrower's tier just before borrowing.
 
-def _bookable(transactions: DataFrame, wanted: Column) -> DataFrame:
-    named = transactions.withColumn("token", normalize_token("token"))
-    return keep_where(named, wanted & _is_bookable() & F.col("token").isNotNull())
+    A borrower without earlier transactions is ``New``. Values are at the price of the time of borrowing,
+    and leave out the ``unpriced_loans``.
+    """
+    due = materialize(loans.where(F.col("due_at") < instant(as_of)).withColumnRenamed("borrowed_at", "ts"), "due-loans")
+    scores = scores_before(transactions, due).select("wallet", "ts", "credit_score")
+    priced = materialize(with_price(due, quotes, "ts", spread_by="tx_id"), "priced-loans")
+    tier = F.coalesce(band(F.col("credit_score"), LENDING_TIERS), F.lit("New"))
+    values = {"lent_value": "principal", "liquidated_value": "liquidated", "overdue_value": "outstanding"}
+    return (
+        lookup(priced, scores, ["wallet", "ts"], spread_by="tx_id")
+        .groupBy(tier.alias("tier"), F.trunc(utc_date("ts"), "quarter").alias("quarter"))
+        .agg(
+            F.count("*").alias("loans"),
+            F.count_distinct("wallet").alias("borrowers"),
+            F.avg((F.col("outcome") == "repaid_on_time").cast("double")).alias("on_time_share"),
+            F.count_if(F.col("price").isNull()).alias("unpriced_loans"),
+            *(F.zeroifnull(F.sum(F.col(amount) * F.col("price"))).alias(name) for name, amount in values.items()),
+        )
+        .withColumn("loss_rate", F.try_divide("overdue_value", "lent_value"))
+    )
 
 
-def _net(amount: str, raising: str, *lowering: str) -> Column:
-    """Aggregate for the amounts of one category minus those of others."""
-    signed = F.when(in_category(raising), F.col(amount)).when(in_category(*lowering), -F.col(amount))
-    return F.zeroifnull(F.sum(signed))
+def _paid_loans(entries: DataFrame, shortfall: float) -> DataFrame:
+    """Lay an account's loans end to end on a line, and its payments too; a payment goes to the loans beside it."""
+    change, is_loan = F.col("change"), F.col("kind") == "borrow"
+    low = F.col("added") - F.when(is_loan, 0).otherwise(F.col("balance"))
+    high = F.when(is_loan, low + change).otherwise(F.least(low - change, "added"))
+    debts = running_balances(entries.where(F.col("kind").isin(*SIDES[DEBT])))
+    details = F.struct("ts", "kind", "tx_id", "amount").alias("label")
+    spans = debts.select(*_ACCOUNT, "hour", is_loan.alias("is_loan"), low.alias("low"), high.alias("high"), details)
+    spans = materialize(spans.where(F.col("low") < F.col("high")), "debt-spans")
+
+    size = (F.col("loan.high") - F.col("loan.low")).cast("double")
+    needed = F.col("loan.high") - (size * shortfall).cast(UNITS)
+    by_force, paid = F.col("payment.label.kind") == "liquidation", F.col("high") - F.col("low")
+    principal = F.col("loan.label.amount")
+
+    def in_tokens(units: Column) -> Column:
+        return principal * (F.zeroifnull(units).cast("double") / size)
+
+    return (
+        spans.where("is_loan")
+        .select(*_ACCOUNT, _span().alias("loan"))
+        .unionByName(_allocations(spans), allowMissingColumns=True)
+        .groupBy(*_ACCOUNT, "loan")
+        .agg(
+            in_tokens(F.sum(F.when(~by_force, paid))).alias("repaid"),
+            in_tokens(F.sum(F.when(by_force, paid))).alias("liquidated"),
+            in_tokens(F.col("loan.high") - F.greatest(F.max("high"), "loan.low")).alias("outstanding"),
+            F.min(F.when(F.col("high") >= needed, F.col("payment.label.ts"))).alias("settled_at"),
+            F.bool_or(by_force & (F.col("low") < needed)).alias("forced"),
+        )
+        .withColumns({"tx_id": F.col("loan.label.tx_id"), "borrowed_at": F.col("loan.label.ts"), "principal": principal})
+    )
 
 
-def _to_date(*keys: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _allocations(spans: DataFrame) -> DataFrame:
+    """The overlaps of all spans. Hours are matched first, so that no sort holds more than two hours of entries."""
+    hours = spans.groupBy(*_ACCOUNT, "is_loan", F.col("hour").alias("label")).agg(
+        F.min("low").alias("low"), F.max("high").alias("high")
+    )
+    both_hours = F.stack(F.lit(2), F.lit(True), "loan.label", F.lit(False), "payment.label").alias("is_loan", "hour")
+    stretches = _overlaps(hours, _ACCOUNT).select(*_ACCOUNT, F.struct("low", "high").alias("stretch"), both_hours)
+    reaches_in = (F.col("low") < F.col("stretch.high")) & (F.col("high") > F.col("stretch.low"))
+    inside = spans.join(stretches, [*_ACCOUNT, "is_loan", "hour"]).where(reaches_in)
+    return _overlaps(inside, [*_ACCOUNT, "stretch"]).drop("stretch")
+
+
+def _overlaps(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each stretch from ``low`` to ``high`` that one ``loan`` and one ``payment`` share, found by one sort."""
+    is_loan, low = F.col("is_loan"), F.greatest("loan.low", "payment.low")
+    at_or_above = Window.partitionBy(*keys).orderBy(F.desc("high"))
+    covering = {"loan": F.min(F.when(is_loan, _span())), "payment": F.min(F.when(~is_loan, _span()))}
+    # Where a loan and a payment end together, the loan's row stands for both.
+    counts = is_loan | (F.col("loan.high") != F.col("high"))
+    return (
+        spans.withColumns({name: nearest.over(at_or_above) for name, nearest in covering.items()})
+        .where(counts & F.col("payment").isNotNull() & (low < F.col("high")))
+        .select(*keys, "loan", "payment", low.alias("low"), "high")
+    )
 
 
-def _with_balances(days: DataFrame, so_far: WindowSpec, *names: str) -> DataFrame:
-    """Turn daily changes into balances that stop at 0: the running sum less its deepest point below 0."""
-    running = days.withColumns({name: F.sum(name).over(so_far) for name in names})
-    return running.withColumns({name: F.col(name) - F.least(F.min(name).over(so_far), F.lit(0)) for name in names})
+def _span() -> Column:
+    return F.struct("high", "low", "label")

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from walletscore.ml.forecast import forecast_scores
 from walletscore.operators import history, reports, signals
 from walletscore.queries import inputs
 from walletscore.queries.inputs import EARLIER_RUN, OUTCOME_PERIOD
@@ -34,6 +35,13 @@ def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.scores_at_request_time(inputs.transactions(spark, data_dir), requests)
 
 
+def score_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = EARLIER_RUN, horizon_months: int = 6
+) -> DataFrame:
+    """Forecast each wallet's score some months beyond a cut-off, and set that beside what really happened."""
+    return forecast_scores(inputs.transactions(spark, data_dir), cutoff, horizon_months)
+
+
 def liquidation_score_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far a wallet's first liquidation moved its score, and whether the score recovered."""
     return history.liquidation_impact(inputs.transactions(spark, data_dir))

@@ -7,7 +7,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletscore.functions.actions import ACCOUNTING_WORDS
 from walletscore.functions.times import instant
 from walletscore.operators import cleaning
 from walletscore.operators.features import wallet_features
@@ -37,12 +36,6 @@ def transactions(
     return cleaning.clean_transactions(feed, RUN_TIME)
 
 
-def ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main feed as accounts need it: each transaction once, under its most specific category."""
-    once = cleaning.drop_redeliveries(read_table(spark, data_dir, "lending_txns"))
-    return cleaning.clean_transactions(once, RUN_TIME, category_words=ACCOUNTING_WORDS)
-
-
 def chain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the cross-chain feed."""
     return cleaning.normalize_chain_events(read_table(spark, data_dir, "chain_events"), RUN_TIME)

@@ -1,10 +1,10 @@
-"""Queries that describe wallets: their features, labels, warning signs and accounts."""
+"""Queries that describe wallets: their features, labels and warning signs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletscore.operators import features, labels, loans, mev, signals, sketches, timeline
+from walletscore.operators import features, labels, mev, signals, sketches, timeline
 from walletscore.operators.scoring import with_rule_score
 from walletscore.plans.base_tables import write_features
 from walletscore.queries import inputs
@@ -69,26 +69,6 @@ def token_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.token_concentration(inputs.transactions(spark, data_dir))
 
 
-def implied_token_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate what each traded token is worth in units of the most used one, from its typical amounts."""
-    return loans.implied_prices(inputs.transactions(spark, data_dir))
-
-
-def collateral_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track day by day how well each wallet's collateral covers its debt, at prices implied by the feed."""
-    return loans.collateral_health(inputs.ledger_entries(spark, data_dir), implied_token_prices(spark, data_dir))
-
-
-def loan_outcomes(spark: SparkSession, data_dir: str, term_days: int = 30) -> DataFrame:
-    """Match repayments and liquidations to loans, oldest first, and tell when and how each loan ended."""
-    return loans.loan_outcomes(inputs.ledger_entries(spark, data_dir), inputs.RUN_TIME.date(), term_days)
-
-
-def on_time_repayment(spark: SparkSession, data_dir: str, term_days: int = 30) -> DataFrame:
-    """Give the share of each borrower's loans that were repaid within ``term_days``."""
-    return loans.on_time_repayment(loan_outcomes(spark, data_dir, term_days))
-
-
 def mev_wallet_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the wallets in either feed that use flash loans, instant round trips or sandwiches."""
     transactions, events = inputs.transactions(spark, data_dir), inputs.chain_events(spark, data_dir)

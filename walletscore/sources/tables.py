@@ -21,6 +21,8 @@ SCHEMAS = {
     "score_requests": "request_id bigint, wallet_address string, lender string, requested_at timestamp",
     "wallet_ratings": "rating_id bigint, wallet_address string, rating double, rated_at timestamp",
     "action_rules": "rule_id bigint, rule_order int, protocol string, match_text string, category string",
+    "loan_terms": "term_id bigint, wallet_address string, term_days int, valid_from timestamp",
+    "token_prices": "quote_id bigint, token string, price double, quoted_at timestamp",
 }
 
 BYTES_PER_MICRO_BATCH = 2**40
