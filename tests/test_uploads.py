@@ -147,3 +147,47 @@ def test_loading_fails_on_a_missing_path_and_on_malformed_json(spark, tmp_path,
     (tmp_path / "cut.json").write_text('{"user": "a"}\n{"user": ')
     with pytest.raises(Exception, match="(?i)malformed"):
         load_transactions(spark, str(tmp_path), json_lines).collect()
+
+
+def test_both_modes_choose_fields_per_file_in_written_order(spark, tmp_path, as_if_large):
+    files = {
+        "one": [{"user": f"a{n}", "netAmount": 5, "action": "borrow"} for n in range(300)] + [{"feeAmount": 1}],
+        "two": [{"userWallet": "b", "netAmount": 7, "feeAmount": 2, "txType": "repay"}, {"userWallet": "c"}],
+        "three": [{"User": "d", "feeAmount": 3, "netAmount": 4}],
+        "four": [{"note": "no known field"}],
+    }
+    for mode, as_text in (("lines", lambda records: "\n\n".join(map(json.dumps, records))), ("arrays", json.dumps)):
+        (tmp_path / mode).mkdir()
+        for name, records in files.items():
+            (tmp_path / mode / f"{name}.json").write_text(as_text(records))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    from_lines = load_transactions(spark, f"{tmp_path}/lines", json_lines=True, run_time=RUN_TIME)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(from_lines, load_transactions(spark, f"{tmp_path}/arrays", run_time=RUN_TIME))
+    amounts = dict(rows_of(from_lines.select("wallet", "amount")))
+    assert [amounts[wallet] for wallet in ("a299", "b", "c", "d", "unknown")] == [5, 7, 0, 3, 1]
+
+
+@pytest.mark.parametrize(("name", "text"), [("_b.json", '[{"user": "b"}]'), (".old/b.json", "[]"), ("b.json", "")])
+def test_no_file_is_skipped_in_silence(spark, tmp_path, name, text):
+    (tmp_path / "a.json").write_text('[{"user": "a"}]')
+    (tmp_path / "_SUCCESS").touch()
+    assert load_transactions(spark, str(tmp_path)).count() == 1
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text(text)
+    with pytest.raises(uploads.RejectedFileError, match=name):
+        load_transactions(spark, str(tmp_path))
+
+
+def test_depth_does_not_decide_a_status(spark):
+    deep = '{"k":' * 30_000 + "1" + "}" * 30_000
+    inspected = uploads.inspect_documents(documents(spark, deep, deep[:-1], f"[{deep}]"))
+    assert rows_of(inspected.select("file_id", "status")) == [(0, "object"), (1, "malformed"), (2, "array")]
+
+
+def test_a_large_array_leaves_the_parser_in_chunks(spark, as_if_large):
+    large = documents(spark, json.dumps([{"user": str(number)} for number in range(50)]))
+    inspected = uploads.inspect_documents(large, with_records=True)
+    assert [(row["first_index"], len(row["records"])) for row in inspected.collect()] == [(0, 20), (20, 20), (40, 10)]
+    expected = [(number, str(number)) for number in range(50)]
+    assert_same_rows(uploads.scan_arrays(large, "file_id").select("record_index", "raw_user"), expected)

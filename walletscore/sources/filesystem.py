@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -10,7 +11,31 @@ from pyspark.sql import SparkSession
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(location)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def share_a_system(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether files can be moved between two paths without copying them."""
+    return _locate(spark, one)[0].getUri().equals(_locate(spark, other)[0].getUri())
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of everything under a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly under a folder; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
 
 
 def folders_holding(spark: SparkSession, root: str, entry: str) -> list[str]:
@@ -19,6 +44,21 @@ def folders_holding(spark: SparkSession, root: str, entry: str) -> list[str]:
     return sorted(match.getPath().getParent().getName() for match in system.globStatus(pattern) or ())
 
 
+def walk(spark: SparkSession, pattern: str) -> Iterator[tuple[tuple[str, ...], int]]:
+    """Every file that a path or glob matches or holds, as its names below the matched folder and its size."""
+    system, location = _locate(spark, pattern)
+
+    def visit(entry: JavaObject, names: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], int]]:
+        if entry.isFile():
+            yield names or (entry.getPath().getName(),), entry.getLen()
+        else:
+            for child in system.listStatus(entry.getPath()):
+                yield from visit(child, (*names, child.getPath().getName()))
+
+    for match in system.globStatus(location) or ():
+        yield from visit(match, ())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file; fails if it exists."""
     system, location = _locate(spark, path)
@@ -33,6 +73,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def move_file(spark: SparkSession, source: str, target: str, replace: bool = False) -> None:
+    """Put a finished file in its place in one step. A file that is there already is an error, unless ``replace``."""
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
+    system.mkdirs(destination.getParent())
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(origin, destination, options)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder. Only for folders that the caller named and created in this run."""
     system, location = _locate(spark, path)
