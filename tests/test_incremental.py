@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import transactions
-from tests.comparison import assert_matches_sql, by_key, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, by_key, rows_of
+from walletscore.operators.features import wallet_features
 from walletscore.plans import daily_table, feature_store
 from walletscore.plans.daily_table import DailyTable
 from walletscore.plans.feature_store import FeatureStore
@@ -30,6 +31,18 @@ def test_features_survive_any_order_of_deliveries_with_repeats_and_a_stop(spark,
     assert_matches_sql(store.table().drop("last_delivery"), statement("wallet_features"), odd_dir)
 
 
+def test_filed_tables_give_the_same_features_and_days(spark, tmp_path):
+    rows = [(f"w{n % 3}", ("borrow", "repay")[n % 2], n % 4, str(n * 20_000 % 300_007)) for n in range(40)]
+    clean = transactions(spark, rows)
+    features, daily = FeatureStore(spark, f"{tmp_path}/features"), DailyTable(spark, f"{tmp_path}/days")
+    features.store.max_bytes = daily.store.max_bytes = 0
+    for number, part in enumerate(("tx_id < 36", "tx_id = 36", "tx_id > 36")):
+        features.merge(number, clean.where(part))
+        daily.load(number, clean.where(part))
+    assert_same_rows(features.table().drop("last_delivery"), wallet_features(clean))
+    assert_same_rows(daily.table(), clean.groupBy("date").agg(F.count("*"), F.count_distinct("wallet")))
+
+
 def test_a_late_row_splits_a_gap_and_leaves_other_wallets_unwritten(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
     store.merge(1, transactions(spark, []))

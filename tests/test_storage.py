@@ -8,11 +8,11 @@ import pytest
 
 from tests.comparison import rows_of
 from walletscore.sources import workspace
-from walletscore.sources.store import Table, TableStore
+from walletscore.sources.store import BUCKETS_SETTING, Table, TableStore
 from walletscore.sources.tables import small_table
 from walletscore.sources.versions import NothingPublishedError, VersionedFolder
 
-LATEST = Table("latest", keys=("key",))
+LATEST = Table("latest", keys=("key",), bucketed_by=("key",))
 LOG = Table("log")
 
 
@@ -46,16 +46,40 @@ def test_tables_change_together_or_not_at_all(spark, tmp_path):
     assert store.read(LOG, like=pairs(spark)).isEmpty()
 
 
-def test_snapshots_bound_what_a_read_opens_without_changing_it(spark, tmp_path):
-    store, expected = TableStore(spark, str(tmp_path), snapshot_every=3), {}
-    for number in range(8):
+def test_a_small_batch_opens_only_its_own_partitions_of_a_long_history(spark, tmp_path):
+    by_day = Table("by_day", day="value")
+    spark.conf.set(BUCKETS_SETTING, "8")
+    store, expected = TableStore(spark, str(tmp_path), max_recent=3), {f"key{number}": -1 for number in range(400)}
+    with store.batch(-1) as batch:
+        batch.write(LATEST, pairs(spark, **expected))
+    spark.conf.unset(BUCKETS_SETTING)
+    for number in range(23):
         changes = {"always": number, f"key{number % 5}": number}
         expected |= changes
         with store.batch(number) as batch:
             batch.write(LATEST, pairs(spark, **changes))
-        assert dict(rows_of(store.read(LATEST))) == expected
-        assert len(store.parts(LATEST)) <= 3
-    assert rows_of(store.read(LATEST, matching=pairs(spark, key1=0, other=0).select("key"))) == [("key1", 6)]
+            batch.write(by_day, pairs(spark, seen=number // 4))
+        assert len(store.parts(LATEST)) <= 2 * 8 + 3 and len(store.parts(by_day)) <= 2 * (number // 4 + 1) + 3
+
+    reopened = TableStore(spark, str(tmp_path))
+    assert dict(rows_of(reopened.read(LATEST))) == expected and reopened.read(by_day).count() == 23
+    assert reopened.has(22) and not reopened.has(23)
+    one_key = reopened.read(LATEST, matching=pairs(spark, key1=0).select("key"))
+    assert rows_of(one_key) == [("key1", 21)] and len(one_key.inputFiles()) <= 2
+    assert len({Path(file).parent.name for file in one_key.inputFiles()}) == 1
+    assert {Path(part).name for part in reopened.parts(by_day, pairs(spark, seen=2))} == {"partition=2", "by_day"}
+    # The bulk of the table was filed once and never written again.
+    assert sum("/000000003_" in part for part in reopened.parts(LATEST)) == 8
+
+
+def test_a_large_batch_is_filed_at_once_and_empty_ones_keep_the_columns(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), max_bytes=0)
+    with store.batch() as batch:
+        batch.write(LATEST, pairs(spark, a=1, b=2))
+        batch.write(LOG, pairs(spark))
+    assert all("partition=" in part for part in store.parts(LATEST))
+    assert rows_of(store.read(LATEST)) == [("a", 1), ("b", 2)] and store.read(LOG).columns == ["key", "value"]
+    assert store.read(LATEST, matching=pairs(spark, c=0).select("key")).isEmpty()
 
 
 def test_a_set_takes_only_unseen_rows(spark, tmp_path):

@@ -109,3 +109,7 @@ def test_model_scores_equal_one_batch_scoring_with_the_same_models(spark, odd_di
     models.save(spark, model_path)
     job = run_on_feed(spark, tmp_path, ModelScoreStream, model_path, RUN_TIME)
     assert rows_of(job.table()) == rows_of(models.score(inputs.features(spark, odd_dir), fixed_range=True))
+
+
+def test_the_default_run_time_survives_a_restart(spark, tmp_path):
+    assert RuleScoreStream(spark, str(tmp_path)).run_time == RuleScoreStream(spark, str(tmp_path)).run_time

@@ -15,11 +15,11 @@ DAYS = Table("days", keys=("date",))
 def add_to_totals(batch: Batch, table: Table, rows: DataFrame, totals: Mapping[str, Column]) -> None:
     """Add rows to a keyed table of additive ``totals`` and of distinct ``wallets`` (null is no wallet).
 
-    Only the keys that occur in ``rows`` are rewritten. A companion table remembers each key's
-    wallets, so that one which comes back in a later batch is not counted again.
+    Only the keys that occur in ``rows`` are rewritten, and ``date`` must be one. A companion table remembers
+    each key's wallets, so that one which comes back in a later batch is not counted again.
     """
     members = rows.where(F.col("wallet").isNotNull()).select(*table.keys, "wallet")
-    newcomers = batch.add_unseen(Table(f"{table.name}_wallets"), members)
+    newcomers = batch.add_unseen(Table(f"{table.name}_wallets", day="unix_date(date)"), members)
     added = rows.groupBy(*table.keys).agg(*(total.alias(name) for name, total in totals.items()))
     changes = added.unionByName(
         newcomers.groupBy(*table.keys).agg(F.count("*").alias("wallets")), allowMissingColumns=True

@@ -14,11 +14,11 @@ from walletscore.scale.concurrency import side_by_side
 from walletscore.sources.store import Batch, Table, TableStore
 from walletscore.sources.workspace import materialize
 
-INSTANTS = Table("instants")
-HOUR_SPANS = Table("hour_spans", keys=("wallet", "epoch_hour"))
-AMOUNTS = Table("distinct_amounts")
-TOTALS = Table("totals", keys=("wallet",))
-WALLETS = Table("wallets", keys=("wallet",))
+INSTANTS = Table("instants", day="epoch_hour div 24")
+HOUR_SPANS = Table("hour_spans", keys=("wallet", "epoch_hour"), bucketed_by=("wallet",))
+AMOUNTS = Table("distinct_amounts", bucketed_by=("wallet", "amount"))
+TOTALS = Table("totals", keys=("wallet",), bucketed_by=("wallet",))
+WALLETS = Table("wallets", keys=("wallet",), bucketed_by=("wallet",))
 
 
 class FeatureStore:

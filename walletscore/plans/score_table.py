@@ -9,7 +9,7 @@ from walletscore.operators.scoring import SCORE_COLUMNS
 from walletscore.sources.store import Table, TableStore
 from walletscore.sources.workspace import materialize
 
-SCORES = Table("scores", keys=("wallet",))
+SCORES = Table("scores", keys=("wallet",), bucketed_by=("wallet",))
 CHANGE_LOG = Table("change_log")
 
 

@@ -1,55 +1,72 @@
 """Parquet tables that an incremental job changes together, one batch at a time.
 
-A batch writes only its own rows, as one version of a ``VersionedFolder``. Either all of its tables
-change or none does, and a batch that was applied before is recognised by its number.
+A batch writes only its own rows, into a new folder, and then commits a small manifest of the live
+folders. Either all of its tables change or none does, and a batch that was applied is recognised by
+its number. Recent folders are soon filed into the table's partitions, so a batch that looks rows up
+opens only the partitions that it touches. A store takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletscore.scale.filters import might_match
 from walletscore.sources import filesystem
-from walletscore.sources.versions import NothingPublishedError, VersionedFolder
+from walletscore.sources.versions import NothingPublishedError
 from walletscore.sources.workspace import scratch_folder, write_table
 
-_VERSION = "_version"
+BUCKETS_SETTING = "spark.walletscore.storeBuckets"
+DEFAULT_BUCKETS = 256
+
+_VERSION, _PARTITION = "_version", "partition"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With ``keys``, a written row replaces the one with its key; without, rows append."""
+    """A stored table. With ``keys``, a written row replaces the one with its key; without, rows append.
+
+    It is partitioned by ``day``, an SQL expression for a day's number, or into buckets by a hash of
+    ``bucketed_by``. Either must follow from the columns by which rows are looked up.
+    """
 
     name: str
     keys: tuple[str, ...] = ()
+    bucketed_by: tuple[str, ...] = ()
+    day: str = "0"
 
-    @property
-    def snapshot_name(self) -> str:
-        """The folder name under which a batch stores the whole table."""
-        return f"{self.name}.snapshot"
+    def partition(self, buckets: int) -> Column:
+        """The number of a row's partition."""
+        number = F.pmod(F.xxhash64(*self.bucketed_by), F.lit(buckets)) if self.bucketed_by else F.expr(self.day)
+        return number.alias(_PARTITION)
 
 
-class TableStore:
-    """The tables under one root.
+@dataclass
+class Folders:
+    """A table's live folders: the ``recent`` ones, and by partition the ``filed`` ones with their rows."""
 
-    A keyed table is also written out whole every ``snapshot_every`` batches, which bounds the
-    number of superseded rows that a read has to skip.
-    """
+    recent: list[str] = field(default_factory=list)
+    filed: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
+
+
+class TableStore:
+    """The tables under one root. Recent folders are filed at ``max_recent``, or when one passes ``max_bytes``."""
 
-    def __init__(self, spark: SparkSession, root: str, snapshot_every: int = 16) -> None:
+    def __init__(self, spark: SparkSession, root: str, max_recent: int = 8, max_bytes: int = 2**26) -> None:
         self.spark = spark
         self.root = root
-        self.snapshot_every = snapshot_every
-        self._versions = VersionedFolder(spark, root)
+        self.max_recent, self.max_bytes = max_recent, max_bytes
+        self._version = 0
 
     def has(self, batch_id: int) -> bool:
         """Whether this batch was applied."""
-        return self._versions.has(f"batch-{batch_id}")
+        return any(first <= batch_id <= last for first, last in self._manifest()["applied"])
 
     @contextmanager
     def batch(self, batch_id: int | None = None) -> Iterator[Batch]:
@@ -57,9 +74,21 @@ class TableStore:
 
         Tables that are materialised within the block last only as long as it does.
         """
-        label = "batch" if batch_id is None else f"batch-{batch_id}"
-        with self._versions.publish(label) as folder, scratch_folder(self.spark, label):
-            yield Batch(self, folder)
+        manifest = self._manifest()
+        version = self._version + 1
+        batch = Batch(self, f"{version:09d}_{uuid4().hex}", manifest)
+        try:
+            with scratch_folder(self.spark, "batch"):
+                yield batch
+        except Exception:
+            filesystem.remove_own_folder(self.spark, f"{self.root}/{batch.folder}")
+            raise
+        if batch_id is not None:
+            spans = manifest["applied"]
+            spans.append([spans.pop()[0] if spans and spans[-1][1] == batch_id - 1 else batch_id, batch_id])
+        draft = f"{self.root}/{batch.folder}/manifest.json"
+        filesystem.write_text(self.spark, draft, json.dumps(manifest))
+        filesystem.move_file(self.spark, draft, self._manifest_path(version))
 
     def read(self, table: Table, like: DataFrame | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now; later batches do not change the returned DataFrame.
@@ -70,23 +99,42 @@ class TableStore:
                 rather than an error.
             matching: Keeps only the rows that agree with one of its rows on its (key) columns.
         """
-        paths = self.parts(table)
+        # Where no partition is touched, any folder will do to give the columns.
+        paths = self.parts(table, matching) or ([] if like is not None else self.parts(table)[:1])
         if paths:
             return _scan(self.spark, table, paths, like, matching)
         if like is None:
             raise NothingPublishedError(f"No table {table.name!r} has been published at {self.root}")
         return like.limit(0)
 
-    def parts(self, table: Table) -> list[str]:
-        """The folders that make up a table: its latest snapshot, if any, and the changes since."""
-        complete = set(self._versions.names())
-
-        def versions_with(entry: str) -> list[str]:
-            return [name for name in filesystem.folders_holding(self.spark, self.root, entry) if name in complete]
-
-        base = max(versions_with(table.snapshot_name), default="")
-        snapshot = [f"{self.root}/{base}/{table.snapshot_name}"] if base else []
-        return snapshot + [f"{self.root}/{name}/{table.name}" for name in versions_with(table.name) if name > base]
+    def read_near(self, table: Table, like: DataFrame, keys: DataFrame) -> DataFrame:
+        """An appended table's rows that agree with one of ``keys``, plus a few that do not, without a shuffle."""
+        paths = self.parts(table, keys)
+        return might_match(_scan(self.spark, table, paths, like), keys) if paths else like.limit(0)
+
+    def parts(self, table: Table, touched_by: DataFrame | None = None) -> list[str]:
+        """The folders that make up a table, or just those that can hold a row like one of ``touched_by``."""
+        manifest = self._manifest()
+        folders = Folders(**manifest["tables"].get(table.name, {}))
+        wanted = folders.filed
+        if touched_by is not None and len(wanted) > 1:
+            wanted = _partition_sizes(touched_by, table.partition(manifest["buckets"]))
+        filed = [folder for partition in wanted for folder, _ in folders.filed.get(partition, ())]
+        return [f"{self.root}/{folder}" for folder in filed + folders.recent]
+
+    def _manifest(self) -> dict:
+        """The latest manifest. They are numbered without gaps, so a few probes find it and nothing is listed."""
+        version, step = self._version, 1
+        while step:
+            found = filesystem.exists(self.spark, self._manifest_path(version + step))
+            version, step = (version + step, 2 * step) if found else (version, step // 2)
+        self._version = version
+        if version:
+            return json.loads(filesystem.read_text(self.spark, self._manifest_path(version)))
+        return {"buckets": int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))), "applied": [], "tables": {}}
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/manifests/{version:09d}.json"
 
 
 @dataclass(frozen=True)
@@ -95,38 +143,71 @@ class Batch:
 
     store: TableStore
     folder: str
+    manifest: dict
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append or upsert rows, once per table and batch, and return them as read back."""
         written = write_table(rows, self._path(table))
-        earlier = self.store.parts(table) if table.keys else []
-        if len(earlier) >= self.store.snapshot_every:
-            whole = _scan(self.store.spark, table, [*earlier, self._path(table)], like=written)
-            whole.write.parquet(f"{self.folder}/{table.snapshot_name}")
+        folders = Folders(**self.manifest["tables"].get(table.name, {}))
+        folders.recent.append(f"{self.folder}/{table.name}")
+        is_large = filesystem.total_bytes(self.store.spark, self._path(table)) > self.store.max_bytes
+        if is_large or len(folders.recent) >= self.store.max_recent:
+            self._file_recent(table, folders, written)
+        self.manifest["tables"][table.name] = vars(folders)
         return written
 
     def write_and_gather(self, table: Table, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """``write``, then return all the table's rows in the groups (of bounded size) that it touched."""
         written = self.write(table, rows)
-        earlier = self.store.parts(table)
+        earlier = self.store.parts(table, touched_by=written)
         if not earlier:
             return written
         return _scan(self.store.spark, table, [*earlier, self._path(table)], written, written.select(*by))
 
     def add_unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Treat the table as a set: append the distinct rows that it lacks, and return those."""
-        maybe_seen = might_match(self.store.read(table, like=rows), rows)
-        return self.write(table, _difference(rows, maybe_seen))
+        return self.write(table, _difference(rows, self.store.read_near(table, like=rows, keys=rows)))
+
+    def _file_recent(self, table: Table, folders: Folders, like: DataFrame) -> None:
+        """Give each partition that the recent rows touch one new folder, which also takes in its smaller ones.
+
+        Each folder of a partition thus has over twice the rows of the next. So a partition has few
+        folders, and a row is rewritten only a logarithmic number of times.
+        """
+
+        def scan(names: Sequence[str]) -> DataFrame:
+            return _scan(self.store.spark, table, [f"{self.store.root}/{name}" for name in names], like)
+
+        number, target = table.partition(self.manifest["buckets"]), f"{self.folder}/{table.name}.filed"
+        sources = list(folders.recent)
+        for partition, rows in _partition_sizes(scan(sources), number).items():
+            filed = folders.filed.setdefault(partition, [])
+            while filed and filed[-1][1] <= 2 * rows:
+                absorbed, its_rows = filed.pop()
+                sources.append(absorbed)
+                rows += its_rows
+        path = f"{self.store.root}/{target}"
+        merged = scan(sources).select("*", number)
+        merged.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        stored = self.store.spark.read.schema(merged.schema).parquet(path)
+        for partition, rows in _partition_sizes(stored, F.col(_PARTITION)).items():
+            folders.filed[partition].append((f"{target}/{_PARTITION}={partition}", rows))
+        # A table without rows keeps one folder, which tells its columns.
+        folders.recent = [] if folders.filed else folders.recent[-1:]
 
     def _path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}"
+        return f"{self.store.root}/{self.folder}/{table.name}"
+
+
+def _partition_sizes(rows: DataFrame, partition: Column) -> dict[str, int]:
+    return {str(number): size for number, size in rows.select(partition).groupBy(_PARTITION).count().collect()}
 
 
 def _scan(
     spark: SparkSession, table: Table, paths: Sequence[str], like: DataFrame | None, matching: DataFrame | None = None
 ) -> DataFrame:
     reader = spark.read if like is None else spark.read.schema(like.schema)
-    # Version folders sort by age, so the newest row of a key is the one with the greatest path.
+    # Batch folders sort by age, so the newest row of a key is the one with the greatest path.
     rows = reader.parquet(*paths).withColumn(_VERSION, F.col("_metadata.file_path"))
     if matching is not None:
         # An inner join, because Spark would move a semi join ahead of the Bloom filter.

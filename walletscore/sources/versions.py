@@ -33,10 +33,6 @@ class VersionedFolder:
         """The folder names of the complete versions, oldest first."""
         return filesystem.folders_holding(self.spark, self.root, COMPLETE_MARKER)
 
-    def has(self, label: str) -> bool:
-        """Whether a version with this label was completed."""
-        return any(name.partition("_")[2].rpartition("_")[0] == label for name in self.names())
-
     def latest(self) -> str:
         """The path of the current version."""
         names = self.names()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from walletscore.sources import filesystem
 from walletscore.sources.store import Batch, TableStore
 
 
@@ -26,14 +27,14 @@ class StreamingJob(ABC):
 
     Spark replays the micro-batch that was running at a stop. Its writes were either committed
     together under the batch's number, and are then skipped, or never became visible.
-    ``run_time`` stands in for unreadable transaction times, and is the time of the start by default.
+    ``run_time`` stands in for unreadable transaction times, and is the time of the first start by default.
     """
 
     # Jobs that aggregate in ``prepare`` use "update", and receive only the groups that changed.
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str, run_time: datetime | None = None) -> None:
-        self.run_time = run_time or datetime.now(timezone.utc)
+        self.run_time = run_time or _first_start(spark, f"{root}/first_start.txt")
         self.store = TableStore(spark, f"{root}/tables")
         self._checkpoint = f"{root}/checkpoint"
 
@@ -67,3 +68,10 @@ class StreamingJob(ABC):
             return
         with self.store.batch(batch_id) as batch:
             self.write(batch, batch_id, rows)
+
+
+def _first_start(spark: SparkSession, path: str) -> datetime:
+    """When the stream was first started, kept beside its checkpoint so that a restart changes no result."""
+    if not filesystem.exists(spark, path):
+        filesystem.write_text(spark, path, datetime.now(timezone.utc).isoformat())
+    return datetime.fromisoformat(filesystem.read_text(spark, path))

@@ -14,7 +14,7 @@ from walletscore.operators.cleaning import clean_transactions
 from walletscore.operators.features import BASIC_FEATURES, running_features
 from walletscore.operators.scoring import KEY_FACTORS, SCORE_COLUMNS, with_rule_score
 from walletscore.plans.feature_store import FeatureStore
-from walletscore.scale.filters import keep_where, might_match
+from walletscore.scale.filters import keep_where
 from walletscore.sources.store import Batch, Table
 from walletscore.sources.workspace import materialize
 from walletscore.streaming.job import StreamingJob, aggregate_marking_new
@@ -32,9 +32,9 @@ LIVE_FEATURES = (
     "burst_activity_score",
 )
 
-RUNNING_FEATURES = Table("running_features", keys=("wallet",))
-LIQUIDATIONS = Table("liquidations")
-ALERTS = Table("alerts", keys=("wallet",))
+RUNNING_FEATURES = Table("running_features", keys=("wallet",), bucketed_by=("wallet",))
+LIQUIDATIONS = Table("liquidations", bucketed_by=("wallet",))
+ALERTS = Table("alerts", keys=("wallet",), bucketed_by=("wallet",))
 
 
 class RunningFeatureStream(StreamingJob):
@@ -128,7 +128,7 @@ class LiquidationAlertStream(StreamingJob):
     def write(self, batch: Batch, batch_id: int, rows: DataFrame) -> None:
         changed = batch.write(LIQUIDATIONS, rows)
         wallets = changed.select("wallet").distinct()
-        stored = might_match(self.store.read(LIQUIDATIONS, like=changed), wallets)
+        stored = self.store.read_near(LIQUIDATIONS, like=changed, keys=wallets)
         alerts = _alerts(_earliest_times(changed.unionByName(stored)))
         batch.write(ALERTS, alerts.join(wallets, "wallet"))
 
