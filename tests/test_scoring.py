@@ -1,7 +1,9 @@
 """The score scale, the blend, confidence intervals and published score files."""
 
+import csv
 import json
 import random
+import sys
 from pathlib import Path
 
 import pytest
@@ -12,9 +14,11 @@ from tests.comparison import by_key, rows_of
 from walletscore.operators import scoring
 from walletscore.operators.features import position_health, wallet_features
 from walletscore.operators.intervals import score_intervals
+from walletscore.operators.reasons import score_reasons
 from walletscore.operators.scoring import DecisionRange, blend, with_rule_score, with_score
 from walletscore.plans.publication import ScorePublication, UnknownWalletError
 from walletscore.queries.scores import score_confidence_intervals
+from walletscore.sources import exports
 from walletscore.sources.tables import small_table
 from walletscore.sources.versions import NothingPublishedError
 
@@ -58,8 +62,8 @@ def test_score_files_read_back_exactly_whatever_the_wallet_text(spark, tmp_path)
     scores = score_table(spark, dict.fromkeys(awkward, 500))
     publication = ScorePublication(spark, str(tmp_path))
     publication.publish(scores)
-    assert rows_of(publication.scores()) == rows_of(scores)
-    assert publication.scores().dtypes == scores.dtypes
+    assert rows_of(publication.score_file()) == rows_of(publication.scores()) == rows_of(scores)
+    assert publication.score_file().dtypes == publication.scores().dtypes == scores.dtypes
     assert all(part.read_text().startswith("user,credit_score,") for part in tmp_path.rglob("part-*.csv"))
 
 
@@ -68,13 +72,32 @@ def test_the_analysis_is_one_nested_document_and_replaces_the_earlier_one(spark,
     publication.publish(score_table(spark, {"only": 5}))
     assert publication.analysis().first()["std_score"] is None
     publication.publish(score_table(spark, dict(zip("abcdefgh", (0, 99, 100, 399, 400, 600, 800, 1000), strict=True))))
-    document = json.loads(Path(publication.versions.latest(), "score_analysis.json").read_text())
+    document = json.loads(Path(tmp_path, "score_analysis.json").read_text())
     assert list(document.pop("score_ranges").values()) == [2, 1, 0, 1, 1, 0, 1, 0, 1, 1]
     assert document.pop("risk_categories") == {"Very High Risk": 4, "High Risk": 1, "Medium Risk": 1, "Low Risk": 2}
     summary = {"total_wallets": 8, "mean_score": 424.75, "median_score": 399.5, "std_score": 357.711276}
     assert document == pytest.approx(summary)
 
 
+def test_one_result_stays_at_a_known_path_through_a_stop_and_a_smaller_replacement(spark, tmp_path, monkeypatch):
+    def plain_rows():
+        parts = sorted(tmp_path.glob("credit_scores.csv/*.csv"))
+        return sorted(row["user"] for part in parts for row in csv.DictReader(part.read_text().splitlines()))
+
+    (tmp_path / "notes.txt").write_text("someone else's file")
+    publication, later = ScorePublication(spark, str(tmp_path)), score_table(spark, {"z": 1}).coalesce(1)
+    publication.publish(score_table(spark, dict.fromkeys("abcdef", 500)).repartition(3))
+    with monkeypatch.context() as patched, pytest.raises(SystemExit):
+        patched.setattr(exports, "write_analysis", lambda *arguments: sys.exit())
+        publication.publish(later)
+    assert plain_rows() == list("abcdef") and publication.analysis().first()["total_wallets"] == 6
+
+    publication.publish(later)
+    assert plain_rows() == ["z"] and rows_of(publication.scores()) == rows_of(later)
+    results = {"credit_scores.csv", "credit_scores.parquet", "score_analysis.json", "_STATUS"}
+    assert {path.name for path in tmp_path.glob("[!.]*")} == {*results, "notes.txt"}
+
+
 def test_explaining_needs_published_scores_and_an_exact_address(spark, tmp_path):
     publication = ScorePublication(spark, str(tmp_path))
     for read in (publication.analysis, lambda: publication.explain_wallet("0xab")):
@@ -94,21 +117,34 @@ def test_intervals_enclose_the_score(spark, odd_dir):
 
 def test_intervals_cover_the_score_of_true_habits_and_narrow_with_history(spark):
     chance, habits = random.Random(3), {"deposit": 0.35, "borrow": 0.4, "repay": 0.2, "liquidate": 0.05}
+    lengths = (1, 2, 5, 20, 200)
     rows = [
         (f"{length}-{wallet}", action, 1, str(chance.randrange(10**8)))
-        for length in (10, 100)
+        for length in lengths
         for wallet in range(150)
         for action in chance.choices(list(habits), list(habits.values()), k=length)
     ]
     features = wallet_features(transactions(spark, rows))
-    credit_actions = F.col("repay_count") + F.col("borrow_count")
-    true_ratios = {"repay_to_borrow_ratio": credit_actions / (2 * credit_actions + 3), "liquidation_rate": F.lit(0.05)}
+    true_ratios = {"repay_to_borrow_ratio": F.lit(0.5), "liquidation_rate": F.lit(0.05)}
     true_features = features.withColumns(true_ratios).withColumn("position_health_score", position_health())
     truth, bounds = by_key(with_rule_score(true_features)), by_key(score_intervals(features, confidence=0.9))
 
-    covered = [row["lower_score"] <= truth[key]["credit_score"] <= row["upper_score"] for key, row in bounds.items()]
-    assert sum(covered) >= 0.9 * len(covered)
-    widths = {10: 0, 100: 0}
-    for row in bounds.values():
-        widths[row["total_transactions"]] += row["upper_score"] - row["lower_score"]
-    assert widths[100] < widths[10] / 2
+    widths = []
+    for length in lengths:
+        group = [row for row in bounds.values() if row["total_transactions"] == length]
+        covered = [row["lower_score"] <= truth[row["wallet"]]["credit_score"] <= row["upper_score"] for row in group]
+        assert sum(covered) >= 0.9 * len(covered)
+        widths.append(sum(row["upper_score"] - row["lower_score"] for row in group))
+    assert widths == sorted(widths, reverse=True) and widths[-1] < widths[-2] / 2
+    assert not any(row["tier_is_certain"] for row in bounds.values() if row["total_transactions"] == 1)
+
+
+def test_only_wallets_with_unanswered_borrows_are_told_to_repay_more(spark):
+    histories = {"saver": ["deposit"], "prompt": ["borrow", "repay"] * 2, "behind": ["borrow", "borrow", "repay"]}
+    rows = [(wallet, action, 1, "5") for wallet, actions in histories.items() for action in actions]
+    reasons = score_reasons(wallet_features(transactions(spark, rows)))
+    on_credit = reasons.where("reason IN ('few_repayments', 'no_credit_history')")
+    assert rows_of(on_credit.select("wallet", "reason", "points_lost")) == [
+        ("behind", "few_repayments", 106),
+        ("saver", "no_credit_history", 160),
+    ]

@@ -9,17 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletscore.functions.bands import LENDING_TIERS, band
+from walletscore.functions.numeric import clip
 from walletscore.operators.features import position_health
 from walletscore.operators.scoring import with_rule_score
 
+_NEARLY_ALWAYS = 0.999
+
 
 def score_intervals(features: DataFrame, confidence: float = 0.95) -> DataFrame:
-    """Each wallet's score with bounds for the score that its true habits would earn.
+    """Each wallet's score with bounds for the score that its true habits would earn in the long run.
 
     A wallet's history is a sample of two habits: how often a credit action is a repayment, and how
     often a transaction is a liquidation. Each gets a Wilson interval, sized so that both hold with
     the given confidence. The score only rises with the first and falls with the second, so scoring
     the worst and the best ends bounds it. Age, diversity and timing are taken as observed.
+    A wallet without credit actions may have any repay ratio, so its interval is the widest.
     ``tier_is_certain`` tells whether both bounds lie in the same lending tier.
     """
     if not 0 < confidence < 1:
@@ -44,9 +48,11 @@ def score_intervals(features: DataFrame, confidence: float = 0.95) -> DataFrame:
 def _with_shifted_habits(features: DataFrame, z: float) -> DataFrame:
     """Move both habits to the ends of their intervals, in the wallet's favour if ``z`` is positive."""
     credit_actions = F.col("repay_count") + F.col("borrow_count")
-    repayments = credit_actions * _wilson_bound(F.col("repay_count"), credit_actions, z)
+    repay_share = clip(_wilson_bound(F.col("repay_count"), credit_actions, z), high=_NEARLY_ALWAYS)
+    # The observed ratio counts one borrow too many, which can put it just outside a narrow interval.
+    observed, further = F.col("repay_count") / (F.col("borrow_count") + 1), F.greatest if z > 0 else F.least
     habits = {
-        "repay_to_borrow_ratio": repayments / (credit_actions - repayments + 1),
+        "repay_to_borrow_ratio": further(repay_share / (1 - repay_share), observed),
         "liquidation_rate": _wilson_bound(F.col("liquidation_count"), F.col("total_transactions"), -z),
     }
     return features.withColumns(habits).withColumn("position_health_score", position_health())

@@ -9,31 +9,32 @@ from walletscore.operators.features import position_health
 from walletscore.operators.labels import FULL_AGE_YEARS, FULL_DIVERSITY
 from walletscore.operators.scoring import with_rule_score
 
-# One repayment for each loan, which is the behaviour that a borrower is measured against.
-SOUND_REPAY_RATIO = 1.0
-
 
 def score_reasons(features: DataFrame) -> DataFrame:
     """One row per wallet and shortcoming, ranked by the points that mending only that one would gain.
 
     Each wallet is scored again with one factor at a sound value. This counts a liquidation in both
     the terms that it lowers, and promises no points beyond the top of the scale.
+
+    Sound repayment is one repayment per borrow. A wallet that never borrowed is not behind with any:
+    it has ``no_credit_history``, and is measured against one loan repaid.
     """
+    reason, borrows = F.col("reason"), F.greatest("borrow_count", F.lit(1))
+    on_credit = F.when(F.col("borrow_count") > 0, "few_repayments").otherwise("no_credit_history")
     remedies = {
-        "liquidations": ("liquidation_rate", F.lit(0.0)),
-        "few_repayments": ("repay_to_borrow_ratio", F.greatest("repay_to_borrow_ratio", F.lit(SOUND_REPAY_RATIO))),
-        "short_history": ("account_age_days", F.lit(FULL_AGE_YEARS * 365)),
-        "narrow_activity": ("action_diversity", F.lit(FULL_DIVERSITY)),
-        "bot_like_timing": ("transaction_regularity", F.lit(0.0)),
+        "liquidation_rate": (F.lit("liquidations"), 0.0),
+        "repay_to_borrow_ratio": (on_credit, F.greatest("repay_to_borrow_ratio", borrows / (borrows + 1))),
+        "account_age_days": (F.lit("short_history"), FULL_AGE_YEARS * 365),
+        "action_diversity": (F.lit("narrow_activity"), FULL_DIVERSITY),
+        "transaction_regularity": (F.lit("bot_like_timing"), 0.0),
     }
-    reason = F.col("reason")
     mended = {
-        factor: F.when(reason == name, sound).otherwise(F.col(factor)) for name, (factor, sound) in remedies.items()
+        factor: F.when(reason == name, sound).otherwise(F.col(factor)) for factor, (name, sound) in remedies.items()
     }
     variants = (
         with_rule_score(features)
         .withColumnRenamed("credit_score", "current_score")
-        .withColumn("reason", F.explode(F.lit(list(remedies))))
+        .withColumn("reason", F.explode(F.array(*(name for name, _ in remedies.values()))))
         .withColumns(mended)
         .withColumn("position_health_score", position_health())
     )

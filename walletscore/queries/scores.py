@@ -8,17 +8,17 @@ from walletscore.operators import intervals, reasons, reports, scoring
 from walletscore.plans.publication import ScorePublication
 from walletscore.queries import inputs
 from walletscore.sources.tables import read_table
-from walletscore.sources.workspace import new_folder
+from walletscore.sources.workspace import output_folder
 
 
-def rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every wallet from 0 to 1000 without a model, export the scores as CSV and read them back."""
-    return _publish_rule_scores(spark, data_dir).scores()
+def rule_scores(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Score every wallet from 0 to 1000 without a model, replace the CSV export at ``output_path`` and read it back."""
+    return _publish_rule_scores(spark, data_dir, output_path).score_file()
 
 
-def score_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the scores' statistics, ranges and categories as one JSON document and list its numbers."""
-    return reports.distribution_figures(_publish_rule_scores(spark, data_dir).analysis())
+def score_analysis_report(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Replace the JSON report at ``output_path`` with the scores' statistics, ranges and categories, and list them."""
+    return reports.distribution_figures(_publish_rule_scores(spark, data_dir, output_path).analysis())
 
 
 def explain_requested_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def tier_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tier_exposure(inputs.transactions(spark, data_dir), inputs.scores(spark, data_dir))
 
 
-def _publish_rule_scores(spark: SparkSession, data_dir: str) -> ScorePublication:
-    publication = ScorePublication(spark, new_folder(spark, "scores"))
+def _publish_rule_scores(spark: SparkSession, data_dir: str, output_path: str | None = None) -> ScorePublication:
+    publication = ScorePublication(spark, output_folder(spark, output_path, "scores"))
     publication.publish(inputs.scores(spark, data_dir))
     return publication

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
+import logging
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletscore.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -29,7 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="walletscore-"))
+    own_folder = tempfile.mkdtemp(prefix="walletscore-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -45,6 +52,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch.get() or shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
+    """Where a query puts its files: the given path, or else a new folder, which is logged."""
+    folder = given or new_folder(spark, purpose)
+    log.info("Writing %s to %s", purpose, folder)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder that takes everything materialised within the block, and is removed when it ends."""
