@@ -38,6 +38,24 @@ def test_patterns_and_lookalikes(spark):
     }
 
 
+def test_calls_count_by_what_they_do_and_only_trades_in_the_token_make_a_sandwich(spark):
+    main = [
+        *[("looper", action, 9, "1") for action in ("borrow", "repayBorrow")],
+        *[("raider", action, 9, "2") for action in ("flashLoan", "liquidateBorrow")],
+        ("patient", "swap", 9, "3"),
+        ("bystander", "swap", 9, "3", "QEL"),
+        ("victim", "swap", 9, "3"),
+        ("bystander", "approve", 9, "3"),
+        ("patient", "swap", 9, "3"),
+        *[(wallet, "approve", 9, "4") for wallet in ("approver", "victim", "approver")],
+    ]
+    assert detect(spark, main) == {
+        "looper": (0, 0, 1, 0, False),
+        "raider": (1, 1, 0, 0, False),
+        "patient": (0, 0, 0, 1, False),
+    }
+
+
 def test_sandwiches_in_a_crowded_instant_are_each_counted_once(spark):
     rows = [(f"victim{at}" if at % 2 else "attacker", "swap", 1, "7") for at in range(10_001)]
     assert detect(spark, rows)["attacker"][3] == 5_000

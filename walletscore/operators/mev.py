@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from walletscore.functions.actions import in_category
+from walletscore.functions.actions import ACCOUNTING_WORDS, action_category, in_category
 from walletscore.functions.text import normalize_token
 from walletscore.functions.times import instant
 from walletscore.sources.workspace import materialize
@@ -29,7 +29,8 @@ def ordered_calls(transactions: DataFrame, chain_events: DataFrame, run_time: da
     ts = F.nullif(F.col("ts"), instant(run_time))
 
     def calls(feed: DataFrame, venue: Column, sequence: str, bundle: Column) -> DataFrame:
-        return feed.where(F.col("wallet") != "").select(
+        by_effect = feed.withColumn("action_category", action_category(F.col("action"), ACCOUNTING_WORDS))
+        return by_effect.where(F.col("wallet") != "").select(
             venue.alias("venue"),
             F.col(sequence).alias("sequence"),
             bundle.alias("bundle"),
@@ -53,8 +54,8 @@ def mev_wallets(calls: DataFrame, min_bundles: int = 3, min_share: float = 0.25)
     * ``flash_loans``: the bundle takes a flash loan.
     * ``flash_funded_trades``: it also swaps or liquidates.
     * ``round_trips``: it opens and closes a position in one token.
-    * ``sandwiches``: the wallet acts right before and right after another wallet, in the same
-      instant and token.
+    * ``sandwiches``: among the swaps and liquidations of one instant and token, the wallet's come
+      right before and right after another wallet's.
 
     A wallet ``is_suspect`` if the patterns are a habit: at least ``min_bundles`` of its bundles and
     at least ``min_share`` of them. A gateway that meets a pattern now and then is not.
@@ -97,24 +98,20 @@ def _bundle_patterns(calls: DataFrame) -> DataFrame:
 
 
 def _sandwiches(calls: DataFrame) -> DataFrame:
-    """Look at three calls in a row. An instant is cut into overlapping blocks, in case it is crowded."""
-    sequence = F.col("sequence")
-    own_block = F.shiftright(sequence, _BLOCK_BITS)
-    # The first two calls of a block also close the triples that the block before it opened.
-    is_overlap = sequence.bitwiseAND(2**_BLOCK_BITS - 1) < 2
-    blocks = F.explode(F.when(is_overlap, F.array(own_block, own_block - 1)).otherwise(F.array(own_block)))
-    order = Window.partitionBy("venue", "ts", "token", "block").orderBy(sequence, "wallet")
-    triples = (
-        calls.dropna(subset=["ts", "token"])
-        .withColumn("block", blocks)
-        .withColumns(
-            {
-                "victim": F.lead("wallet").over(order),
-                "closer": F.lead("wallet", 2).over(order),
-                "closed_at": F.lead(sequence, 2).over(order),
-            }
-        )
-    )
-    adjacent = (F.col("block") == own_block) & (F.col("closed_at") - sequence == 2)
-    attacks = triples.where(adjacent & (F.col("wallet") == F.col("closer")) & (F.col("wallet") != F.col("victim")))
-    return attacks.groupBy("wallet").agg(F.count("*").alias("sandwiches"))
+    """Look at three trades in a row. An instant is cut into blocks, in case it is crowded."""
+    market = ("venue", "ts", "token")
+    trades = calls.where("is_trade").dropna(subset=list(market))
+    in_block = Window.partitionBy(*market, "block").orderBy("sequence", "wallet")
+    blocks = trades.withColumn("block", F.shiftright("sequence", _BLOCK_BITS))
+    # Triples that cross from one block to a later one consist of the first or last two trades of blocks.
+    is_inner = F.lag("block", 2).over(in_block).isNotNull() & F.lead("block", 2).over(in_block).isNotNull()
+    edges = blocks.withColumn("is_inner", is_inner).where(~F.col("is_inner"))
+    across = Window.partitionBy(*market).orderBy("sequence", "wallet")
+    crosses = F.lead("block", 2).over(across) != F.col("block")
+
+    def opens_sandwich(order: WindowSpec) -> Column:
+        return (F.lead("wallet", 2).over(order) == F.col("wallet")) & (F.lead("wallet").over(order) != F.col("wallet"))
+
+    within = blocks.select("wallet", opens_sandwich(in_block).alias("opens"))
+    between = edges.select("wallet", opens_sandwich(across) & crosses)
+    return within.union(between).where("opens").groupBy("wallet").agg(F.count("*").alias("sandwiches"))
