@@ -12,7 +12,7 @@ the rows were split, and perfectly regular wallets get a spread of exactly 0.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +40,20 @@ def summarize(transactions: DataFrame, keys: Sequence[str] = WALLET) -> DataFram
     return amounts.join(timing(hour_spans(instants(transactions, keys), keys), keys), list(keys))
 
 
+def credit_summary(transactions: DataFrame, keys: Sequence[str] = WALLET) -> DataFrame:
+    """The span and the category totals, which are all that the rule-based score needs, from a single scan.
+
+    An instant stays narrow, with one part per category; the totals get their own columns per hour.
+    """
+    parts = transactions.groupBy(*keys, "ts", "action_category").agg(row_count(), *sums("amount"))
+    totals = {
+        f"{category}_{total}": F.when(in_category(category), F.col(source)).otherwise(0)
+        for category in CATEGORIES
+        for total, source in (("count", "transactions"), ("sum", "amount"))
+    }
+    return timing(hour_spans(with_epoch_hour(parts), keys, totals), keys, CATEGORY_TOTALS)
+
+
 def row_count() -> Column:
     """Aggregate for ``transactions``."""
     return F.count("*").alias("transactions")
@@ -99,14 +113,17 @@ def with_epoch_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("epoch_hour", F.coalesce(epoch_hour("ts"), F.lit(0)))
 
 
-def hour_spans(by_instant: DataFrame, keys: Sequence[str] = WALLET, totals: Sequence[str] = ()) -> DataFrame:
-    """One span per key and ``epoch_hour``, with the named ``totals`` added up. An instant may come in parts."""
+def hour_spans(
+    by_instant: DataFrame, keys: Sequence[str] = WALLET, totals: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """One span per key and ``epoch_hour``, with the sums of the named ``totals``. An instant may come in parts."""
     previous = F.lag("ts").over(Window.partitionBy(*keys, "epoch_hour").orderBy("ts"))
     return (
         by_instant.withColumn("previous", previous)
         .groupBy(*keys, "epoch_hour")
         .agg(
-            *sums("transactions", *totals),
+            *sums("transactions"),
+            *(F.sum(value).alias(name) for name, value in (totals or {}).items()),
             F.sum(squared_gap("previous", "ts")).alias("gap_squares"),
             F.min("ts").alias("first_transaction"),
             F.max("ts").alias("last_transaction"),
@@ -125,8 +142,8 @@ def bridge_hours(hours: DataFrame, keys: Sequence[str] = WALLET) -> DataFrame:
     return bridge(hours, F.lag("last_transaction").over(Window.partitionBy(*keys).orderBy("epoch_hour")))
 
 
-def timing(hours: DataFrame, keys: Sequence[str] = WALLET) -> DataFrame:
-    """Join the hour spans of each key into one span, with its night, weekend and per-day counts."""
+def timing(hours: DataFrame, keys: Sequence[str] = WALLET, totals: Sequence[str] = ()) -> DataFrame:
+    """Join the hour spans of each key into one span, with its night, weekend and per-day counts and ``totals``."""
     rows, date = F.col("transactions"), F.col("date")
     return (
         bridge_hours(hours, keys)
@@ -134,7 +151,7 @@ def timing(hours: DataFrame, keys: Sequence[str] = WALLET) -> DataFrame:
         .withColumn("day_size", F.sum(rows).over(Window.partitionBy(*keys, date)))
         .groupBy(*keys)
         .agg(
-            *sums("transactions", "gap_squares"),
+            *sums("transactions", "gap_squares", *totals),
             F.min("first_transaction").alias("first_transaction"),
             F.max("last_transaction").alias("last_transaction"),
             _rows_where(utc_hour("first_transaction") <= LAST_NIGHT_HOUR).alias("night_transactions"),

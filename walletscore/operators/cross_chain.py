@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletscore.operators.cleaning import TRANSACTION_COLUMNS
-from walletscore.operators.scoring import SCORE_COLUMNS, rule_scores
+from walletscore.operators.scoring import SCORE_COLUMNS, rule_scores, rule_scores_with_part
 
 
 def pool(transactions: DataFrame, chain_events: DataFrame) -> DataFrame:
@@ -16,22 +16,20 @@ def pool(transactions: DataFrame, chain_events: DataFrame) -> DataFrame:
 
 def cross_chain_scores(transactions: DataFrame, chain_events: DataFrame) -> DataFrame:
     """Each wallet's score on its pooled history, beside its score on the main feed alone."""
-    main = rule_scores(transactions).select("wallet", F.col("credit_score").alias("main_score"))
-    reach = chain_events.groupBy("wallet").agg(
-        F.count("*").alias("chain_transactions"), F.count_distinct("network").alias("networks")
-    )
+    main, chains = (feed.select(*TRANSACTION_COLUMNS) for feed in (transactions, chain_events))
+    pooled = main.withColumn("is_main", F.lit(True)).unionByName(chains.withColumn("is_main", F.lit(False)))
+    reach = chain_events.groupBy("wallet").agg(F.count_distinct("network").alias("networks"))
+    main_transactions = F.zeroifnull("part_transactions")
     return (
-        rule_scores(pool(transactions, chain_events))
-        .join(main, "wallet", "left")
+        rule_scores_with_part(pooled, F.col("is_main"))
         .join(reach, "wallet", "left")
-        .fillna(0, ["chain_transactions", "networks"])
         .select(
             "wallet",
             *SCORE_COLUMNS,
-            "main_score",
-            (F.col("total_transactions") - F.col("chain_transactions")).alias("main_transactions"),
-            "chain_transactions",
-            "networks",
+            F.col("part_score").alias("main_score"),
+            main_transactions.alias("main_transactions"),
+            (F.col("total_transactions") - main_transactions).alias("chain_transactions"),
+            F.zeroifnull("networks").alias("networks"),
         )
     )
 

@@ -132,11 +132,12 @@ def cohort_lift(scored_features: DataFrame) -> DataFrame:
     return compared.withColumn("lift", F.try_divide("mean_in", "mean_out"))
 
 
-def tier_migration(earlier_scores: DataFrame, scores: DataFrame) -> DataFrame:
-    """How many wallets went from each earlier tier (or ``New``) to each current one."""
-    before = lending_tiers(earlier_scores).select("wallet", F.col("tier").alias("from_tier"))
-    after = lending_tiers(scores).select("wallet", F.col("tier").alias("to_tier"))
-    moves = after.join(before, "wallet", "left").fillna({"from_tier": "New"})
+def tier_migration(scores: DataFrame, earlier_score: Column) -> DataFrame:
+    """How many wallets went from the tier of their earlier score (``New`` if null) to each current one."""
+    moves = scores.select(
+        F.coalesce(band(earlier_score, bands.LENDING_TIERS), F.lit("New")).alias("from_tier"),
+        band(F.col("credit_score"), bands.LENDING_TIERS).alias("to_tier"),
+    )
     share = F.col("wallets") / F.sum("wallets").over(Window.partitionBy("from_tier"))
     return moves.groupBy("from_tier", "to_tier").agg(_wallets()).withColumn("share", share)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from walletscore.functions import bands
 from walletscore.functions.bands import band, raw_points, whole_points
 from walletscore.functions.numeric import add_up, clip
-from walletscore.operators.activity import WALLET, summarize
+from walletscore.operators.activity import WALLET, credit_summary
 from walletscore.operators.features import credit_features, without_credit_signals
 from walletscore.operators.labels import with_label
 from walletscore.scale.skew import lookup
@@ -67,10 +67,27 @@ def with_rule_score(features: DataFrame) -> DataFrame:
 
 def rule_scores(transactions: DataFrame, keys: Sequence[str] = WALLET) -> DataFrame:
     """The rule-based score of every wallet, with its four key factors."""
-    features = credit_features(summarize(transactions, keys))
+    features = credit_features(credit_summary(transactions, keys))
     return with_rule_score(features).select(*keys, *SCORE_COLUMNS, *KEY_FACTORS)
 
 
+def rule_scores_with_part(transactions: DataFrame, in_part: Column) -> DataFrame:
+    """``rule_scores`` with ``part_score`` and ``part_transactions``: the same on the rows ``in_part``, or null.
+
+    Both are scored together, so the transactions are read once.
+    """
+    is_part, scopes = F.col("is_part"), F.when(in_part, F.lit([False, True])).otherwise(F.lit([False]))
+    return (
+        rule_scores(transactions.withColumn("is_part", F.explode(scopes)), keys=("wallet", "is_part"))
+        .groupBy("wallet")
+        .agg(
+            *(F.max(F.when(~is_part, F.col(name))).alias(name) for name in (*SCORE_COLUMNS, *KEY_FACTORS)),
+            F.max(F.when(is_part, F.col("credit_score"))).alias("part_score"),
+            F.max(F.when(is_part, F.col("total_transactions"))).alias("part_transactions"),
+        )
+    )
+
+
 def compare_with_literal_mode(features: DataFrame) -> DataFrame:
     """Each wallet's rule-based score beside the one it gets in the compatibility mode."""
     normal = with_rule_score(features).withColumnRenamed("credit_score", "normal_score")

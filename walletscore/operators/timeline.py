@@ -66,7 +66,8 @@ def activity_before(transactions: DataFrame, moments: DataFrame) -> DataFrame:
 def activity_by_month(transactions: DataFrame) -> DataFrame:
     """For each wallet and active ``month``, the span and category totals up to that month's end."""
     by_instant = activity.instants(transactions, totals=activity.category_totals())
-    hours = activity.bridge_hours(activity.hour_spans(by_instant, totals=CATEGORY_TOTALS))
+    totals = {name: F.col(name) for name in CATEGORY_TOTALS}
+    hours = activity.bridge_hours(activity.hour_spans(by_instant, totals=totals))
     joined = _joined_span(CATEGORY_TOTALS)
     month = F.trunc(utc_date("first_transaction"), "month").alias("month")
     months = hours.groupBy("wallet", month).agg(*_named(joined))

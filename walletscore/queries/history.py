@@ -5,9 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from walletscore.functions.times import instant
 from walletscore.ml.forecast import forecast_scores
 from walletscore.operators import history, reports, signals
+from walletscore.operators.scoring import rule_scores_with_part
 from walletscore.queries import inputs
 from walletscore.queries.inputs import EARLIER_RUN, OUTCOME_PERIOD
 from walletscore.sources.tables import read_table
@@ -26,7 +29,8 @@ def score_deterioration_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_migration(spark: SparkSession, data_dir: str, earlier_run: datetime = EARLIER_RUN) -> DataFrame:
     """Show how wallets have moved between lending tiers since an earlier run."""
-    return reports.tier_migration(inputs.scores(spark, data_dir, earlier_run), inputs.scores(spark, data_dir))
+    scores = rule_scores_with_part(inputs.transactions(spark, data_dir), F.col("received_at") < instant(earlier_run))
+    return reports.tier_migration(scores, F.col("part_score"))
 
 
 def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
