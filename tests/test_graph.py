@@ -78,6 +78,16 @@ def test_distances(spark, links, as_if_large):
     assert_same_rows(found, nearest_targets(neighbours_of(awkward_pairs()), targets))
 
 
+def test_a_long_path_with_leaves_takes_few_passes(spark, monkeypatch):
+    path = [f"node{number}" for number in range(1000)]
+    pairs, passes, offers = [*pairwise(path), *((node, f"leaf of {node}") for node in path)], [], graph._offers
+    monkeypatch.setattr(graph, "_offers", lambda *arguments: passes.append(1) or offers(*arguments))
+    comb = graph.wallet_links(small_table(spark, pairs, "wallet string, on_behalf_of string"))
+    found = graph.distance_to(comb, small_table(spark, [("node0",)], "wallet string"))
+    assert_same_rows(found, [(*reached, "node0") for reached in hops_from("node0", neighbours_of(pairs)).items()])
+    assert len(passes) <= 4
+
+
 @pytest.mark.parametrize("weight", [0, 0.2])
 def test_smoothing(spark, links, as_if_large, weight):
     chance, neighbours = random.Random(6), neighbours_of(awkward_pairs())

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletscore.functions.bands import MAX_SCORE
 from walletscore.scale.components import contract_to_stars
+from walletscore.scale.filters import might_match
 from walletscore.scale.skew import BusyKeys, lookup
-from walletscore.sources.workspace import discard, materialize
+from walletscore.sources.workspace import discard, materialize, new_folder, scratch_folder, write_table
 
 _SMOOTHING_STEPS_PER_TABLE = 5
 
@@ -23,8 +24,7 @@ def wallet_links(chain_events: DataFrame) -> DataFrame:
     """Every distinct link between two non-empty wallets, stored both ways as ``wallet`` and ``neighbour``."""
     actor, principal = F.col("wallet"), F.col("on_behalf_of")
     linking = chain_events.where((actor != "") & (principal != "") & (actor != principal))
-    both_ways = F.stack(F.lit(2), actor, principal, principal, actor).alias("wallet", "neighbour")
-    return materialize(linking.select(both_ways).distinct(), "links")
+    return materialize(linking.select(_both_ways("wallet", "on_behalf_of")).distinct(), "links")
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -43,31 +43,26 @@ def linked_groups(links: DataFrame) -> DataFrame:
 def distance_to(links: DataFrame, targets: DataFrame) -> DataFrame:
     """Each linked wallet's ``hops`` to the ``nearest`` of the distinct target wallets, lowest first.
 
-    Both are null where no target can be reached. Chains are crossed in a single step, so the number
-    of passes depends on the junctions along a path and only logarithmically on its length.
+    Both are null where no target can be reached. Leaves are set aside and chains are crossed in a single
+    step, so the number of passes depends on the remaining junctions along a path and only
+    logarithmically on its length.
     """
-    marked = _degrees(links).join(targets.withColumn("is_target", F.lit(True)), "wallet", "left")
-    wallets = materialize(marked.fillna({"is_target": False}), "linked-wallets")
-    chain_wallets = wallets.where((F.col("neighbours") == 2) & ~F.col("is_target")).select("wallet")
-    routes = _routes_along_chains(links, chain_wallets)
-    hubs = BusyKeys.find(routes, ["end"])
+    wallets = materialize(_marked(links, targets), "linked-wallets")
+    leaves = wallets.where((F.col("neighbours") == 1) & ~F.col("is_target")).select("wallet")
+    from_inner = lookup(links, leaves.withColumn("is_leaf", F.lit(True)), ["wallet"], spread_by="neighbour")
+    sorted_links = materialize(from_inner.fillna({"is_leaf": False}), "sorted-links")
+    # A link is stored both ways, so it joins two inner wallets if it starts at one both times.
+    ends = F.least("wallet", "neighbour").alias("one"), F.greatest("wallet", "neighbour").alias("other")
+    inner = sorted_links.where(~F.col("is_leaf")).groupBy(*ends).count().where(F.col("count") == 2)
+    core = materialize(inner.select(_both_ways("one", "other")), "inner-links")
 
-    at_target = F.struct(F.lit(0).cast("long").alias("hops"), F.col("wallet").alias("nearest"))
-    best = wallets.select("wallet", F.when(F.col("is_target"), at_target).alias("best"), "is_target")
-    best = best.withColumnRenamed("is_target", "improved")
-    while not best.where("improved").isEmpty():
-        news = best.where("improved").select(F.col("wallet").alias("end"), "best")
-        onward = F.col("best").withField("hops", F.col("best.hops") + F.col("hops"))
-        offers = hubs.join(routes, news, "wallet", "inner").select("wallet", onward.alias("offer"))
-        lowest = F.least(F.min("best"), F.min("offer"))
-        relaxed = (
-            best.unionByName(offers, allowMissingColumns=True)
-            .groupBy("wallet")
-            .agg(lowest.alias("best"), (~lowest.eqNullSafe(F.min("best"))).alias("improved"))
-        )
-        previous, best = best, materialize(relaxed, "distances")
-        discard(previous)
-    return best.select("wallet", "best.hops", "best.nearest")
+    chain_wallets = _marked(core, targets).where((F.col("neighbours") == 2) & ~F.col("is_target")).select("wallet")
+    at_target = F.struct(F.lit(0).cast("long").alias("hops"), F.col("wallet").alias("nearest")).alias("best")
+    best = _spread(wallets.where("is_target").select("wallet", at_target), _routes_along_chains(core, chain_wallets))
+
+    stalks = sorted_links.where("is_leaf").select("wallet", F.col("neighbour").alias("end"), F.lit(1).alias("hops"))
+    reached = best.unionByName(_offers(stalks, BusyKeys.find(stalks, ["end"]), best))
+    return wallets.join(reached, "wallet", "left").select("wallet", "best.hops", "best.nearest")
 
 
 def smooth_scores(scores: DataFrame, links: DataFrame, weight: float = 0.2, tolerance: float = 1e-10) -> DataFrame:
@@ -108,6 +103,40 @@ def _degrees(links: DataFrame) -> DataFrame:
     return links.groupBy("wallet").agg(F.count("*").alias("neighbours"))
 
 
+def _both_ways(one: str, other: str) -> Column:
+    return F.stack(F.lit(2), one, other, other, one).alias("wallet", "neighbour")
+
+
+def _marked(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """The linked wallets with their number of ``neighbours`` and ``is_target``."""
+    marks = targets.withColumn("is_target", F.lit(True))
+    return _degrees(links).join(marks, "wallet", "left").fillna({"is_target": False})
+
+
+def _spread(sources: DataFrame, routes: DataFrame) -> DataFrame:
+    """The ``best`` way to a source from each wallet that has one. A pass writes only the wallets that it improves."""
+    spark, result = sources.sparkSession, new_folder(sources.sparkSession, "distances")
+    hubs = BusyKeys.find(routes, ["end"])
+    with scratch_folder(spark, "frontiers"):
+        paths = [new_folder(spark, "frontier")]
+        frontier = known = write_table(sources, paths[-1])
+        while not frontier.isEmpty():
+            offers = _offers(might_match(routes, frontier.select(F.col("wallet").alias("end"))), hubs, frontier)
+            offers = materialize(offers.groupBy("wallet").agg(F.min("best").alias("offer")), "offers")
+            rivals = might_match(known, offers.select("wallet")).groupBy("wallet").agg(F.min("best").alias("best"))
+            better = offers.join(rivals, "wallet", "left").where(F.isnull("best") | (F.col("offer") < F.col("best")))
+            paths.append(new_folder(spark, "frontier"))
+            frontier = write_table(better.select("wallet", F.col("offer").alias("best")), paths[-1])
+            known = spark.read.schema(frontier.schema).parquet(*paths)
+        return write_table(known.groupBy("wallet").agg(F.min("best").alias("best")), result)
+
+
+def _offers(routes: DataFrame, hubs: BusyKeys, reached: DataFrame) -> DataFrame:
+    """For each route that ends at a ``reached`` wallet, the way to a source that it offers the wallet at its start."""
+    onward = F.col("best").withField("hops", F.col("best.hops") + F.col("hops")).alias("best")
+    return hubs.join(routes, reached.withColumnRenamed("wallet", "end"), "wallet", "inner").select("wallet", onward)
+
+
 def _routes_along_chains(links: DataFrame, chain_wallets: DataFrame) -> DataFrame:
     """Follow every link of a ``wallet`` through chain wallets to the ``end`` of the chain, counting ``hops``.
 
