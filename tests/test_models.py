@@ -12,12 +12,12 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvalu
 from pyspark.sql import functions as F
 
 from tests.comparison import by_key, rows_of
-from walletscore.ml import outcomes, validation
+from walletscore.ml import outcomes, training, validation
 from walletscore.ml.bundle import ModelBundle
 from walletscore.ml.regressors import FULL_GRIDS, STANDARD_SETTINGS, Boosting, Forest
 from walletscore.ml.scaling import FeatureScaler, profile_features
 from walletscore.ml.training import TrainingSet, fold_number
-from walletscore.queries import inputs, models
+from walletscore.queries import inputs, models, streams
 from walletscore.sources.tables import small_table
 
 SMALL_MODELS = {
@@ -64,9 +64,12 @@ def test_scaling_keeps_rare_signals_and_survives_saving(spark, tmp_path):
     assert loaded == scaler and list(loaded.quartiles) == ["spread", "rare"]
 
 
-def test_folds_are_even_and_ignore_the_layout_of_the_input(spark):
+def test_folds_are_even_and_ignore_the_layout_and_the_number_of_partitions(spark, monkeypatch):
     table = feature_table(spark, account_age_days=range(11))
-    one, other = (TrainingSet.from_rule_labels(rows).rows for rows in (table, table.repartition(4)))
+    one = TrainingSet.from_rule_labels(table).rows
+    monkeypatch.setattr(training, "_MIN_WALLETS_PER_PARTITION", 3)
+    other = TrainingSet.from_rule_labels(table.repartition(4)).rows
+    assert (one.rdd.getNumPartitions(), other.rdd.getNumPartitions()) == (1, 4)
     folds = dict(rows_of(one.select("wallet", fold_number(5))))
     assert folds == dict(rows_of(other.select("wallet", fold_number(5))))
     assert sorted(list(folds.values()).count(fold) for fold in range(1, 6)) == [2, 2, 2, 2, 3]
@@ -78,9 +81,9 @@ def test_the_full_grids_vary_their_last_parameter_fastest():
     assert FULL_GRIDS["gbt_b"][5] == Boosting(max_depth=20, learning_rate=0.1, rounds=200, min_leaf=20)
 
 
-def test_each_regressor_recovers_the_noise_free_label(spark, data_dir, settings):
-    assert r_squared(models.random_forest_predictions(spark, data_dir, settings), "label", "prediction") >= 0.9
-    boosted = models.boosted_tree_predictions(spark, data_dir, settings)
+def test_each_regressor_recovers_the_noise_free_label_at_its_standard_setting(spark, data_dir):
+    assert r_squared(models.random_forest_predictions(spark, data_dir), "label", "prediction") >= 0.9
+    boosted = models.boosted_tree_predictions(spark, data_dir)
     assert r_squared(boosted, "label", "gbt_a") >= 0.9 and r_squared(boosted, "label", "gbt_b") >= 0.9
 
 
@@ -107,7 +110,7 @@ def test_grid_search_scores_equal_those_of_separate_fits(data):
     short = Boosting(max_depth=2, learning_rate=0.5, rounds=2)
     grids = {"forest": [Forest(1, trees=5), Forest(4, trees=5)], "boosted": [short, replace(short, rounds=5)]}
     winners, candidates = validation.grid_search(data, grids)
-    assert winners == {name: grid[1] for name, grid in grids.items()}
+    assert (winners["forest"].getMaxDepth(), winners["boosted"].getNumTrees) == (4, 5)
     assert rows_of(candidates.where("is_best").select("model", "candidate")) == [("boosted", 2), ("forest", 2)]
     for name, row in by_key(candidates.where("candidate = 1"), "model").items():
         estimator = grids[name][0].estimator("p", data.seed)
@@ -116,6 +119,14 @@ def test_grid_search_scores_equal_those_of_separate_fits(data):
         assert row["mean_r2"] == pytest.approx(statistics.fmean(separate))
 
 
+def test_a_fit_that_stays_shallow_answers_for_lower_depth_limits(data, monkeypatch):
+    grid, fitted, estimator = [Forest(depth, min_split=400, trees=3) for depth in (1, 10, None)], [], Forest.estimator
+    separate = [validation.run_trials(data, [setting], 3)[0].mean for setting in grid]
+    monkeypatch.setattr(Forest, "estimator", lambda self, *rest: fitted.append(self) or estimator(self, *rest))
+    assert [trial.mean for trial in validation.run_trials(data, grid, 3)] == pytest.approx(separate)
+    assert set(fitted) == {grid[0], grid[2]}
+
+
 def test_grid_search_refits_and_saves_its_winner(spark, odd_dir):
     grid = [Forest(1, trees=3), Forest(4, trees=3)]
     (winner,) = models.grid_search_results(spark, odd_dir, {"forest": grid}).where("is_best").collect()
@@ -130,13 +141,19 @@ def test_the_full_grid_search_finds_a_good_setting_for_every_regressor(spark, da
     assert candidates.count() == 25 and all(winners[name]["mean_r2"] >= 0.85 for name in FULL_GRIDS)
 
 
-@pytest.mark.slow
 def test_the_compact_grids_train_a_good_bundle(spark, data_dir):
     results = by_key(models.train_model_bundle(spark, data_dir), "model")
     assert results.keys() == FULL_GRIDS.keys()
     assert all(min(row["best_score"], row["cv_mean"]) >= 0.85 and row["cv_std"] < 0.05 for row in results.values())
 
 
+def test_streamed_model_scores_follow_the_label(spark, data_dir, data):
+    scored = streams.stream_model_scores(spark, data_dir).join(data.rows, "wallet")
+    assert scored.count() == data.wallets and scored.corr("credit_score", "label") >= 0.9
+    for name in FULL_GRIDS:
+        assert r_squared(scored.withColumn("share", F.col(f"{name}_score") / 1000), "label", "share") >= 0.9
+
+
 def test_cross_validation(spark, data_dir, data, settings):
     folds = models.cross_validation_scores(spark, data_dir, settings).collect()
     for name in settings:

@@ -103,11 +103,17 @@ def test_saved_models_are_reused_until_retraining_is_asked_for(spark, tmp_path):
     saved = files_under(tmp_path / "out" / "models")
     reused = job.run(spark)
     assert files_under(tmp_path / "out" / "models") == saved
-    retrained, again = job.run(spark, retrain=True), job.run(spark)
+    reused_rows = rows_of(reused.scores)
+    with pytest.raises(UntrainedError):
+        replace(job, grids={"bad": [Forest(99)]}).run(spark, retrain=True)
+    assert files_under(tmp_path / "out" / "models") == saved and rows_of(reused.scores) == reused_rows
+    retrained = job.run(spark, retrain=True)
+    retrained_rows = rows_of(retrained.scores)
+    again = job.run(spark)
 
     assert [run.models_reused for run in (first, reused, retrained, again)] == [False, True, False, True]
     assert first.training_wallets == reused.training_wallets < again.training_wallets == again.scores.count()
-    assert rows_of(again.scores) == rows_of(retrained.scores) != rows_of(reused.scores)
+    assert rows_of(again.scores) == retrained_rows != reused_rows
     assert again.score_summary["total_wallets"] == again.data_summary["unique_wallets"] == again.training_wallets
     assert len(again.top_and_bottom) == 10
 

@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from walletscore.ml.scaling import FeatureScaler
@@ -20,6 +20,8 @@ TARGET = "target"
 # A tree fit shuffles one set of histograms per partition and level, so partitions should not be tiny.
 _MIN_WALLETS_PER_PARTITION = 5_000
 _MAX_WALLETS_PER_PARTITION = 500_000
+_MAX_SMALL_PARTITIONS = 32
+_RANGE_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -34,23 +36,18 @@ class TrainingSet:
     def build(cls, features: DataFrame, labelled: DataFrame, target: str, *keep: str, seed: int = SEED) -> TrainingSet:
         """Fit the scaler on materialised ``features`` and apply it to the same rows with a target added.
 
-        Wallets are dealt out in hash order, those with a target first, so that folds of any number
-        are evenly filled and independent of how the input was laid out.
+        Wallets are dealt out in the order of their hashes, those with a target first, so that folds of
+        any number are evenly filled. Neither folds nor partitions depend on the cluster or the input's layout.
         """
-        spark = features.sparkSession
         scaler = FeatureScaler.fit(features)
         partitions = max(
             math.ceil(scaler.wallets / _MAX_WALLETS_PER_PARTITION),
-            min(scaler.wallets // _MIN_WALLETS_PER_PARTITION + 1, spark.sparkContext.defaultParallelism),
+            min(scaler.wallets // _MIN_WALLETS_PER_PARTITION + 1, _MAX_SMALL_PARTITIONS),
         )
         inputs = array_to_vector(scaler.scaled()).alias(INPUTS)
-        dealt = (
-            labelled.select("wallet", inputs, F.col(target).cast("double").alias(TARGET), *keep)
-            .repartition(partitions, "wallet")
-            .sortWithinPartitions(F.col(TARGET).isNull(), F.xxhash64(F.lit(seed), "wallet"), "wallet")
-            .withColumn("deal", F.monotonically_increasing_id())
-        )
-        enable_checkpoints(spark)
+        rows = labelled.select("wallet", inputs, F.col(target).cast("double").alias(TARGET), *keep)
+        dealt = _with_deal(rows, seed).repartition(partitions, "wallet").sortWithinPartitions("deal")
+        enable_checkpoints(features.sparkSession)
         return cls(dealt.checkpoint(), scaler, seed)
 
     @classmethod
@@ -78,3 +75,14 @@ class TrainingSet:
 def fold_number(folds: int) -> Column:
     """The fold of a training row, counted from 1."""
     return (F.col("deal") % folds + 1).cast("int")
+
+
+def _with_deal(rows: DataFrame, seed: int) -> DataFrame:
+    """Number the rows from 0 in ``deal``. A fixed number of hash ranges is sorted apart, and only their sizes meet."""
+    draw = F.xxhash64(F.lit(seed), "wallet")
+    goes_last = F.isnull(TARGET).cast("long") * 2**_RANGE_BITS
+    ranged = rows.withColumn("range", F.shiftright(draw, 64 - _RANGE_BITS) + goes_last)
+    earlier = (F.sum("count").over(Window.orderBy("range")) - F.col("count")).alias("earlier")
+    starts = ranged.groupBy("range").count().select("range", earlier)
+    place = F.row_number().over(Window.partitionBy("range").orderBy(draw, "wallet")) - 1
+    return ranged.join(F.broadcast(starts), "range").select(*rows.columns, (F.col("earlier") + place).alias("deal"))

@@ -18,7 +18,7 @@ from walletscore.queries.inputs import EARLIER_RUN, OUTCOME_PERIOD
 from walletscore.scale.concurrency import side_by_side
 from walletscore.sources import exports
 from walletscore.sources.tables import read_table
-from walletscore.sources.workspace import materialize, new_folder
+from walletscore.sources.workspace import materialize, output_folder
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +26,10 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.profile_features(inputs.features(spark, data_dir))
 
 
-def robust_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_scaler_stats(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Fit and save the scaler: the exact median and interquartile range of every selected feature."""
     scaler = FeatureScaler.fit(inputs.stored_features(spark, data_dir))
-    scaler.save(spark, new_folder(spark, "scaler"))
+    scaler.save(spark, output_folder(spark, output_path, "scaler"))
     return scaler.to_table(spark).drop("position", "wallets")
 
 
@@ -65,12 +65,13 @@ def boosted_tree_predictions(spark: SparkSession, data_dir: str, settings: Setti
     return regressors.fitted_predictions(_training_set(spark, data_dir), boosted)
 
 
-def grid_search_results(spark: SparkSession, data_dir: str, grids: Grids = FULL_GRIDS) -> DataFrame:
+def grid_search_results(
+    spark: SparkSession, data_dir: str, grids: Grids = FULL_GRIDS, output_path: str | None = None
+) -> DataFrame:
     """Compare every setting of the grids in three-fold validation, then refit and save the winners."""
     data = _training_set(spark, data_dir)
     winners, candidates = validation.grid_search(data, grids)
-    refitted = ModelBundle(data.scaler, regressors.fit_regressors(data, winners), detector=None)
-    refitted.save(spark, new_folder(spark, "models"))
+    ModelBundle(data.scaler, winners, detector=None).save(spark, output_folder(spark, output_path, "models"))
     return candidates
 
 
@@ -84,12 +85,14 @@ def ensemble_validation(spark: SparkSession, data_dir: str, settings: Settings =
     return validation.ensemble_validation(_training_set(spark, data_dir), settings)
 
 
-def feature_importance(spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS, output_path: str | None = None
+) -> DataFrame:
     """Rank the features by how much each regressor relies on them, and export one CSV per regressor."""
     data = _training_set(spark, data_dir)
     models = regressors.fit_regressors(data, settings)
     importance = regressors.feature_importance(spark, models, list(data.scaler.quartiles))
-    exports.write_importance(importance, new_folder(spark, "importance"))
+    exports.write_importance(importance, output_folder(spark, output_path, "importance"))
     return importance
 
 
@@ -98,13 +101,15 @@ def isolation_forest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return isolation.anomalies(inputs.stored_features(spark, data_dir))
 
 
-def train_model_bundle(spark: SparkSession, data_dir: str, grids: Grids = COMPACT_GRIDS) -> DataFrame:
+def train_model_bundle(
+    spark: SparkSession, data_dir: str, grids: Grids = COMPACT_GRIDS, output_path: str | None = None
+) -> DataFrame:
     """Tune and validate the regressors, fit the detector, save it all and list the results.
 
     This tunes over the compact grids; pass ``FULL_GRIDS`` to compare all 25 settings.
     """
     bundle = ModelBundle.train(inputs.stored_features(spark, data_dir), grids)
-    bundle.save(spark, new_folder(spark, "models"))
+    bundle.save(spark, output_folder(spark, output_path, "models"))
     return bundle.results_table(spark)
 
 
