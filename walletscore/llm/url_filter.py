@@ -11,10 +11,14 @@ No window holds more than one day of one pattern, and the captures of busy patte
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletscore.scale.skew import BusyKeys, lookup
+from walletscore.functions.times import instant, utc_date
+from walletscore.scale.as_of import as_of_join
+from walletscore.scale.skew import lookup
 from walletscore.sources.workspace import materialize
 
 BLOCK, ALLOW, UNLISTED, INVALID = "block", "allow", "unlisted", "invalid"
@@ -25,9 +29,7 @@ _URL = (
     r"(\[[^\]]*+\]|[^/?#:\s]*+)(?::\d*+)?"  # host and port
     r"(?:(/[^?#\s]*+)|[?#]|\s*+$)"  # path
 )
-_MICROS_PER_DAY = 86_400_000_000
-# A capture without a time is judged by the list's final state.
-_END_OF_TIME = 2**62
+_END_OF_TIME = datetime(9999, 1, 1)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         .groupBy("pattern", start)
         .agg(F.max("entry").alias("entry"))
         .where(start.isNotNull() & F.col("pattern").rlike("^[^/]"))
-        .withColumn("day", _day(F.unix_micros(start)))
+        .withColumn("day", utc_date(start))
     )
     days = changes.groupBy("pattern", "day").agg(F.min(start).alias("first"))
     later = days.withColumn("later", F.lead("first").over(Window.partitionBy("pattern").orderBy("day")))
@@ -65,15 +67,16 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     so an ``allow`` can make an exception. Without one the verdict is ``unlisted``, and for a URL that is null
     or has no host it is ``invalid``. Case in the host, the scheme, user, port, query and fragment do not matter.
 
-    Every row comes back once, repeated ones too. Columns named like the new ones are replaced.
+    A capture without a time is judged by the list's final state. Every row comes back once, repeated ones
+    too. Columns named like the new ones are replaced.
     """
     intervals = materialize(validity_intervals(entries), "list-intervals")
-    instant = F.coalesce(F.unix_micros("fetched_at"), F.lit(_END_OF_TIME)).alias("instant")
-    keyed = captures.select(F.coalesce("url", F.lit("")).alias("url"), instant, F.struct("*").alias("capture"))
+    fetched = F.coalesce("fetched_at", instant(_END_OF_TIME)).alias("instant")
+    keyed = captures.select(F.coalesce("url", F.lit("")).alias("url"), fetched, F.struct("*").alias("capture"))
     probes = materialize(_probes(keyed.select("url", "instant").distinct(), intervals), "url-probes")
 
-    matches = _as_of_join(probes, intervals)
-    decided = matches.groupBy("url", "instant").agg(F.max_by("entry", "precedence").alias("entry"))
+    matches = _active_entries(probes, intervals)
+    decided = matches.groupBy("url", "instant").agg(F.max_by("state", "precedence").alias("entry"))
     spread = keyed.withColumn("spread", F.xxhash64(F.col("capture").cast("string")))
     fallback = F.when(F.size(_address("url")["labels"]) > 0, UNLISTED).otherwise(INVALID)
     added = {
@@ -105,38 +108,16 @@ def _probes(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         .where(n_labels > 0)
         .withColumn("n_segments", F.explode(F.sequence(F.lit(0), F.least(F.size(segments), F.lit(most_segments)))))
         .select("url", "instant", pattern.alias("pattern"), F.struct(n_labels, n_segments).alias("precedence"))
-        .withColumn("day", _day(F.col("instant")))
     )
 
 
-def _as_of_join(probes: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The probes whose pattern has an ``entry`` that holds at their instant, by one sort of both tables.
-
-    Each day of a pattern is sorted apart, together with the last interval that began before it.
-    """
-    entry = F.struct("pattern", "entry_id", "action", "category", F.unix_micros("valid_to").alias("until"))
-    starts = intervals.select("pattern", F.unix_micros("valid_from").alias("instant"), entry.alias("entry"))
-    starts = starts.withColumn("day", _day(F.col("instant")))
-    earlier_days = Window.partitionBy("pattern").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        starts.select("pattern", "day", F.struct("instant", "entry").alias("start"))
-        .unionByName(probes.select("pattern", "day"), allowMissingColumns=True)
-        .groupBy("pattern", "day")
-        .agg(F.max("start").alias("start"))
-        .withColumn("start", F.last("start", ignorenulls=True).over(earlier_days))
-        .where(F.col("start").isNotNull())
-        .select("pattern", "day", "start.*")
-    )
-
-    busy = BusyKeys.find(probes, ["pattern", "day"])
-    timeline = busy.copied(starts.unionByName(carried)).unionByName(
-        busy.spread(probes, F.xxhash64("url", "instant")), allowMissingColumns=True
-    )
-    # Intervals have no URL, and so come before the captures of their first instant.
-    so_far = Window.partitionBy("pattern", "day", BusyKeys.SALT).orderBy("instant", F.asc_nulls_first("url"))
-    latest = F.last("entry", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    holds = F.col("entry").isNotNull() & F.coalesce(F.col("instant") < F.col("entry.until"), F.lit(True))
-    return timeline.withColumn("entry", latest).where(F.col("url").isNotNull() & holds)
+def _active_entries(probes: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The probes whose pattern has an interval that holds at their instant, with its entry as ``state``."""
+    entry = F.struct("pattern", "entry_id", "action", "category", "valid_to").alias("state")
+    starts = intervals.select("pattern", F.col("valid_from").alias("since"), entry)
+    latest = as_of_join(probes, starts, ["pattern"], "instant", spread_by=F.xxhash64("url", "instant"))
+    still_holds = F.coalesce(F.col("instant") < F.col("state.valid_to"), F.lit(True))
+    return latest.where(F.col("state").isNotNull() & still_holds)
 
 
 def _address(url: str) -> Column:
@@ -148,7 +129,3 @@ def _address(url: str) -> Column:
 
 def _pattern(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments)
-
-
-def _day(micros: Column) -> Column:
-    return F.call_function("div", micros, F.lit(_MICROS_PER_DAY))
