@@ -42,9 +42,10 @@ def expected_scores(rows, target, settings):
             bits -= math.log2(p)
         return bits / len(own)
 
-    for (doc_id, _), own, own_counts in zip(rows, tokens, counts):
-        a = loss(own, wanted - own_counts if doc_id in target else wanted, 1)
-        b = loss(own, background - own_counts, wanted[()] / background[()])
+    for (doc_id, _), own, own_words in zip(rows, tokens, words):
+        copies = [at for at, other in enumerate(words) if other == own_words]
+        a = loss(own, wanted - sum((counts[at] for at in copies if rows[at][0] in target), Counter()), 1)
+        b = loss(own, background - sum((counts[at] for at in copies), Counter()), wanted[()] / background[()])
         yield doc_id, doc_id in target, len(own), own.count(UNKNOWN), a, b, a - b
 
 
@@ -52,7 +53,7 @@ def expected_scores(rows, target, settings):
 def test_scores_match_plain_counters_across_many_blocks(spark, order):
     simple_case = [text for text in ODD_TEXTS if "İ" not in (text or "")]
     rows = list(enumerate([*simple_case, *(prose(seed, 20 + 30 * seed) for seed in range(20)), prose(77, 20_000)]))
-    rows += [rows[20], (None, prose(5, 50)), (None, None)]
+    rows += [rows[20], (51, rows[22][1]), (None, prose(5, 50)), (None, None)]
     target, settings = set(range(0, 36, 2)), NgramSettings(order=order, prior=5.0)
     given = with_clashes(with_ids(spark, rows), "block", "is_mark", "n_tokens")
     scores = cross_entropy_difference(given, ids(spark, [*target, 2, None, 999]), settings, block_bytes=9_000)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from walletscore.llm.blocks import BLOCK_BYTES, DocumentBlocks
 from walletscore.llm.ragged import Ragged
-from walletscore.llm.text import rolling_hashes, word_hashes
+from walletscore.llm.text import rolling_hashes, scramble, word_hashes
 
 SCORE_SCHEMA = (
     "doc_id long, in_target boolean, n_tokens long, n_unknown long, "
@@ -53,8 +53,8 @@ def cross_entropy_difference(
 
     The target model is counted over the documents whose ``doc_id`` is in ``target_ids``. The background
     is counted over all documents and scaled down to the target's size, so that neither wins by having
-    more data. A document's own counts are left out of both when it is scored. Losses are bits per
-    token, where the end of the text is a token too.
+    more data. A document and its exact copies are left out of both when it is scored, so that no model
+    predicts it from memory. Losses are bits per token, where the end of the text is a token too.
 
     Returns one row of ``SCORE_SCHEMA`` per input row; other columns are ignored. A null text is empty,
     and repeated rows count as copies. A null id is scored but never in the target; null, repeated and
@@ -88,15 +88,16 @@ class _Block:
 
     def gram_counts(self, word_totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         unknown = self._unknown(word_totals)
-        grams, gram_of = self._grams(unknown)
+        grams, gram_of, text_of = self._grams(unknown)
         counts = self._count(gram_of.ravel(), np.tile(self.is_target_token, len(gram_of)), len(grams))
+        counts += self._count(text_of, self.in_target, len(grams))
         counts[_ALL_TOKENS] = self.is_target_token.sum(), len(unknown)
         counts[_UNKNOWN] = self.is_target_token[unknown].sum(), unknown.sum()
         return grams, counts
 
     def scores(self, word_totals: np.ndarray, gram_totals: np.ndarray) -> pa.Table:
         unknown = self._unknown(word_totals)
-        grams, gram_of = self._grams(unknown)
+        grams, gram_of, text_of = self._grams(unknown)
         totals = np.concatenate([gram_totals, word_totals]).reshape(-1, 2)
         by_order = [np.where(unknown, _UNKNOWN, len(grams) + self.word_of), *gram_of]
         own = [self._own_counts(gram) for gram in by_order]
@@ -104,13 +105,14 @@ class _Block:
         corpus_size = max(corpus_size, 1)
         base = totals[by_order[0], 1] / corpus_size
 
-        def loss(model: np.ndarray, counted: np.ndarray | bool, scale: float) -> np.ndarray:
-            size = scale * (model[_ALL_TOKENS] - self.tokens.spread(self.tokens.lengths) * counted)
-            counts = [scale * (model[gram] - mine * counted) for gram, mine in zip(by_order, own, strict=True)]
+        def loss(model: np.ndarray, scale: float) -> np.ndarray:
+            copies = self.tokens.spread(model[text_of])
+            size = scale * (model[_ALL_TOKENS] - self.tokens.spread(self.tokens.lengths) * copies)
+            counts = [scale * (model[gram] - mine * copies) for gram, mine in zip(by_order, own, strict=True)]
             return self.tokens.sums(-np.log2(self._probabilities(base, size, counts))) / self.tokens.lengths
 
-        target = loss(totals[:, 0], self.is_target_token, 1.0)
-        background = loss(totals[:, 1], True, target_size / corpus_size)
+        target = loss(totals[:, 0], 1.0)
+        background = loss(totals[:, 1], target_size / corpus_size)
         return pa.table(
             {
                 "doc_id": self.doc_ids,
@@ -136,13 +138,18 @@ class _Block:
     def _unknown(self, word_totals: np.ndarray) -> np.ndarray:
         return ((word_totals[::2] < self.settings.min_count) & (self.words != _END))[self.word_of]
 
-    def _grams(self, unknown: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The two reserved keys and all longer n-grams; and by order from 2, which of them ends at each token."""
+    def _grams(self, unknown: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys of the second count: the two reserved ones, all longer n-grams and all whole texts.
+
+        Also gives, by order from 2, which key ends at each token, and which key each text is.
+        """
         tokens = self.tokens.with_values(np.where(unknown, _UNKNOWN, self.tokens.values))
         _, *longer = rolling_hashes(tokens, self.settings.order)
+        texts = self.tokens.sums(scramble(self.tokens.values + self.tokens.positions().astype(np.uint64)))
         reserved = np.array([_ALL_TOKENS, _UNKNOWN], np.uint64)
-        grams, which = np.unique(np.concatenate([reserved, *longer]), return_inverse=True)
-        return grams, which[len(reserved) :].reshape(len(longer), len(unknown))
+        grams, which = np.unique(np.concatenate([reserved, texts, *longer]), return_inverse=True)
+        text_of, gram_of = np.split(which[len(reserved) :], [len(texts)])
+        return grams, gram_of.reshape(len(longer), len(unknown)), text_of
 
     def _own_counts(self, gram_of: np.ndarray) -> np.ndarray:
         _, which, counts = np.unique(self.tokens.rows() << 32 | gram_of, return_inverse=True, return_counts=True)
