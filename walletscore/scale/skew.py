@@ -34,9 +34,12 @@ class BusyKeys:
     salts: int = 1
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], size: int | None = None) -> BusyKeys:
-        """Find the busy keys in one counting pass, which a known small ``size`` makes unnecessary."""
-        limit = rows_per_task(rows.sparkSession)
+    def find(cls, rows: DataFrame, keys: Sequence[str], size: int | None = None, limit: int | None = None) -> BusyKeys:
+        """Find the busy keys in one counting pass, which a known small ``size`` makes unnecessary.
+
+        For very wide rows, give a lower ``limit`` than the session's rows per task.
+        """
+        limit = limit or rows_per_task(rows.sparkSession)
         if size is not None and size <= limit:
             return cls(tuple(keys))
         sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
