@@ -30,7 +30,7 @@ from walletscore.llm.ragged import Ragged
 from walletscore.llm.text import scramble
 from walletscore.scale.components import contract_to_stars
 from walletscore.scale.skew import lookup
-from walletscore.sources.workspace import discard, materialize
+from walletscore.sources.workspace import discard, materialize, new_folder, scratch_folder, write_table
 
 _ROW_SCHEMA = (
     "doc_id long, n_shingles long, digest binary, columns array<long>, "
@@ -128,9 +128,11 @@ def drop_near_duplicates(documents: DataFrame, settings: JaccardSettings | None
 
     Of several rows with that id, one stays. Rows without an id link with nothing and all stay.
     """
-    components = JaccardJoin(documents, settings).components()
-    lowest = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = documents.dropna(subset="doc_id").dropDuplicates(["doc_id"]).join(lowest.distinct(), "doc_id", "left_semi")
+    path = new_folder(documents.sparkSession, "kept-ids")
+    with scratch_folder(documents.sparkSession, "near-duplicates"):
+        components = JaccardJoin(documents, settings).components()
+        lowest = write_table(components.select(F.col("component_id").alias("doc_id")).distinct(), path)
+    kept = documents.dropna(subset="doc_id").dropDuplicates(["doc_id"]).join(lowest, "doc_id", "left_semi")
     return documents.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
