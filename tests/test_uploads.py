@@ -191,3 +191,23 @@ def test_a_large_array_leaves_the_parser_in_chunks(spark, as_if_large):
     assert [(row["first_index"], len(row["records"])) for row in inspected.collect()] == [(0, 20), (20, 20), (40, 10)]
     expected = [(number, str(number)) for number in range(50)]
     assert_same_rows(uploads.scan_arrays(large, "file_id").select("record_index", "raw_user"), expected)
+
+
+def test_a_large_array_is_split_over_tasks_with_the_same_result(spark, tmp_path):
+    memos = ['}{"user": "x"},', "\\", '\\"}', "{{{", "é}" * 1500, "", {"user": {"deep": ["}", {}]}}]
+    records = [{"memo": memos[n % 7], "Account": f"w{n}}}", "netAmount": n, "feeAmount": 1} for n in range(90)]
+    (tmp_path / "compact.json").write_text(json.dumps([*records, {}]))
+    (tmp_path / "indented.json").write_text(json.dumps(records, indent=1, ensure_ascii=False) + "\n")
+    (tmp_path / "wrapped one.json").write_text(json.dumps({"transactions": records}))
+    (tmp_path / "small.json").write_text('[{"user": "a"}]')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2500")
+    split = load_transactions(spark, str(tmp_path), run_time=RUN_TIME, split_bytes=100)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(split, load_transactions(spark, str(tmp_path), run_time=RUN_TIME))
+
+
+@pytest.mark.parametrize("ending", ["", "]}", "] x", "{}]", ",]", ", 1, {}]", ', {"a": "cut', '][{"a": 1}]'])
+def test_a_broken_large_array_is_refused(spark, tmp_path, ending):
+    (tmp_path / "broken.json").write_text('[{"user": "a"}, {"user": "b"}' + ending)
+    with pytest.raises(uploads.RejectedFileError, match="malformed"):
+        load_transactions(spark, str(tmp_path), split_bytes=1)
