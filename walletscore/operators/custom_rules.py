@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from walletscore.functions.actions import OTHER
 from walletscore.functions.text import normalize
-from walletscore.scale.skew import lookup
+from walletscore.scale.skew import BusyKeys, lookup
+from walletscore.sources.workspace import materialize
 from walletscore.sources.workspace import materialize
 
 MAX_INLINE_RULES = 200
@@ -61,9 +62,11 @@ def _match_by_join(calls: DataFrame, rules: DataFrame) -> DataFrame:
         "anchor", F.substring("match_text", 1, _ANCHOR_LENGTH)
     )
     in_scope = F.col("rule_protocol").isNull() | (F.col("rule_protocol") == F.col("protocol"))
+    probes = materialize(names.withColumn("anchor", F.explode(anchors)), "call-anchors")
+    busy = BusyKeys.find(probes, ["anchor"])
     winners = (
-        names.withColumn("anchor", F.explode(anchors))
-        .join(anchored_rules, "anchor")
+        busy.spread(probes, "call")
+        .join(busy.copied(anchored_rules), ["anchor", BusyKeys.SALT])
         .where(in_scope & action.contains(F.col("match_text")))
         .groupBy("call")
         .agg(F.min(F.struct("rule_order", "rule_id", "category")).alias("winner"))
