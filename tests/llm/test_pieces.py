@@ -41,6 +41,12 @@ def test_a_word_longer_than_one_step(monkeypatch, lattice, piece_library):
     assert [ids.tolist() for ids in lattice.encode(pa.array(texts))] == piece_library.encode(texts)
 
 
+def test_very_long_words(lattice, piece_library):
+    texts = ["a" * 200_001, "".join(random.Random(2).choices("ACGT", k=20_000)), " " * 5_000 + "x"]
+    assert [ids.tolist() for ids in lattice.encode(pa.array(texts))] == piece_library.encode(texts)
+    assert [counts[-1] for counts in lattice.prefix_counts(pa.array(texts))] == [*map(len, piece_library.encode(texts))]
+
+
 def test_a_unigram_model_gets_the_highest_scoring_split(piece_model):
     rng = random.Random(1)
     model = replace(piece_model, is_bpe=False, scores=[-rng.uniform(1, 12) for _ in piece_model.scores])

@@ -9,9 +9,9 @@ Either way the backpointer at each character is the last token of that prefix's
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,9 @@ LATTICE_BATCH_BYTES = 6 * MEGABYTE
 _HASH_BASE = 0x9E3779B97F4A7C15
 _TABLE_BITS = 20
 _CHARACTERS_PER_STEP = 2**17
+# Longer words are too rare to advance together, and array calls on a few numbers are slow.
+_LONGEST_BATCHED_WORD = 500
+_REMEMBERED_PAIRS = 100_000
 _NEVER = np.inf
 
 
@@ -90,6 +93,19 @@ class MergeOrder:
             answers[new] = self._answers[slots[new]] = pairs[new] << 1 | self._replay(left[new], right[new])
         return (answers & 1).astype(bool)
 
+    def last_pieces(self, pieces_by_end: Iterable[list[int]]) -> list[int]:
+        """The backpointers of a single word: at each position, the one piece that may follow the prefix before it."""
+        absent = self.keys.absent
+
+        @lru_cache(_REMEMBERED_PAIRS)
+        def follows(before: int, piece: int) -> bool:
+            return piece != absent and (before == absent or self.stay_apart(np.array([before]), np.array([piece]))[0])
+
+        last = [absent]
+        for pieces in pieces_by_end:
+            last.append(next(compress(pieces, map(follows, last[-len(pieces) :], pieces)), absent))
+        return last[1:]
+
     def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Run both pieces' merges in rank order, leftmost first, until one across their border comes first."""
         apart, pending = np.ones(len(left), bool), np.arange(len(left))
@@ -161,12 +177,12 @@ class Lattice:
 
     def _word_ids(self, words: pa.Array) -> Ragged:
         characters = code_points(words)
-        tokens, is_end = np.empty(len(characters.values), np.int32), np.empty(len(characters.values), bool)
-        for places, last in self._search(characters):
-            tokens[places], ends = last, np.full(places.shape[1], len(last) - 1)
-            for at in reversed(range(len(last))):
-                is_end[places[at]] = here = ends == at
-                ends -= here * self._keys.sizes[last[at]]
+        tokens, before = self._search(characters)
+        # Follow the backpointers from each word's end, in strides that double.
+        ends = characters.offsets[1:] - 1
+        while len(further := before[ends][before[ends] >= 0]):
+            ends, before = np.concatenate([ends, further]), np.where(before >= 0, before[before], -1)
+        is_end = np.bincount(ends, minlength=len(tokens)) > 0
 
         # A character without a piece is spelled in bytes.
         data = Ragged.of_bytes(words)
@@ -180,27 +196,35 @@ class Lattice:
         """How the number of tokens changes with each character of a word; it can fall as well as rise."""
         characters = code_points(words)
         n_bytes = np.searchsorted([0, 0x80, 0x800, 0x10000], characters.values, side="right")
-        steps = np.empty(len(characters.values), np.int16)
-        for places, last in self._search(characters):
-            costs, sizes = np.where(last == self._keys.absent, n_bytes[places], 1), self._keys.sizes[last]
-            counts, each = np.zeros((len(last) + 1, last.shape[1]), np.int64), np.arange(last.shape[1])
-            for at in range(len(last)):
-                counts[at + 1] = counts[at + 1 - sizes[at], each] + costs[at]
-            steps[places] = np.diff(counts, axis=0)
-        return characters.with_values(steps)
-
-    def _search(self, words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For words of equal length, as columns: the places of their characters, and the backpointer at each."""
+        tokens, before = self._search(characters)
+        # A prefix's count is the sum along its backpointers, taken in strides that double.
+        counts, pending = np.where(tokens == self._keys.absent, n_bytes, 1), np.arange(len(tokens))
+        while len(pending := pending[before[pending] >= 0]):
+            counts[pending] += counts[before[pending]]
+            before[pending] = before[before[pending]]
+        steps = np.diff(counts, prepend=0)
+        steps[characters.starts] = counts[characters.starts]
+        return characters.with_values(steps.astype(np.int16))
+
+    def _search(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """At each character, the last token of that prefix, and the place where the token before it ends or -1."""
+        tokens = np.empty(len(words.values), np.int32)
         by_length = np.argsort(words.lengths, kind="stable")
         lengths, counts = tally(words.lengths)
         for length, members in zip(lengths.tolist(), Ragged(by_length, running_total(counts)), strict=True):
-            together = max(_CHARACTERS_PER_STEP // length, 1)
+            together = 1 if length > _LONGEST_BATCHED_WORD else max(_CHARACTERS_PER_STEP // length, 1)
             for first in range(0, len(members), together):
                 places = words.starts[members[first : first + together]] + np.arange(length)[:, None]
-                yield places, self._backpointers(words.values[places])
+                tokens[places] = self._backpointers(words.values[places])
+        sizes = self._keys.sizes[tokens]
+        return tokens, np.where(words.positions() >= sizes, np.arange(len(tokens)) - sizes, -1)
 
     def _backpointers(self, characters: np.ndarray) -> np.ndarray:
+        """The search for words of equal length, which are the columns and advance one character at a time."""
         length, width = characters.shape
+        if self._merges and length > _LONGEST_BATCHED_WORD:
+            by_end = (pieces[:, 0].tolist() for pieces in self._pieces_by_end(characters))
+            return np.array(self._merges.last_pieces(by_end))[:, None]
         absent, each = self._keys.absent, np.arange(width)
         best, last = np.zeros((length + 1, width)), np.full((length + 1, width), absent, np.int32)
         for end, pieces in enumerate(self._pieces_by_end(characters), start=1):
