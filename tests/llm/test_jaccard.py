@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -66,8 +67,10 @@ def test_links_and_components_match_all_pairs(spark, as_if_large, settings):
     join = JaccardJoin(documents(spark, texts), settings)
     assert_same_rows(join.components(), components(sets, settings.min_percent))
     assert_same_rows(join.membership(), [(doc_id, len(own), firsts[doc_id]) for doc_id, own in enumerate(sets)])
-    between_firsts = [link for link in all_links(sets, settings.min_percent) if {*link[:2]} <= {*firsts}]
-    assert_same_rows(join.pairs(), between_firsts)
+    links = list(all_links(sets, settings.min_percent))
+    assert_same_rows(join.pairs(), [link for link in links if {*link[:2]} <= {*firsts}])
+    ends = Counter(end for link in links for end in link[:2])
+    assert_same_rows(join.link_counts(), [(doc_id, len(own), ends[doc_id]) for doc_id, own in enumerate(sets)])
 
 
 def test_a_pair_exactly_on_the_threshold_links(spark):

@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -74,12 +75,13 @@ class JaccardJoin:
         frequencies = blocks.count(partial(_column_counts, settings), key_bytes=4)
         self._rows = materialize(blocks.apply(partial(_reduced_rows, settings), _ROW_SCHEMA, frequencies), "shingles")
         shared = [F.first(name).alias(name) for name in self._rows.columns if name not in ("doc_id", "digest")]
-        sets = self._rows.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *shared)
+        by_set = self._rows.dropna(subset="digest").groupBy("digest")
+        sets = by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *shared)
         self._sets = materialize(sets, "shingle-sets")
 
     def membership(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles`` and ``set_id``, the lowest id with the same non-empty set."""
-        return self._per_document(self._sets.select("digest", F.col("doc_id").alias("set_id")), "set_id")
+        return self._per_document(self._sets.select("digest", F.col("doc_id").alias("set_id")), F.col("doc_id"))
 
     def pairs(self) -> DataFrame:
         """Every link between two different sets of ``membership``: ``low``, ``high``, ``overlap`` and ``jaccard``."""
@@ -87,6 +89,17 @@ class JaccardJoin:
         links = partial(_all_links, self._settings.min_percent)
         return tiles.mapInArrow(links, "low long, high long, overlap long, jaccard double")
 
+    def link_counts(self) -> DataFrame:
+        """Per input row: ``doc_id``, ``n_shingles`` and ``n_links``, the other rows that it links with, copies too.
+
+        No pairs are listed, but like ``pairs`` this multiplies all tiles of a large family.
+        """
+        tiles = _Tiling(self._ungrouped(), self._settings).all_tiles()
+        found = tiles.mapInArrow(partial(_counted_links, self._settings.min_percent), "doc_id long, links long")
+        counted = self._sets.join(found.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
+        n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+        return self._per_document(counted.select("digest", n_links), F.lit(0))
+
     def components(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that its links lead to.
 
@@ -104,7 +117,7 @@ class JaccardJoin:
             rest = materialize(regrouped, "unfinished-sets")
             stars = self._connect(_Tiling(rest, self._settings).all_tiles(), stars)
             discard(rest)
-        return self._per_document(_with_component(self._sets, stars).select("digest", "component_id"), "component_id")
+        return self._per_document(_with_component(self._sets, stars).select("digest", "component_id"), F.col("doc_id"))
 
     def _ungrouped(self) -> DataFrame:
         return self._sets.withColumns({"group": F.col("anchor"), "component_id": F.col("doc_id")})
@@ -116,9 +129,10 @@ class JaccardJoin:
         discard(links)
         return stars
 
-    def _per_document(self, by_digest: DataFrame, label: str) -> DataFrame:
+    def _per_document(self, by_digest: DataFrame, if_alone: Column) -> DataFrame:
+        """Give every input row the one other column of its set's row in ``by_digest``."""
         rows = self._rows.select("doc_id", "n_shingles", "digest")
-        alone = rows.where(F.col("digest").isNull()).withColumn(label, F.col("doc_id"))
+        alone = rows.where(F.col("digest").isNull()).withColumn(by_digest.columns[-1], if_alone)
         others = lookup(rows.dropna(subset="digest"), by_digest, ["digest"], "doc_id", "inner")
         return alone.unionByName(others).drop("digest")
 
@@ -201,7 +215,7 @@ class _Tiling:
         blocks = (
             lookup(self._sets, self._groups, ["group"], "doc_id", "inner")
             .groupBy("group", block.alias("block"))
-            .agg(F.collect_list(F.struct("doc_id", "n_shingles", "columns")).alias("rows"))
+            .agg(F.collect_list(F.struct("doc_id", "copies", "n_shingles", "columns")).alias("rows"))
         )
         differ = (F.col("group_a") != F.col("group_b")) | (F.col("block_a") != F.col("block_b"))
         return (
@@ -262,34 +276,48 @@ def _prefixes(columns: Ragged, counts: np.ndarray, least_overlap: np.ndarray) ->
     return {"prefix_length": length, "prefix_overlap": length - shortest + 1, "anchor": anchor.view(np.int64)}
 
 
-def _multiply_tiles(min_percent: int, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per tile: its ids, and for each link the places of its ends among them, its overlap and its union."""
+class _Links(NamedTuple):
+    """The links of one tile, whose ends ``a`` and ``b`` are places among its ascending ``ids``."""
 
-    def unpacked(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, Ragged]:
-        ids, sizes, columns = block.values.flatten()
-        return ids.to_numpy(), sizes.to_numpy(), Ragged.of_lists(columns)
+    ids: np.ndarray
+    copies: np.ndarray
+    a: np.ndarray
+    b: np.ndarray
+    overlap: np.ndarray
+    union: np.ndarray
 
-    for left, right in zip(tiles["left"], tiles["right"], strict=True):
-        ids_a, sizes_a, rows_a = unpacked(left)
-        ids_b, sizes_b, rows_b = unpacked(right) if right.is_valid else (ids_a, sizes_a, rows_a)
+
+def _multiply_tiles(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[_Links]:
+    def unpacked(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, Ragged]:
+        *numbers, columns = block.values.flatten()
+        return *(each.to_numpy() for each in numbers), Ragged.of_lists(columns)
+
+    for left, right in (tile for tiles in batches for tile in zip(tiles["left"], tiles["right"], strict=True)):
+        ids_a, copies_a, sizes_a, rows_a = unpacked(left)
+        ids_b, copies_b, sizes_b, rows_b = unpacked(right if right.is_valid else left)
         overlaps = overlap_counts(rows_a, rows_b)
         unions = sizes_a[:, None] + sizes_b - overlaps
         linked = 100 * overlaps >= min_percent * unions
         a, b = np.nonzero(linked if right.is_valid else np.triu(linked, 1))
-        ids, places = np.unique(np.concatenate([ids_a, ids_b]), return_inverse=True)
-        yield ids, places[a], places[len(ids_a) + b], overlaps[a, b], unions[a, b]
+        ids, firsts, places = np.unique(np.concatenate([ids_a, ids_b]), return_index=True, return_inverse=True)
+        copies = np.concatenate([copies_a, copies_b])[firsts]
+        yield _Links(ids, copies, places[a], places[len(ids_a) + b], overlaps[a, b], unions[a, b])
 
 
 def _all_links(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tiles in batches:
-        for ids, a, b, overlap, union in _multiply_tiles(min_percent, tiles):
-            low, high = ids[np.minimum(a, b)], ids[np.maximum(a, b)]
-            yield pa.record_batch({"low": low, "high": high, "overlap": overlap, "jaccard": overlap / union})
+    for ids, _, a, b, overlap, union in _multiply_tiles(min_percent, batches):
+        low, high = ids[np.minimum(a, b)], ids[np.maximum(a, b)]
+        yield pa.record_batch({"low": low, "high": high, "overlap": overlap, "jaccard": overlap / union})
+
+
+def _counted_links(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, copies, a, b, *_ in _multiply_tiles(min_percent, batches):
+        links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+        yield pa.record_batch({"doc_id": ids, "links": links.astype(np.int64)})
 
 
 def _spanning_links(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """At most one link per row of a tile, which connect the same rows as all its links do."""
-    for tiles in batches:
-        for ids, a, b, *_ in _multiply_tiles(min_percent, tiles):
-            lowest = ids[lowest_connected(len(ids), a, b)]
-            yield pa.record_batch({"high": ids[lowest != ids], "low": lowest[lowest != ids]})
+    for ids, _, a, b, *_ in _multiply_tiles(min_percent, batches):
+        lowest = ids[lowest_connected(len(ids), a, b)]
+        yield pa.record_batch({"high": ids[lowest != ids], "low": lowest[lowest != ids]})
