@@ -45,8 +45,9 @@ def test_the_encoder_gives_the_ids_of_the_library(name):
     library, rng = Tokenizer.from_file(tokenizer_file(name)), random.Random(0)
     fragments = [*"aAsS'. ,!\n\x0b\x1c ́Σİ1é", "'ll", "<|endoftext|>"]
     noise = ["".join(rng.choices(fragments, k=rng.randrange(12))) for _ in range(3_000)]
+    each_character = [f"{character}x{character}." for character in map(chr, range(600))]
     encoder = TextEncoder(library.to_str())
-    for texts in ([text or "" for text in varied_texts()], noise):
+    for texts in ([text or "" for text in varied_texts()], noise, each_character):
         expected = [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
         assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
 

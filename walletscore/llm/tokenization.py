@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable
 from functools import partial
@@ -22,7 +23,7 @@ from walletscore.llm.workers import MEGABYTE, per_worker
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Large batches repeat more of their words, which are looked up once per batch.
-TOKENIZER_BATCH_BYTES = 12 * MEGABYTE
+TOKENIZER_BATCH_BYTES = 20 * MEGABYTE
 
 # The steps of lower-cased word-level BPE. They drop white space, so each word is encoded on its own.
 _WORD_LEVEL_STEPS = [
@@ -37,8 +38,8 @@ _WORD_LEVEL_STEPS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Those steps only lower-case such a word and split off its punctuation.
-_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
+# In a word of Latin-1 letters, those steps only respell each letter and split off the punctuation.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -59,7 +60,12 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self._words = WordCache(partial(_encode_each, self._word_ids)) if _is_word_level(definition) else None
+        self._words = None
+        if _is_word_level(definition):
+            letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+            self._spellings = {ord(letter): self._spelling(letter) for letter in letters}
+            self._marks = {mark: self._text_ids(mark) for mark in ("", *string.punctuation)}
+            self._words = WordCache(partial(_encode_each, self._word_ids))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The unsigned 32-bit ids of each text."""
@@ -70,9 +76,14 @@ class TextEncoder:
 
     def _word_ids(self, word: str) -> list[int]:
         if plain := _PLAIN_WORD.fullmatch(word):
-            return [token.id for part in plain.groups() if part for token in self._merge(part.lower())]
+            letters, mark = plain.groups()
+            spelled = letters.lower() if letters.isascii() else letters.translate(self._spellings)
+            return [token.id for token in self._merge(spelled)] + self._marks[mark]
         return self._text_ids(word)
 
+    def _spelling(self, letter: str) -> str:
+        return self._tokenizer.pre_tokenizer.pre_tokenize_str(self._tokenizer.normalizer.normalize_str(letter))[0][0]
+
 
 def _is_word_level(definition: str) -> bool:
     parts = json.loads(definition)
@@ -84,7 +95,7 @@ def _is_word_level(definition: str) -> bool:
 
 def _encode_each(ids_of: Callable[[str], list[int]], strings: pa.Array) -> Ragged:
     ids, offsets = array("I"), array("q", [0])
-    for string in strings.to_numpy(zero_copy_only=False):
-        ids.fromlist(ids_of(string))
+    for each in strings.to_numpy(zero_copy_only=False):
+        ids.fromlist(ids_of(each))
         offsets.append(len(ids))
     return Ragged(np.asarray(ids, "<u4"), np.asarray(offsets))
