@@ -68,7 +68,8 @@ def test_verdicts_agree_with_the_labels_and_need_no_shuffle(spark, data_dir):
 
 def test_the_filter_keeps_columns_and_repeated_rows(spark):
     good = prose(1, 100)
-    given = with_clashes(with_ids(spark, [(1, good), (1, good), (None, good), (2, None)]), "kept", "n_words", "document")
+    rows = [(1, good), (1, good), (None, good), (2, None)]
+    given = with_clashes(with_ids(spark, rows), "kept", "n_words", "document")
     assert_same_rows(drop_low_quality(given), given.dropna(subset="text"))
     assert dict(measure_quality(given).dtypes)["kept"] == "boolean"
     assert drop_low_quality(given.limit(0)).collect() == []

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletscore.llm.blocks import BLOCK_BYTES, DocumentBlocks
-from walletscore.llm.ragged import Ragged
 from walletscore.llm.text import rolling_hashes, scramble, word_hashes
 
 SCORE_SCHEMA = (
