@@ -143,7 +143,8 @@ def test_loans_match_a_replay(spark, odd_dir, as_if_large):
 
 def test_a_crowded_account_matches_a_replay(spark):
     chance, kinds = random.Random(4), ["borrow"] * 5 + ["repay"] * 4 + ["liquidate"]
-    rows = [("a", chance.choice(kinds), chance.randint(1, 9), str(60 * chance.randint(1, 600)), "z") for _ in range(900)]
+    times = [str(60 * chance.randint(1, 600)) for _ in range(900)]
+    rows = [("a", chance.choice(kinds), chance.randint(1, 9), time, "z") for time in times]
     entries, terms = booked(spark, rows), dated_table(spark, "loan_terms", [])
     assert_same_rows(loans.loan_outcomes(entries, terms, RUN_TIME), replay_loans(entries, terms))
 

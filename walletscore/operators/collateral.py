@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletscore.functions.times import MICROS_PER_DAY, instant, utc_date, whole_periods
+from walletscore.operators.activity import sums
 from walletscore.operators.ledger import ACCOUNT, BOOKED, COLLATERAL, DEBT, closing_balances, usable_quotes, with_price
 from walletscore.scale.skew import lookup
 from walletscore.sources.workspace import materialize
@@ -113,7 +114,7 @@ def stress_test(
         wallets.mapInArrow(partial(_tier_totals, block, _scenario_prices(current, quotes, block)), _STRESS_SCHEMA)
         for block in blocks
     )
-    figures = (F.sum(name).alias(name) for name in ("collateral_value", "debt_value", "underwater_wallets", "shortfall"))
+    figures = sums("collateral_value", "debt_value", "underwater_wallets", "shortfall")
     return reduce(DataFrame.union, totals).groupBy("scenario_date", "tier").agg(*figures)
 
 

@@ -141,7 +141,8 @@ def _paid_loans(entries: DataFrame, shortfall: float) -> DataFrame:
             F.min(F.when(F.col("high") >= needed, F.col("payment.label.ts"))).alias("settled_at"),
             F.bool_or(by_force & (F.col("low") < needed)).alias("forced"),
         )
-        .withColumns({"tx_id": F.col("loan.label.tx_id"), "borrowed_at": F.col("loan.label.ts"), "principal": principal})
+        .select("*", "loan.label.tx_id", F.col("loan.label.ts").alias("borrowed_at"), principal.alias("principal"))
+        .drop("loan")
     )
 
 

@@ -1,7 +1,7 @@
 WITH quotes AS {usable_quotes},
 balances AS (
     SELECT wallet, token, kind NOT IN ('deposit', 'withdraw') AS is_debt,
-           list_reduce(list(change ORDER BY ts, change DESC), lambda so_far, step: greatest(so_far + step, 0), 0::DOUBLE)
+           list_reduce(list(change ORDER BY ts, change DESC), lambda held, step: greatest(held + step, 0), 0::DOUBLE)
                AS balance
     FROM (SELECT *, if(kind IN ('deposit', 'borrow'), amount, -amount) AS change FROM {credit_ledger})
     WHERE status = 'booked' AND kind <> 'flashloan'
@@ -13,7 +13,9 @@ today AS (
 ),
 shocked AS (
     SELECT scenario_date, grid.token, grid.price * coalesce(late.price / early.price, 1) AS price
-    FROM (SELECT *, scenario_date::TIMESTAMP AS ends, (scenario_date - 7)::TIMESTAMP AS begins FROM scenarios, today) grid
+    FROM (
+        SELECT *, scenario_date::TIMESTAMP AS ends, (scenario_date - 7)::TIMESTAMP AS begins FROM scenarios, today
+    ) grid
     ASOF LEFT JOIN quotes late ON grid.token = late.token AND ends >= late.quoted_at
     ASOF LEFT JOIN quotes early ON grid.token = early.token AND begins >= early.quoted_at
 ),
