@@ -30,7 +30,7 @@ from walletscore.llm.incidence import lowest_connected, overlap_counts, shingle_
 from walletscore.llm.ragged import Ragged
 from walletscore.llm.text import scramble
 from walletscore.scale.components import contract_to_stars
-from walletscore.scale.skew import lookup
+from walletscore.scale.skew import BusyKeys, lookup
 from walletscore.sources.workspace import discard, materialize, new_folder, scratch_folder, write_table
 
 _ROW_SCHEMA = (
@@ -50,7 +50,7 @@ class JaccardSettings:
 
     words_per_shingle: int = 5
     min_percent: int = 80
-    block_rows: int = 1024
+    block_rows: int = 256
     block_entries: int = 500_000
     text_block_bytes: int = BLOCK_BYTES
 
@@ -103,7 +103,7 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that its links lead to.
 
-        A large family of near copies is not compared pair by pair. A first round multiplies each of
+        A large family of near copies is not compared pair by pair. A first pass multiplies each of
         its blocks with just one other, and the second skips all tiles whose rows are connected by then.
         """
         tiling = _Tiling(self._ungrouped(), self._settings)
@@ -169,6 +169,8 @@ class _Tiling:
             (F.min("component_id") == F.max("component_id")).alias("connected"),
         )
         self._sets, self._groups = sets, materialize(groups, "set-groups")
+        self._split = materialize(self._groups.where(F.col("blocks") > 1), "split-groups")
+        self._crowded = BusyKeys.find(sets, ["group"], limit=settings.block_rows)
         prefix = F.explode(F.slice("columns", 1, F.col("prefix_length").cast("int")))
         postings = (
             sets.select("group", size, "prefix_overlap", reach.alias("reach"), "columns", "prefix_length")
@@ -179,7 +181,7 @@ class _Tiling:
         self._partners = materialize(self._find_partners(postings), "group-pairs")
 
     def has_split_groups(self) -> bool:
-        return not self._groups.where(F.col("blocks") > 1).isEmpty()
+        return not self._split.isEmpty()
 
     def all_tiles(self) -> DataFrame:
         """Rows of a ``left`` and a ``right`` block; ``right`` is null where a block meets itself."""
@@ -194,7 +196,7 @@ class _Tiling:
         """The sets in the pairs of groups that ``first_tiles`` does not cover in full."""
         unfinished = self._partners.where(F.greatest("blocks_a", "blocks_b") > 1)
         groups = unfinished.select(F.explode(F.array("group_a", "group_b")).alias("group")).distinct()
-        return lookup(self._sets, groups, ["group"], "doc_id", "inner")
+        return self._crowded.join(self._sets, groups, "doc_id", "inner")
 
     def _find_partners(self, postings: DataFrame) -> DataFrame:
         postings = postings.join(self._groups.select("group", "blocks"), "group")
@@ -213,8 +215,8 @@ class _Tiling:
         # The most typical row goes into the first block, since a family may link only through its original.
         block = F.when(F.col("doc_id") == F.col("centre"), 0).otherwise(F.pmod(F.xxhash64("digest"), "blocks"))
         blocks = (
-            lookup(self._sets, self._groups, ["group"], "doc_id", "inner")
-            .groupBy("group", block.alias("block"))
+            self._crowded.join(self._sets, self._split, spread_by="doc_id")
+            .groupBy("group", F.zeroifnull(block).alias("block"))
             .agg(F.collect_list(F.struct("doc_id", "copies", "n_shingles", "columns")).alias("rows"))
         )
         differ = (F.col("group_a") != F.col("group_b")) | (F.col("block_a") != F.col("block_b"))
