@@ -35,16 +35,18 @@ class Ftrl:
     def fit(self, examples: DataFrame, n_features: int, n_classes: int) -> np.ndarray:
         """Weights by feature and class, from rows of ``label``, ``features``, ``values`` and a random ``turn``."""
         context = examples.sparkSession.sparkContext
-        sharded = examples.withColumn("shard", F.pmod(F.hash("turn"), F.lit(self.shards))).groupBy("shard")
+        sharded = examples.withColumn("shard", F.pmod(F.hash("turn"), F.lit(self.shards)))
+        sharded = sharded.repartition(self.shards, "shard").persist()
         # The sums of adjusted gradients and of squared gradients, which the weights are a function of.
         state = np.zeros((2, n_features, n_classes), np.float32)
         for _ in range(self.epochs):
             start = context.broadcast(state)
-            progress = sharded.applyInArrow(self._learner(start), "weight long, z double, n double")
+            progress = sharded.groupBy("shard").applyInArrow(self._learner(start), "weight long, z double, n double")
             total = progress.groupBy("weight").agg(F.sum("z"), F.sum("n")).toArrow()
             weights, *sums = (column.to_numpy() for column in total.columns)
             state.reshape(2, -1)[:, weights] += np.array(sums) / self.shards
             start.unpersist()
+        sharded.unpersist()
         return self.weights(*state)
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:

@@ -124,9 +124,10 @@ def _sample(rows: DataFrame, sizes: dict[str, int], max_examples: int) -> DataFr
 def _vectors(sample: DataFrame, idf: np.ndarray) -> DataFrame:
     def vectorise(texts: pa.Array) -> pa.StructArray:
         features, values = tf_idf(texts, idf)
-        return struct_of(features=features.to_lists(), values=features.with_values(values).to_lists())
+        buckets = features.with_values(features.values.astype(np.int32))
+        return struct_of(features=buckets.to_lists(), values=features.with_values(values).to_lists())
 
-    return with_fields(sample, _of_text(vectorise, "features array<long>, values array<float>")).drop("text")
+    return with_fields(sample, _of_text(vectorise, "features array<int>, values array<float>")).drop("text")
 
 
 def _logits_and_labels(examples: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
