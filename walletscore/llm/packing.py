@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletscore.llm.ragged import Ragged, ranges, running_total
-from walletscore.llm.tokenization import TOKENIZER_BATCH_BYTES, shared_encoder
-from walletscore.llm.workers import in_batches, plain_text
+from walletscore.llm.tokenization import shared_encoder
+from walletscore.llm.workers import MEGABYTE, in_batches, plain_text
 from walletscore.scale.skew import BusyKeys
 from walletscore.sources.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_GROUP = 100_000
 _BYTES_PER_ID = 4
+_BATCH_BYTES = 8 * MEGABYTE
 
 
 def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -41,7 +42,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
         cut = Ragged(ids.values, np.append(starts, len(ids.values)))
         return pa.ListArray.from_arrays(pa.array(running_total(counts), pa.int32()), cut.to_binary())
 
-    pieces = in_batches(pieces_of, "array<binary>", plain_text("text"), batch_bytes=TOKENIZER_BATCH_BYTES)
+    pieces = in_batches(pieces_of, "array<binary>", plain_text("text"), batch_bytes=_BATCH_BYTES)
     return (
         documents.select("doc_id", pieces.alias("pieces"))
         .select("doc_id", F.posexplode("pieces").alias("piece", "ids"))

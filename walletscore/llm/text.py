@@ -15,9 +15,10 @@ from walletscore.llm.ragged import Ragged, running_total
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All runs of characters other than ASCII white space, and the offsets at which each text's words begin."""
     parts = pc.ascii_split_whitespace(texts)
-    words = parts.flatten()
+    words, offsets = parts.flatten(), parts.offsets.to_numpy()
+    # White space at either end of a text leaves an empty part.
     is_word = pc.binary_length(words).to_numpy() > 0
-    return words.filter(is_word), running_total(is_word)[parts.offsets.to_numpy()]
+    return words.filter(is_word), offsets - np.searchsorted(np.flatnonzero(~is_word), offsets)
 
 
 def hash_words(words: pa.Array) -> np.ndarray:

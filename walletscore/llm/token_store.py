@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from walletscore.llm.grammar import PASSES, Grammar
 from walletscore.llm.ragged import Ragged, even_slices, running_total
-from walletscore.llm.tokenization import TOKENIZER_BATCH_BYTES, TextEncoder, shared_encoder
+from walletscore.llm.tokenization import TextEncoder, shared_encoder
 from walletscore.llm.workers import MEGABYTE, bounded_slices, plain_text
 
 SHARD_TOKENS = 2**20
+# Each batch pays for one pass over the cached words, so large ones leave more time for compressing.
+_BATCH_BYTES = 20 * MEGABYTE
 
 _SHARD_SCHEMA = (
     "part int, start_in_part long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, grammar binary"
@@ -98,7 +100,7 @@ def _compress(
 ) -> Iterator[pa.RecordBatch]:
     written = 0
     for batch in batches:
-        for rows in bounded_slices(batch["text"], batch_bytes=TOKENIZER_BATCH_BYTES):
+        for rows in bounded_slices(batch["text"], batch_bytes=_BATCH_BYTES):
             documents = batch[rows]
             ids = encoder().encode(documents["text"]).appending(end_id)
             for members in even_slices(ids.lengths, shard_tokens):

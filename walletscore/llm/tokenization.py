@@ -19,11 +19,9 @@ from tokenizers import Tokenizer
 from walletscore.llm.ragged import Ragged
 from walletscore.llm.text import split_words
 from walletscore.llm.word_cache import WordCache
-from walletscore.llm.workers import MEGABYTE, per_worker
+from walletscore.llm.workers import per_worker
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
-# Large batches repeat more of their words, which are looked up once per batch.
-TOKENIZER_BATCH_BYTES = 20 * MEGABYTE
 
 # The steps of lower-cased word-level BPE. They drop white space, so each word is encoded on its own.
 _WORD_LEVEL_STEPS = [

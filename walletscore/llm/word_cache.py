@@ -12,6 +12,7 @@ from walletscore.llm.ragged import Ragged
 
 CACHED_WORDS = 700_000
 _MEMORY_OF_USE = 0.9
+_WORDS_PER_STEP = 50_000
 
 
 class WordCache:
@@ -29,9 +30,11 @@ class WordCache:
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
         codes = coded.indices[known:]
         self._words = coded.dictionary
-        self._lists = pa.concat_arrays([self._lists, self._encode(self._words[known:]).to_lists()])
+        new = (self._words.slice(first, _WORDS_PER_STEP) for first in range(known, len(self._words), _WORDS_PER_STEP))
+        self._lists = pa.concat_arrays([self._lists, *(self._encode(some).to_lists() for some in new)])
         by_word = Ragged.of_lists(self._lists.take(codes))
         self._forget_rare_words(codes.to_numpy())
+        pa.default_memory_pool().release_unused()
         return Ragged(by_word.values, by_word.offsets[offsets])
 
     def _forget_rare_words(self, used: np.ndarray) -> None:
