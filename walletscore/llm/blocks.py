@@ -7,15 +7,17 @@ all occurrences of a common n-gram into one task. Here documents are dealt into
 2. each range adds up the counts and answers every block in the order in which it asked;
 3. each block meets its answers again.
 
-Blocks and ranges grow in number with the corpus, not in size. Both are hashes of the data, so a
-task that is run again asks the same questions.
+Blocks and ranges grow in number with the corpus, not in size. Where there are more blocks than one
+range should hear from, relays between them merge the questions of ``FAN_OUT`` blocks each. All of
+these are hashes of the data, so a task that is run again asks the same questions.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +26,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletscore.llm.ragged import Ragged, running_total, tally
+from walletscore.llm.text import scramble
 from walletscore.llm.workers import MEGABYTE, ROW_BYTES, plain_text
 
 BLOCK_BYTES = 6 * MEGABYTE
+# The most messages that a block, relay or range sends or gets. One layer of relays serves 400 TB.
+FAN_OUT = 8192
 
 # Nearly all counts are small and travel as one byte. This value stands for the next of ``large_counts``.
 _LARGE = 255
 _COUNTS = "counts binary, large_counts array<long>"
+_QUESTIONS = f"block long, key_range long, keys binary, {_COUNTS}"
+_ANSWERS = f"block long, key_range long, {_COUNTS}"
 
 
 class DocumentBlocks:
@@ -49,11 +56,12 @@ class DocumentBlocks:
         an array with a count, or a row of counts, for each. Within a range of about a million hashes,
         only their low ``key_bytes`` bytes tell them apart.
         """
-        ask = partial(_ask, own_counts, self._blocks, key_bytes)
-        questions = self.apply(ask, f"block long, key_range long, keys binary, {_COUNTS}", *earlier)
-        return questions.groupBy("key_range").applyInArrow(
-            lambda asked: _answer(asked, key_bytes), f"block long, key_range long, {_COUNTS}"
-        )
+        layer = _Layer(self._blocks, key_bytes, FAN_OUT)
+
+        def ask(block: pa.Table, *totals: np.ndarray) -> pa.Table:
+            return layer.ask(block["block"][0].as_py(), *own_counts(block, *totals))
+
+        return layer.answer(self.apply(ask, _QUESTIONS, *earlier))
 
     def apply(self, function: Callable[..., pa.Table], schema: str, *totals: DataFrame) -> DataFrame:
         """Run ``function(block, *totals)`` on each block.
@@ -72,29 +80,78 @@ class DocumentBlocks:
         return blocks.cogroup(reduce(DataFrame.union, tagged).groupBy("block")).applyInArrow(with_answers, schema)
 
 
-def _ask(own_counts: Callable, n_ranges: int, key_bytes: int, block: pa.Table, *earlier: np.ndarray) -> pa.Table:
-    keys, counts = own_counts(block, *earlier)
-    key_ranges, sizes = tally(((keys >> 32) * np.uint64(n_ranges) >> 32).astype(np.int64))
-    offsets = running_total(sizes)
-    low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes]
-    return pa.table(
-        {
-            "block": pa.repeat(block["block"][0], len(key_ranges)),
-            "key_range": key_ranges,
-            "keys": Ragged(low_bytes.ravel(), offsets * key_bytes).to_binary(),
-            **_pack(counts, offsets),
-        }
-    )
-
-
-def _answer(questions: pa.Table, key_bytes: int) -> pa.Table:
-    asked = Ragged.of_bytes(questions["keys"].combine_chunks())
-    keys = np.pad(asked.values.reshape(-1, key_bytes), ((0, 0), (0, 8 - key_bytes))).view("<u8").ravel()
-    which = np.unique(keys, return_inverse=True)[1]
-    counts = _unpack(questions).reshape(len(keys), -1)
-    totals = np.column_stack([np.bincount(which, column).astype(np.int64)[which] for column in counts.T])
-    answers = _pack(totals, asked.offsets // key_bytes)
-    return pa.table({"block": questions["block"], "key_range": questions["key_range"], **answers})
+@dataclass(frozen=True)
+class _Layer:
+    """The questions of some ``senders``, which are blocks or relays, and the answers that they get."""
+
+    senders: int
+    key_bytes: int
+    fan_out: int
+
+    @property
+    def ranges(self) -> int:
+        return min(self.senders, self.fan_out)
+
+    @property
+    def relays(self) -> _Layer | None:
+        return replace(self, senders=math.ceil(self.senders / self.fan_out)) if self.senders > self.fan_out else None
+
+    @property
+    def width(self) -> int:
+        """The bytes sent per key. A relay needs two more, since it splits its range further."""
+        return min(self.relays.width + 2, 8) if self.relays else self.key_bytes
+
+    def ask(self, sender: int, keys: np.ndarray, counts: np.ndarray, outer_range: int = 0) -> pa.Table:
+        """One question for each range that the ascending ``keys`` fall into."""
+        key_ranges, sizes = tally(((keys >> 32) * np.uint64(self.ranges) >> 32).astype(np.int64))
+        offsets = running_total(sizes)
+        low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self.width]
+        return pa.table(
+            {
+                "block": np.full(len(key_ranges), sender, np.int64),
+                "key_range": outer_range * self.ranges + key_ranges,
+                "keys": Ragged(low_bytes.ravel(), offsets * self.width).to_binary(),
+                **_pack(counts, offsets),
+            }
+        )
+
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """The corpus-wide totals for each question."""
+        relays, width = self.relays, self.width
+        if not relays:
+            return questions.groupBy("key_range").applyInArrow(lambda asked: _Merged(asked, width).answers(), _ANSWERS)
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            merged = _Merged(asked, width)
+            return relays.ask(asked["relay"][0].as_py(), merged.keys, merged.sums(), asked["key_range"][0].as_py())
+
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            return _Merged(asked, width).answers(_unpack(answers.sort_by("key_range")))
+
+        by_relay = questions.withColumn("relay", F.expr(f"block div {self.fan_out}")).groupBy("key_range", "relay")
+        answered = relays.answer(by_relay.applyInArrow(pass_on, _QUESTIONS))
+        returned = answered.withColumn("outer_range", F.expr(f"key_range div {relays.ranges}"))
+        return by_relay.cogroup(returned.groupBy("outer_range", "block")).applyInArrow(pass_back, _ANSWERS)
+
+
+class _Merged:
+    """The questions that one range or relay gets, with their distinct ``keys`` spread over 64 bits again."""
+
+    def __init__(self, questions: pa.Table, width: int) -> None:
+        asked = Ragged.of_bytes(questions["keys"].combine_chunks())
+        keys = np.pad(asked.values.reshape(-1, width), ((0, 0), (0, 8 - width))).view("<u8").ravel()
+        self.keys, self._which = np.unique(scramble(keys), return_inverse=True)
+        self._questions, self._offsets = questions, asked.offsets // width
+
+    def sums(self) -> np.ndarray:
+        counts = _unpack(self._questions).reshape(len(self._which), -1)
+        return np.column_stack([np.bincount(self._which, column).astype(np.int64) for column in counts.T])
+
+    def answers(self, totals: np.ndarray | None = None) -> pa.Table:
+        """Answer each question from the given totals of ``keys``, or else from their sums here."""
+        by_key = self.sums() if totals is None else totals.reshape(len(self.keys), -1)
+        address = {name: self._questions[name] for name in ("block", "key_range")}
+        return pa.table({**address, **_pack(by_key[self._which], self._offsets)})
 
 
 def _pack(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
