@@ -178,7 +178,7 @@ class _Tiling:
             .groupBy("column", "group")
             .agg(F.min(size).alias("size"), F.max("reach").alias("reach"), F.min("prefix_overlap").alias("needed"))
         )
-        self._partners = materialize(self._find_partners(postings), "group-pairs")
+        self._partners = materialize(self._find_partners(postings, settings.block_rows), "group-pairs")
 
     def has_split_groups(self) -> bool:
         return not self._split.isEmpty()
@@ -198,13 +198,16 @@ class _Tiling:
         groups = unfinished.select(F.explode(F.array("group_a", "group_b")).alias("group")).distinct()
         return self._crowded.join(self._sets, groups, "doc_id", "inner")
 
-    def _find_partners(self, postings: DataFrame) -> DataFrame:
+    def _find_partners(self, postings: DataFrame, groups_per_task: int) -> DataFrame:
+        """The pairs of groups that may hold a link. A column in the prefixes of many groups is salted."""
+        busy = BusyKeys.find(postings, ["column"], limit=groups_per_task)
         postings = postings.join(self._groups.select("group", "blocks"), "group")
-        a, b = (_suffixed(postings, side) for side in ("_a", "_b"))
+        a, b = _suffixed(busy.spread(postings, "group"), "_a"), _suffixed(busy.copied(postings), "_b")
+        meet = [F.col(f"{name}_a") == F.col(f"{name}_b") for name in ("column", BusyKeys.SALT)]
         sizes_fit = (F.col("size_a") <= F.col("reach_b")) & (F.col("size_b") <= F.col("reach_a"))
         larger_first = F.array("blocks_a", "group_a") > F.array("blocks_b", "group_b")
         between = (
-            a.join(b, (F.col("column_a") == F.col("column_b")) & larger_first & sizes_fit)
+            a.join(b, [*meet, larger_first, sizes_fit])
             .groupBy("group_a", "blocks_a", "group_b", "blocks_b")
             .agg((F.count("*") >= F.min(F.least("needed_a", "needed_b"))).alias("enough"))
         )
