@@ -133,6 +133,14 @@ def test_a_restart_ignores_half_saved_models_and_half_written_scores(spark, tmp_
     assert len(by_key(resumed.scores)) == resumed.score_summary["total_wallets"] == resumed.feature_summary["wallets"]
 
 
+def test_input_without_a_wallet_gives_empty_results_and_no_models(spark, bundle, features, tmp_path):
+    job = ScoringJob(write_feed(tmp_path / "feed.json", []), f"{tmp_path}/out", f"{tmp_path}/models")
+    run = job.run(spark)
+    assert run.scores.dtypes == bundle.score(features).dtypes
+    assert job.publication(spark).score_file().count() == run.score_summary["total_wallets"] == 0
+    assert not ModelBundle.is_saved(spark, job.model_path)
+
+
 def test_the_command_line_prints_a_report(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     feed = write_feed(tmp_path / "feed.json", feed_rows()[:5])
