@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_ids, words_of
 from walletscore.llm import blocks
 from walletscore.llm.blocks import DocumentBlocks
 from walletscore.llm.cross_entropy import cross_entropy_difference
@@ -39,3 +39,11 @@ def test_relays_change_no_score(spark, monkeypatch):
     direct = [tuple(row) for row in cross_entropy_difference(given, target, block_bytes=10_000).collect()]
     monkeypatch.setattr(blocks, "FAN_OUT", 5)
     assert_same_rows(cross_entropy_difference(given, target, block_bytes=10_000), direct)
+
+
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_rows_that_share_an_id_do_not_share_a_block(spark, shared_id):
+    rows = [*((number, prose(number, 20)) for number in range(600)), *[(shared_id, prose(7, 20))] * 300]
+    dealt = DocumentBlocks(with_ids(spark, rows), block_bytes=8_000)
+    sizes = [row["size"] for row in dealt.apply(lambda block: pa.table({"size": [len(block)]}), "size long").collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 3 * len(rows) / len(sizes)

@@ -60,6 +60,14 @@ def test_scores_match_plain_counters_across_many_blocks(spark, order):
     assert_same_rows(scores, expected_scores(rows, target, settings))
 
 
+def test_scores_match_plain_counters_when_many_rows_share_an_id(spark, as_if_large):
+    rows = [(doc_id, prose(seed % 25, 40)) for doc_id in (3, 4, None) for seed in range(30)]
+    rows += [(doc_id, prose(doc_id, 40)) for doc_id in range(20, 40)]
+    target, settings = {3, 21, 30}, NgramSettings(prior=5.0)
+    scores = cross_entropy_difference(with_ids(spark, rows), ids(spark, [*target, None]), settings, block_bytes=4_000)
+    assert_same_rows(scores, expected_scores(rows, target, settings))
+
+
 def test_empty_inputs(spark):
     scores = cross_entropy_difference(documents(spark, [None, "a b a", "b"]), ids(spark, []))
     assert [row["loss_difference"] for row in scores.collect()] == [0, 0, 0]

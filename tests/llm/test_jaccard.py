@@ -96,6 +96,13 @@ def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(tiles) < 3 * len(texts) / 10
 
 
+def test_a_family_under_one_id_links_like_any_other(spark):
+    original, other = prose(1, 300), prose(2, 300)
+    rows = [*((5, edited(original, seed, 1)) for seed in range(40)), (5, original), (8, original), (9, other)]
+    found = JaccardJoin(with_ids(spark, rows), JaccardSettings(block_rows=10)).components()
+    assert_same_rows(found.select("doc_id", "component_id"), [*[(5, 5)] * 41, (8, 5), (9, 9)])
+
+
 def test_the_query_matches_all_pairs(spark, data_dir):
     sets = [shingle_set(row["text"], 3) for row in stored_documents(data_dir)]
     assert_same_rows(similar_document_groups(spark, data_dir), components(sets, 90))

@@ -9,7 +9,7 @@ all occurrences of a common n-gram into one task. Here documents are dealt into
 
 Blocks and ranges grow in number with the corpus, not in size. Where there are more blocks than one
 range should hear from, relays between them merge the questions of ``FAN_OUT`` blocks each. All of
-these are hashes of the data, so a task that is run again asks the same questions.
+these are hashes of stored data, so a task that is run again asks the same questions.
 """
 
 from __future__ import annotations
@@ -28,10 +28,14 @@ from pyspark.sql import functions as F
 from walletscore.llm.ragged import Ragged, running_total, tally
 from walletscore.llm.text import scramble
 from walletscore.llm.workers import MEGABYTE, ROW_BYTES, plain_text
+from walletscore.scale.skew import BusyKeys, lookup
+from walletscore.sources.workspace import materialize
 
 BLOCK_BYTES = 6 * MEGABYTE
 # The most messages that a block, relay or range sends or gets. One layer of relays serves 400 TB.
 FAN_OUT = 8192
+# The most rows that one id may bring into a block.
+ROWS_PER_ID = 16
 
 # Nearly all counts are small and travel as one byte. This value stands for the next of ``large_counts``.
 _LARGE = 255
@@ -41,13 +45,24 @@ _ANSWERS = f"block long, key_range long, {_COUNTS}"
 
 
 class DocumentBlocks:
-    """Rows with a ``doc_id`` and a ``text``, dealt by their id into blocks of about ``block_bytes``."""
-
-    def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
-        size = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 0
-        self._blocks = max(math.ceil(size / block_bytes), documents.sparkSession.sparkContext.defaultParallelism)
-        place = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-        self._rows = documents.withColumns({"text": plain_text("text"), "block": F.pmod(place, F.lit(self._blocks))})
+    """Rows with a ``doc_id`` and a ``text``, dealt by their id into blocks of about ``block_bytes``.
+
+    If many rows share an id or have none, all rows are first stored with a number and dealt by that.
+    ``marks`` are further rows, one per id, which go into every block that holds their id.
+    """
+
+    def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES, marks: DataFrame | None = None) -> None:
+        key = "doc_id"
+        if BusyKeys.find(documents, [key], limit=ROWS_PER_ID).hashes:
+            key = "row_number"
+            documents = materialize(documents.withColumn(key, F.monotonically_increasing_id()), "numbered-documents")
+            if marks is not None:
+                marks = lookup(documents.select("doc_id", key), marks, ["doc_id"], spread_by=key, how="inner")
+        rows = documents if marks is None else documents.unionByName(marks, allowMissingColumns=True)
+        size = rows.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 0
+        self._blocks = max(math.ceil(size / block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+        block = F.pmod(F.xxhash64(key), F.lit(self._blocks))
+        self._rows = rows.withColumns({"text": plain_text("text"), "block": block})
 
     def count(self, own_counts: Callable[..., tuple], *earlier: DataFrame, key_bytes: int) -> DataFrame:
         """Total up what the blocks count; pass the result to ``apply`` or to a later ``count``.

@@ -63,8 +63,7 @@ def cross_entropy_difference(
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     # A target id meets its document in the document's block, which saves a join that shuffles the texts.
     marks = target_ids.select(doc_id).dropna().distinct().withColumn("is_mark", F.lit(True))
-    rows = documents.select(doc_id, "text", F.lit(False).alias("is_mark")).unionByName(marks, allowMissingColumns=True)
-    blocks = DocumentBlocks(rows, block_bytes)
+    blocks = DocumentBlocks(documents.select(doc_id, "text", F.lit(False).alias("is_mark")), block_bytes, marks)
     words = blocks.count(lambda block: _Block(block, settings).word_counts(), key_bytes=_KEY_BYTES)
     grams = blocks.count(lambda block, known: _Block(block, settings).gram_counts(known), words, key_bytes=_KEY_BYTES)
     return blocks.apply(lambda block, *totals: _Block(block, settings).scores(*totals), SCORE_SCHEMA, words, grams)

@@ -64,8 +64,8 @@ class JaccardJoin:
 
     A document's set is its distinct runs of ``words_per_shingle`` words, split at ASCII white space
     with A-Z lower-cased, and compared by 64-bit hashes. A shorter text is one shingle. A row without
-    words or without an id links with nothing. Repeated rows are copies of each other, and columns
-    other than ``doc_id`` and ``text`` are ignored.
+    words or without an id links with nothing. Repeated rows are copies of each other, and different
+    texts under one id share their links. Columns other than ``doc_id`` and ``text`` are ignored.
     """
 
     def __init__(self, documents: DataFrame, settings: JaccardSettings | None = None) -> None:
@@ -165,7 +165,7 @@ class _Tiling:
         load = F.greatest(F.count("*") / settings.block_rows, F.sum(size) / settings.block_entries)
         groups = sets.groupBy("group").agg(
             F.ceil(load).alias("blocks"),
-            F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("centre"),
+            F.max_by("digest", F.struct("centrality", "doc_id")).alias("centre"),
             (F.min("component_id") == F.max("component_id")).alias("connected"),
         )
         self._sets, self._groups = sets, materialize(groups, "set-groups")
@@ -216,7 +216,7 @@ class _Tiling:
 
     def _tiles(self, last_a: Column, first_b: Column) -> DataFrame:
         # The most typical row goes into the first block, since a family may link only through its original.
-        block = F.when(F.col("doc_id") == F.col("centre"), 0).otherwise(F.pmod(F.xxhash64("digest"), "blocks"))
+        block = F.when(F.col("digest") == F.col("centre"), 0).otherwise(F.pmod(F.xxhash64("digest"), "blocks"))
         blocks = (
             self._crowded.join(self._sets, self._split, spread_by="doc_id")
             .groupBy("group", F.zeroifnull(block).alias("block"))
