@@ -66,10 +66,20 @@ def test_the_store_gives_back_documents_and_spans(spark, tmp_path, tokenizer_pat
         store.write(documents(spark, ["again"]), tokenizer_path, 2)
 
 
+def test_documents_are_fetched_by_id(spark, as_if_large, tmp_path, tokenizer_path):
+    store = TokenStore(spark, str(tmp_path))
+    rows = [(None, "no id"), (-9, "one text"), (-9, "and another"), *enumerate(varied_texts())]
+    store.write(with_ids(spark, rows), tokenizer_path, 2, shard_tokens=2_000)
+    known = [-9, 0, 0, 4, 11, 30, rows[-1][0]]
+    wanted = with_clashes(with_ids(spark, [(doc_id, None) for doc_id in (*known, None, 999)]), "start", "wanted")
+    assert_same_rows(store.fetch(wanted), [row for row in store.documents().collect() if row["doc_id"] in known])
+    assert store.fetch(wanted.limit(0)).collect() == []
+
+
 def test_an_empty_store(spark, tmp_path, tokenizer_path):
     store = TokenStore(spark, str(tmp_path))
     store.write(documents(spark, []), tokenizer_path, 2)
-    assert store.documents().collect() == []
+    assert store.documents().collect() == store.fetch(documents(spark, ["any"])).collect() == []
 
 
 def test_the_query_reads_back_every_document(spark, data_dir, library_ids):

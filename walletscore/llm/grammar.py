@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import struct
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -74,22 +75,29 @@ class Grammar:
 
     def decode(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from ``start`` up to ``stop``; only the symbols that overlap that range are expanded."""
-        lengths = np.concatenate([np.ones(len(self.terminals), np.int64), self.rule_lengths])
-        offsets = running_total(lengths[self.sequence])
+        offsets = self._offsets
         stop = offsets[-1] if stop is None else stop
         first, last = np.searchsorted(offsets, start, side="right") - 1, np.searchsorted(offsets, stop)
         symbols, places = _renumber(self.sequence[first:last])
-        return self._expand(symbols, lengths).take(places).values[start - offsets[first] : stop - offsets[first]]
+        return self._expand(symbols).take(places).values[start - offsets[first] : stop - offsets[first]]
 
-    def _expand(self, symbols: np.ndarray, lengths: np.ndarray) -> Ragged:
-        offsets = running_total(lengths[symbols])
+    @cached_property
+    def _lengths(self) -> np.ndarray:
+        return np.concatenate([np.ones(len(self.terminals), np.int64), self.rule_lengths])
+
+    @cached_property
+    def _offsets(self) -> np.ndarray:
+        return running_total(self._lengths[self.sequence])
+
+    def _expand(self, symbols: np.ndarray) -> Ragged:
+        offsets = running_total(self._lengths[symbols])
         ids, places = np.empty(offsets[-1], "<u4"), offsets[:-1]
         while len(symbols):
             is_rule = symbols >= len(self.terminals)
             ids[places[~is_rule]] = self.terminals[symbols[~is_rule]]
             left, right = self.rules[symbols[is_rule] - len(self.terminals)].T
             symbols = np.concatenate([left, right])
-            places = np.concatenate([places[is_rule], places[is_rule] + lengths[left]])
+            places = np.concatenate([places[is_rule], places[is_rule] + self._lengths[left]])
         return Ragged(ids, offsets)
 
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ _BATCH_BYTES = 20 * MEGABYTE
 _SHARD_SCHEMA = (
     "part int, start_in_part long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, grammar binary"
 )
+_DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
 # A shard is a large value: Parquet should end its pages and row groups after a few of them.
 _PARQUET_OPTIONS = {
     "parquet.enable.dictionary": "false",
@@ -75,7 +77,21 @@ class TokenStore:
     def documents(self) -> DataFrame:
         """Each document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids`` (little-endian 32-bit)."""
         shards = self.shards().select("start", "doc_ids", "doc_tokens", "grammar")
-        return shards.mapInArrow(_decode_documents, "doc_id long, start long, n_tokens long, ids binary")
+        return shards.mapInArrow(_decode_documents, _DOCUMENT_SCHEMA)
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """The rows of ``documents`` whose ``doc_id`` is in a table of any size; only their symbols are expanded.
+
+        Null, unknown and repeated ids in that table change nothing, and its other columns are ignored.
+        """
+        shards = self.shards().select("start", "doc_ids", "doc_tokens", "grammar")
+        by_shard = (
+            shards.select("start", F.explode(F.array_distinct("doc_ids")).alias("doc_id"))
+            .join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+            .groupBy("start")
+            .agg(F.collect_list("doc_id").alias("wanted"))
+        )
+        return shards.join(by_shard, "start").mapInArrow(_decode_wanted, _DOCUMENT_SCHEMA)
 
     def span(self, start: int, stop: int) -> DataFrame:
         """The stream from ``start`` up to ``stop``, as one row of ``start`` and ``ids`` per shard that it touches.
@@ -126,6 +142,21 @@ def _decode_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids"])
 
 
+def _decode_wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, doc_ids, doc_tokens, shard, wanted in zip(*batch.columns, strict=True):
+            grammar, offsets = Grammar.from_bytes(shard.as_py()), running_total(doc_tokens.values.to_numpy())
+            places = pc.indices_nonzero(pc.is_in(doc_ids.values, wanted.values)).to_pylist()
+            yield pa.record_batch(
+                {
+                    "doc_id": doc_ids.values.take(places),
+                    "start": start.as_py() + offsets[places],
+                    "n_tokens": doc_tokens.values.take(places),
+                    "ids": [grammar.decode(offsets[place], offsets[place + 1]).tobytes() for place in places],
+                }
+            )
+
+
 def _decode_span(start: int, stop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for shard_start, grammar in zip(batch["start"].to_pylist(), batch["grammar"], strict=True):
