@@ -5,12 +5,13 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, by_key
 from tests.llm.corpus import documents, stored_documents, varied_texts, with_clashes
 from walletscore.llm.ftrl import Ftrl, fit_temperature, softmax
-from walletscore.llm.language import keep_identified, predict_languages, train_language_model
+from walletscore.llm.language import LanguageModel, keep_identified, predict_languages, train_language_model
 from walletscore.llm.queries import document_languages, read_documents
 from walletscore.llm.ragged import Ragged
 from walletscore.sources.tables import small_table
@@ -50,6 +51,14 @@ def test_the_filter_keeps_wanted_languages_and_drops_unknown_scripts(spark, data
     assert keep_identified(documents(spark, ["日本語のテキストです" * 9, None, "123"]), model).collect() == []
 
 
+def test_a_saved_model_predicts_the_same_and_is_never_overwritten(spark, tmp_path, model):
+    model.save(spark, str(tmp_path))
+    loaded, given = LanguageModel.load(spark, str(tmp_path)), documents(spark, varied_texts())
+    assert_same_rows(predict_languages(given, loaded), predict_languages(given, model))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        model.save(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("labelled", "expected"),
     [

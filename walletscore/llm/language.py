@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletscore.llm.char_ngrams import BUCKETS, GRAM_BATCH_BYTES, gram_counts, tf_idf
 from walletscore.llm.ftrl import Ftrl, fit_temperature, logits, softmax
 from walletscore.llm.ragged import Ragged
 from walletscore.llm.workers import bounded_slices, in_batches, per_worker, plain_text, struct_of, with_fields
+from walletscore.sources import filesystem
 from walletscore.sources.workspace import discard, materialize
 
 UNDETERMINED = "und"
@@ -33,7 +35,24 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Read a model that ``save`` wrote, so that it can judge a corpus without labels."""
+        described = json.loads(filesystem.read_text(spark, f"{path}/model.json"))
+        table = spark.read.parquet(f"{path}/buckets").toArrow().sort_by("bucket")
+        weights = np.asfortranarray(pc.list_flatten(table["weights"]).to_numpy().reshape(BUCKETS, -1))
+        return cls(tuple(described["languages"]), table["idf"].to_numpy(), weights, described["temperature"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model into a folder, which is complete once it has ``model.json``. Never overwrites."""
+        weights = Ragged(self.weights.ravel(), self.weights.shape[1] * np.arange(BUCKETS + 1)).to_lists()
+        table = pa.table({"bucket": np.arange(BUCKETS), "idf": self.idf, "weights": weights})
+        spark.createDataFrame(table).write.parquet(f"{path}/buckets")
+        described = {"languages": self.languages, "temperature": self.temperature}
+        filesystem.write_text(spark, f"{path}/model.json", json.dumps(described))
+
     def classify(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's likeliest language and its calibrated probability."""
         features, values = tf_idf(texts, self.idf)
         probabilities = softmax(logits(features, values, self.weights) / self.temperature)
         known = (features.lengths > 0) & bool(self.languages)
