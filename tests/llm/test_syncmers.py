@@ -32,6 +32,15 @@ def test_anchors_are_the_windows_whose_lowest_substring_is_at_an_edge(spark, syn
     assert len(set(hash_of.values())) >= len(hash_of) - 5
 
 
+def test_a_passage_has_the_same_anchors_in_any_context(spark):
+    passage, before, syncmers = prose(1, 100), prose(2, 30), Syncmers()
+    given = documents(spark, [passage, before + passage + prose(3, 30), None, "short"]).coalesce(1)
+    rows = by_key(given.withColumn("anchors", syncmers.anchors(syncmers.fingerprint("text"))), "doc_id")
+    alone, embedded, of_null, of_short = ([tuple(each.values()) for each in rows[at]["anchors"]] for at in range(4))
+    assert len(alone) > 20 and {(start + len(before), value) for start, value in alone[1:-1]} <= set(embedded)
+    assert of_null == [] and [start for start, _ in of_short] == [0]
+
+
 def test_likeness_is_the_matched_share_of_anchors(spark):
     text, other, syncmers = prose(1, 800), prose(2, 800), Syncmers()
     pairs = [(text, text), (None, ""), (text, None), (text, other), ("short", "short"), (text, text + text)]

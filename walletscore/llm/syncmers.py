@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from walletscore.llm.ragged import Ragged
+from walletscore.llm.ragged import Ragged, running_total
 from walletscore.llm.text import code_points, scramble
 from walletscore.llm.workers import MEGABYTE, in_batches, plain_text, struct_of
 
@@ -47,6 +47,10 @@ class Syncmers:
         """
         return in_batches(self._fingerprints, "binary", plain_text(text), batch_bytes=MEGABYTE // 4)
 
+    def anchors(self, fingerprint: Column | str) -> Column:
+        """A fingerprint as an array of each anchor's ``start`` and ``hash``, to index or join on. Null is empty."""
+        return in_batches(_listed_anchors, "array<struct<start: long, hash: long>>", _or_empty(fingerprint))
+
     def likeness(self, a: Column | str, b: Column | str) -> Column:
         """The matched share of two fingerprints' anchors, from 0 to 1. Null is empty, and two empty ones have 1."""
         return in_batches(_likenesses, "double", _or_empty(a), _or_empty(b))
@@ -128,6 +132,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _listed_anchors(fingerprints: pa.Array) -> pa.Array:
+    anchors = Ragged.of_bytes(fingerprints, ANCHOR)
+    distances = running_total(anchors.values["gap"])
+    starts = distances[1:] - anchors.spread(distances[anchors.starts])
+    listed = struct_of(start=starts, hash=anchors.values["hash"].astype(np.int64))
+    return pa.ListArray.from_arrays(pa.array(anchors.offsets, pa.int32()), listed)
+
+
 def _numbered(anchors: np.ndarray) -> np.ndarray:
     """A key for each anchor, of its hash and its turn among equal ones, so that repeats are matched in order."""
     order = np.argsort(anchors["hash"], kind="stable")
