@@ -15,7 +15,8 @@ from walletscore.llm.packing import cut_pieces, pack_best_fit
 from walletscore.llm.quality import drop_low_quality
 from walletscore.llm.queries import PACKING_END_ID, WORD_TOKENIZER, read_documents
 from walletscore.llm.tokenization import tokenizer_file
-from walletscore.sources.workspace import discard, materialize
+from walletscore.sources.versions import VersionedFolder
+from walletscore.sources.workspace import discard, materialize, new_folder, scratch_folder, write_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +53,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result as Parquet and reading it back."""
+    """Apply the stages to the folder's ``documents``, writing each result as Parquet and reading it back.
+
+    Only the last stage's result stays in the shared folder.
+    """
+    *filters, (last_name, last_stage) = STAGES
+    docs, result_path = read_documents(spark, sf_dir), new_folder(spark, last_name)
+    with scratch_folder(spark, "corpus-pipeline"):
+        for name, stage in filters:
+            previous, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+            discard(previous)
+        return write_table(last_stage(spark, docs, sf_dir), result_path)
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output_path: str) -> DataFrame:
+    """Like ``run``, but every stage's result stays under ``output_path``, so that a stopped run can go on.
+
+    Stages that finished there are not run again, and half-written results are ignored. New input needs a new path.
+    """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir), name)
-        discard(previous)
+        results = VersionedFolder(spark, f"{output_path}/{name}")
+        if not results.names():
+            with scratch_folder(spark, name), results.publish(name) as folder:
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/rows")
+        docs = spark.read.parquet(f"{results.latest()}/rows")
     return docs

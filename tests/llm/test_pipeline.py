@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, edited, stored_documents, words_of
+from tests.llm.corpus import ODD_TEXTS, edited, prose, stored_documents, words_of
 from walletscore.llm import queries
-from walletscore.sources.workspace import materialize
+from walletscore.sources import filesystem
+from walletscore.sources.workspace import materialize, scratch_folder
 
 CLASHES = ("score", "kept", "ids", "block", "piece", "length", "component_id", "document", "held_out", "decoded")
 PER_DOCUMENT = [
@@ -58,7 +59,22 @@ def test_each_stage_drops_its_planted_documents_and_no_others(spark, data_dir, t
         expected = [*clean, *(row for rows in planted.values() for row in rows)]
         assert docs.dtypes == given.dtypes
         assert sorted(row["doc_id"] for row in docs.collect()) == sorted(row[0] for row in expected)
-    assert {row["doc_id"] for row in corpus_pipeline.run(spark, folder).collect()} == {row[0] for row in clean}
+    with scratch_folder(spark, "whole-run") as shared:
+        assert {row["doc_id"] for row in corpus_pipeline.run(spark, folder).collect()} == {row[0] for row in clean}
+        assert len(filesystem.names_in(spark, shared)) == 1
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.selectExpr("CAST(raise_error('stopped') AS STRING) AS text")
+
+    folder, output = write_tables(tmp_path, [(1, prose(1, 50), "xx"), (2, "too short", "xx")]), f"{tmp_path}/out"
+    quality, *_, packing = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [quality, (packing[0], failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumable(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(quality[0], failing), packing])
+    assert [row["doc_id"] for row in corpus_pipeline.run_resumable(spark, folder, output).collect()] == [1]
 
 
 @pytest.mark.parametrize("query", PER_DOCUMENT)
