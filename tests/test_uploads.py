@@ -17,6 +17,7 @@ from walletscore.operators.cleaning import TRANSACTION_COLUMNS, clean_transactio
 from walletscore.plans.ingestion import UploadStore, load_transactions, validate_uploads
 from walletscore.queries import ingestion
 from walletscore.queries.inputs import RUN_TIME
+from walletscore.sources.json_arrays import read_large_arrays
 from walletscore.sources.tables import read_table, small_table
 
 
@@ -199,6 +200,8 @@ def test_a_large_array_is_split_over_tasks_with_the_same_result(spark, tmp_path)
     (tmp_path / "compact.json").write_text(json.dumps([*records, {}]))
     (tmp_path / "indented.json").write_text(json.dumps(records, indent=1, ensure_ascii=False) + "\n")
     (tmp_path / "wrapped one.json").write_text(json.dumps({"transactions": records}))
+    (tmp_path / "framed.json").write_text(json.dumps({"by": {"a": "}"}, "transactions": records, "n": 90}, indent=1))
+    (tmp_path / "two runs.json").write_text(json.dumps({"transactions": records, "accounts": records[:3]}))
     (tmp_path / "small.json").write_text('[{"user": "a"}]')
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2500")
     split = load_transactions(spark, str(tmp_path), run_time=RUN_TIME, split_bytes=100)
@@ -211,3 +214,32 @@ def test_a_broken_large_array_is_refused(spark, tmp_path, ending):
     (tmp_path / "broken.json").write_text('[{"user": "a"}, {"user": "b"}' + ending)
     with pytest.raises(uploads.RejectedFileError, match="malformed"):
         load_transactions(spark, str(tmp_path), split_bytes=1)
+
+
+def test_only_objects_that_wrap_one_run_of_records_are_split(spark, tmp_path):
+    two = '[{"user": "a"}, {"user": "b"}]'
+    split = {
+        "bare": f'{{"transactions": {two}}}',
+        "framed": f'{{"by": {{"n": 1}}, "note": "{{ \\" }}", "transactions": {two}, "next": [{{}}]}}\n',
+    }
+    whole = {
+        "nested": f'{{"data": {{"transactions": {two}}}}}',
+        "replaced": f'{{"transactions": {two}, "transactions": [{{}}]}}',
+        "second_run": f'{{"transactions": {two}, "accounts": {two}}}',
+        "other_run": f'{{"transactions": [{{}}], "accounts": {two}}}',
+        "mixed": f'{{"transactions": {two[:-1]}, 1]}}',
+        "cut": f'{{"transactions": {two}',
+        "trailing": f'{{"transactions": {two}}} x',
+    }
+    for name, text in (split | whole).items():
+        (tmp_path / name).write_text(text)
+    records, others = read_large_arrays(spark, str(tmp_path), min_bytes=1)
+    found = [(Path(row["file_path"]).name, json.loads(row["json_text"])["user"]) for row in records.collect()]
+    assert sorted(found) == [(name, user) for name in split for user in "ab"]
+    assert {Path(other).name for other in others} == set(whole)
+
+
+def test_a_broken_record_in_a_large_wrapped_array_is_refused(spark, tmp_path):
+    (tmp_path / "broken.json").write_text('{"transactions": [{"user": "a"}, {"user" "b"}, {"user": "c"}]}')
+    with pytest.raises(uploads.RejectedFileError, match="malformed"):
+        load_transactions(spark, str(tmp_path), split_bytes=1)
