@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from walletscore.ml import training
+from walletscore.ml import training, validation
+from walletscore.ml.regressors import Forest
 from walletscore.ml.training import TASKS_PER_FOLD, TrainingSet, partition_count
 
 
@@ -19,3 +20,10 @@ def test_thin_partitions_do_not_multiply_the_histograms(spark, monkeypatch):
 def test_partitions_are_added_once_the_others_are_full():
     sizes = (0, 1_500, 150_000, 2_000_000, 50_000_000)
     assert [partition_count(wallets, TASKS_PER_FOLD) for wallets in sizes] == [1, 1, 4, 4, 100]
+
+
+def test_held_out_predictions_are_stored_fold_by_fold(spark):
+    data = TrainingSet.from_rule_labels(ages(spark, 20))
+    predicted = validation.out_of_fold(data, [Forest(max_depth=2, trees=2).estimator("fitted", 0)])
+    assert len({file.rpartition("/")[0] for file in predicted.inputFiles()}) == 5
+    assert predicted.dropna(subset="fitted").select("wallet").distinct().count() == predicted.count() == 20
