@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from walletscore.functions.times import MICROS_PER_DAY, instant, utc_date, whole_periods
 from walletscore.operators.activity import sums
 from walletscore.operators.ledger import ACCOUNT, BOOKED, COLLATERAL, DEBT, closing_balances, usable_quotes, with_price
-from walletscore.scale.skew import lookup
+from walletscore.scale.skew import BROADCAST_ROWS, lookup
 from walletscore.sources.workspace import materialize
 
 # Collateral of at least this multiple of the debt counts as healthy.
@@ -45,15 +45,20 @@ def collateral_health(entries: DataFrame, quotes: DataFrame) -> DataFrame:
     """
     day = F.date_from_unix_date(whole_periods(F.col("hour"), 24).cast("int")).alias("date")
     closing = closing_balances(entries).groupBy(*ACCOUNT, day).agg(F.max_by("balance", "hour").alias("balance"))
-    balances = materialize(closing, "daily-balances")
-
-    is_debt = (F.col("side") == DEBT) & (F.col("balance") > 0)
-    opened = is_debt.cast("long") - F.lag(is_debt.cast("long"), 1, 0).over(Window.partitionBy(*ACCOUNT).orderBy("date"))
-    days = balances.withColumn("opened", opened).groupBy("wallet", "date").agg(F.sum("opened").alias("opened"))
-    values = (
-        _priced_holdings(balances, days, quotes)
+    is_debt, in_account = (F.col("side") == DEBT) & (F.col("balance") > 0), Window.partitionBy(*ACCOUNT).orderBy("date")
+    changes = {
+        "opened": is_debt.cast("long") - F.lag(is_debt.cast("long"), 1, 0).over(in_account),
+        "until": F.lead("date").over(in_account),
+    }
+    balances = materialize(closing.withColumns(changes), "daily-balances")
+    days = (
+        _priced_holdings(balances, quotes)
         .groupBy("wallet", "date")
-        .agg(*_side_totals(F.col("balance") * F.col("price")), F.count(F.when(is_debt, F.col("price"))).alias("priced"))
+        .agg(
+            *_side_totals(F.col("balance") * F.col("price")),
+            F.count(F.when(is_debt, F.col("price"))).alias("priced"),
+            *sums("opened"),
+        )
     )
     unbooked = entries.where(F.col("status") != BOOKED).groupBy("wallet").count()
 
@@ -67,8 +72,7 @@ def collateral_health(entries: DataFrame, quotes: DataFrame) -> DataFrame:
         .otherwise("no_debt")
     )
     return (
-        days.join(values, ["wallet", "date"], "left")
-        .join(unbooked, "wallet", "left")
+        days.join(unbooked, "wallet", "left")
         .fillna(0)
         .select(
             "wallet",
@@ -126,19 +130,38 @@ def _start_of(day: Column) -> Column:
     return F.unix_date(day).cast("long") * MICROS_PER_DAY
 
 
-def _priced_holdings(balances: DataFrame, days: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The open balances in quoted tokens, carried to each of the wallet's active days, with its closing price."""
-    quoted = lookup(balances, usable_quotes(quotes).select("token").distinct(), ["token"], "wallet", "inner")
-    so_far = Window.partitionBy(*ACCOUNT).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = (
-        quoted.select(*ACCOUNT)
-        .distinct()
-        .join(days.select("wallet", "date"), "wallet")
-        .join(balances, [*ACCOUNT, "date"], "left")
-        .withColumn("balance", F.last("balance", ignorenulls=True).over(so_far))
+def _priced_holdings(balances: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The ``_holdings`` with each day's closing price. Unless there are too many prices, they go to the holdings."""
+    tokens = materialize(usable_quotes(quotes).select("token", F.lit(True).alias("quoted")).distinct(), "tokens")
+    dates = materialize(balances.select("date").distinct(), "dates")
+    close = F.timestamp_micros(_start_of(F.col("date") + 1))
+    if tokens.count() * max(dates.count(), 1) > BROADCAST_ROWS:
+        holdings = materialize(_holdings(lookup(balances, tokens, ["token"], spread_by="wallet")), "holdings")
+        return with_price(holdings, quotes, close, spread_by="wallet")
+    prices = with_price(dates.crossJoin(F.broadcast(tokens.select("token"))), quotes, close, spread_by="date")
+    holdings = _holdings(balances.join(F.broadcast(tokens), "token", "left"))
+    return holdings.join(F.broadcast(materialize(prices, "closing-prices")), ["token", "date"], "left")
+
+
+def _holdings(balances: DataFrame) -> DataFrame:
+    """For each active day of a wallet, a row with the debts ``opened`` and one per open balance in a quoted token.
+
+    A wallet is shuffled as one row per day. Only then is a balance repeated over the days ``until`` its next change.
+    """
+    held = F.when(F.col("quoted") & (F.col("balance") > 0), F.struct("token", "side", "balance", "until"))
+    in_order = Window.partitionBy("wallet").orderBy("date")
+    all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    end = F.coalesce(F.array_position("dates", F.col("held.until")).cast("int"), F.size("dates") + 1)
+    is_day = F.col("held").isNull()
+    lasts = F.slice("dates", F.col("place"), F.when(is_day, 1).otherwise(end - F.col("place")))
+    return (
+        balances.groupBy("wallet", "date")
+        .agg(*sums("opened"), F.collect_list(held).alias("changed"))
+        .withColumns({"dates": F.collect_list("date").over(all_days), "place": F.row_number().over(in_order)})
+        .withColumn("held", F.explode(F.concat(F.array(F.lit(None)), "changed")))
+        .withColumn("opened", F.when(is_day, F.col("opened")))
+        .select("wallet", F.explode(lasts).alias("date"), "opened", "held.token", "held.side", "held.balance")
     )
-    holdings = materialize(carried.where(F.col("balance") > 0), "holdings")
-    return with_price(holdings, quotes, F.timestamp_micros(_start_of(F.col("date") + 1)), spread_by="wallet")
 
 
 def _scenario_prices(current: DataFrame, quotes: DataFrame, dates: Sequence[date]) -> Broadcast:

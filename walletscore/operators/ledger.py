@@ -21,6 +21,7 @@ from walletscore.functions.times import epoch_hour, instant
 from walletscore.operators.cleaning import clean_transactions, drop_redeliveries
 from walletscore.scale.as_of import as_of_join
 from walletscore.scale.filters import keep_where
+from walletscore.scale.skew import BROADCAST_ROWS, lookup
 from walletscore.sources.workspace import materialize
 
 BOOKED = "booked"
@@ -107,7 +108,9 @@ def running_balances(entries: DataFrame) -> DataFrame:
     before = _hours(moves).select(*_HOUR, "opening", "added_earlier")
     balance = F.greatest(F.col("opening") + F.col("net"), F.col("net") - F.col("lowest"))
     added = F.col("added_earlier") + F.col("added")
-    return moves.join(before, list(_HOUR)).select(
+    # The status is restated so that it need not be shuffled.
+    joined = moves.join(before, list(_HOUR)).withColumn("status", F.lit(BOOKED))
+    return joined.select(
         *entries.columns, "side", "hour", "change", balance.alias("balance"), added.alias("added")
     )
 
@@ -120,27 +123,47 @@ def _moves(entries: DataFrame) -> DataFrame:
     moves = entries.where(F.col("status") == BOOKED).withColumns({"side": side, "hour": epoch_hour("ts")})
     moves = moves.dropna(subset="side")
 
-    # Units are as fine as the account's sums allow. No payout can take more than was ever added.
-    account = Window.partitionBy(*ACCOUNT)
-    ceiling = clip(2 * F.sum("volume").over(account), 1.0, sys.float_info.max)
-    places = F.floor(_USABLE_DIGITS - F.log10(ceiling) - F.log10(F.sum("entries").over(account)))
-    scales = (
-        moves.groupBy(*_HOUR)
-        .agg(F.count("*").alias("entries"), F.sum(F.when(adds, amount)).alias("volume"))
-        .select(*_HOUR, ceiling.alias("ceiling"), F.pow(10, F.least(places, F.lit(_UNIT_PLACES))).alias("scale"))
-    )
     units = F.greatest(F.least(amount, "ceiling") * F.col("scale"), F.lit(1.0)).cast(UNITS)
     in_order = Window.partitionBy(*_HOUR).orderBy("ts", ~adds, "tx_id", kind, amount)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     sums = {"net": F.sum("change"), "added": F.sum(F.greatest("change", F.lit(0)))}
     return (
-        moves.join(scales, list(_HOUR))
+        _with_scale(moves, adds)
         .withColumn("change", F.when(adds, units).otherwise(F.lit(0) - units))
         .withColumns({name: F.zeroifnull(total.over(earlier)) for name, total in sums.items()})
         .withColumn("lowest", F.min("net").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     )
 
 
+def _with_scale(moves: DataFrame, adds: Column) -> DataFrame:
+    """Add the units per token as ``scale``, and a ``ceiling`` for amounts where their sum could overflow.
+
+    Units are as fine as the account's sums allow, and no payout can take more than was ever added. Only
+    accounts with huge amounts need either limit, so just those are looked up.
+    """
+
+    def places(largest: Column) -> Column:
+        return F.floor(_USABLE_DIGITS - F.log10(largest) - F.log10("entries"))
+
+    ceiling = clip(2 * F.col("volume"), 1.0, sys.float_info.max)
+    limits = (
+        moves.groupBy(*ACCOUNT)
+        .agg(
+            F.count("*").alias("entries"),
+            F.sum(F.when(adds, F.col("amount"))).alias("volume"),
+            F.max("amount").alias("largest"),
+        )
+        .where(places(F.greatest(ceiling, "largest")) < _UNIT_PLACES)
+        .select(*ACCOUNT, ceiling.alias("ceiling"), places(ceiling).alias("places"))
+    )
+    limits = materialize(limits, "account-limits")
+    if limits.count() <= BROADCAST_ROWS:
+        limited = moves.repartition(*_HOUR).join(F.broadcast(limits), list(ACCOUNT), "left")
+    else:
+        limited = lookup(moves, limits, ACCOUNT, spread_by="hour")
+    return limited.withColumn("scale", F.pow(10, F.least("places", F.lit(_UNIT_PLACES)))).drop("places")
+
+
 def _hours(moves: DataFrame) -> DataFrame:
     """Each hour's ``net`` change and its ``lowest`` point, the ``opening`` balance and what was ``added_earlier``."""
     earlier = Window.partitionBy(*ACCOUNT).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
