@@ -43,6 +43,15 @@ def test_filed_tables_give_the_same_features_and_days(spark, tmp_path):
     assert_same_rows(daily.table(), clean.groupBy("date").agg(F.count("*"), F.count_distinct("wallet")))
 
 
+def test_a_large_first_delivery_is_written_only_into_its_partitions(spark, tmp_path):
+    clean = transactions(spark, [(f"w{n % 3}", "borrow", n, str(n * 20_000)) for n in range(9)])
+    features = FeatureStore(spark, str(tmp_path))
+    features.store.max_bytes = 0
+    features.merge(1, clean)
+    assert {file.parent.name.partition("=")[0] for file in tmp_path.rglob("*.parquet")} == {"partition"}
+    assert_same_rows(features.table().drop("last_delivery"), wallet_features(clean))
+
+
 def test_a_late_row_splits_a_gap_and_leaves_other_wallets_unwritten(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
     store.merge(1, transactions(spark, []))

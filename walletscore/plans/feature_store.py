@@ -64,6 +64,7 @@ class FeatureStore:
         rows = materialize(transactions.select("wallet", "ts", "amount", "action_category"), "delivery")
         if self.store.parts(WALLETS) and rows.isEmpty():
             return
+        batch = batch.sized_for(rows)
         totals, timing = side_by_side(
             self.store.spark,
             lambda: self._update_totals(batch, delivery, rows),
