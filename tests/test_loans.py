@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import transactions
 from tests.comparison import assert_same_rows, by_key, rows_of
 from walletscore.functions.bands import LENDING_TIERS, band
 from walletscore.operators import collateral, history, ledger, loans
@@ -94,6 +95,20 @@ def test_every_named_token_gets_an_implied_price(spark):
     assert_same_rows(ledger.implied_prices(booked(spark, rows)), expected)
 
 
+def test_booking_one_side_gives_that_side_of_the_whole_ledger(spark, odd_dir):
+    feed = read_table(spark, odd_dir, "lending_txns")
+    debts = ledger.book(feed).where(F.col("kind").isin(*ledger.SIDES[ledger.DEBT]))
+    assert not debts.isEmpty()
+    assert_same_rows(ledger.book(feed, ledger.DEBT), debts)
+
+
+def test_earlier_activity_counts_crowded_and_quiet_hours_alike(spark, as_if_large):
+    times = ["2024-01-01 10:00:00"] * 30 + ["2024-01-01 10:30:00"] + ["2024-01-02 08:00:00"] * 2 + ["2024-01-03"]
+    clean = transactions(spark, [("a", "borrow", 1, time) for time in times])
+    earlier = history.scores_before(clean, clean)
+    assert rows_of(earlier.select("total_transactions")) == [(30,), (31,), (33,)]
+
+
 def test_hand_worked_loans(spark):
     rows = [
         ("exact", "repay", 500, "2024-01-01", "ZUV"),

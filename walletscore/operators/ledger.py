@@ -18,7 +18,7 @@ from walletscore.functions.actions import ACCOUNTING_WORDS, OTHER
 from walletscore.functions.numeric import clip
 from walletscore.functions.text import normalize_token
 from walletscore.functions.times import epoch_hour, instant
-from walletscore.operators.cleaning import clean_transactions, drop_redeliveries
+from walletscore.operators.cleaning import clean_transactions, drop_redeliveries, of_categories
 from walletscore.scale.as_of import as_of_join
 from walletscore.scale.filters import keep_where
 from walletscore.scale.skew import BROADCAST_ROWS, lookup
@@ -38,12 +38,15 @@ UNITS = "decimal(38,0)"
 _UNIT_PLACES, _USABLE_DIGITS = 12, 36
 
 
-def book(feed: DataFrame) -> DataFrame:
+def book(feed: DataFrame, side: str | None = None) -> DataFrame:
     """Each credit transaction of the raw feed once, under the ``kind`` of what it does, with its ``status``.
 
     That is the first of ``no_wallet``, ``bad_amount`` (infinite or not above 0) and ``no_time`` to apply,
     else ``booked``. Unreadable times and those up to 1970 are null. A blank token is ``unknown``.
+    With ``side``, only the kinds that move it are booked, and the others are never shuffled.
     """
+    if side:
+        feed = of_categories(feed, SIDES[side], ACCOUNTING_WORDS)
     clean = clean_transactions(drop_redeliveries(feed), _EPOCH, category_words=ACCOUNTING_WORDS)
     ts = F.when(F.col("ts") > instant(_EPOCH), F.col("ts"))
     status = (

@@ -15,7 +15,7 @@ from walletscore.operators.history import scores_before
 from walletscore.operators.ledger import BOOKED, DEBT, SIDES, UNITS, running_balances, with_price
 from walletscore.scale.as_of import as_of_join
 from walletscore.scale.skew import lookup
-from walletscore.sources.workspace import materialize
+from walletscore.sources.workspace import COMPACT_CODEC, materialize
 
 LOAN_OUTCOMES = ("repaid_on_time", "repaid_late", "liquidated", "overdue", "not_yet_due")
 DEFAULT_TERM_DAYS = 30
@@ -39,7 +39,7 @@ def loan_outcomes(
         F.col("valid_from").alias("since"),
         F.struct("term_id", "term_days").alias("state"),
     )
-    loans = materialize(_paid_loans(entries, shortfall), "loans")
+    loans = materialize(_paid_loans(entries, shortfall), "loans", COMPACT_CODEC)
     term = F.coalesce("state.term_days", F.lit(term_days)).cast("long") * MICROS_PER_DAY
     due = F.timestamp_micros(F.unix_micros("borrowed_at") + term)
     outcome = (
@@ -92,11 +92,12 @@ def losses_by_tier(loans: DataFrame, transactions: DataFrame, quotes: DataFrame,
     A borrower without earlier transactions is ``New``. Values are at the price of the time of borrowing,
     and leave out the ``unpriced_loans``.
     """
-    due = materialize(loans.where(F.col("due_at") < instant(as_of)).withColumnRenamed("borrowed_at", "ts"), "due-loans")
+    values = {"lent_value": "principal", "liquidated_value": "liquidated", "overdue_value": "outstanding"}
+    needed = ("tx_id", *_ACCOUNT, F.col("borrowed_at").alias("ts"), "outcome", *values.values())
+    due = materialize(loans.where(F.col("due_at") < instant(as_of)).select(*needed), "due-loans", COMPACT_CODEC)
     scores = scores_before(transactions, due).select("wallet", "ts", "credit_score")
-    priced = materialize(with_price(due, quotes, "ts", spread_by="tx_id"), "priced-loans")
+    priced = materialize(with_price(due, quotes, "ts", spread_by="tx_id"), "priced-loans", COMPACT_CODEC)
     tier = F.coalesce(band(F.col("credit_score"), LENDING_TIERS), F.lit("New"))
-    values = {"lent_value": "principal", "liquidated_value": "liquidated", "overdue_value": "outstanding"}
     return (
         lookup(priced, scores, ["wallet", "ts"], spread_by="tx_id")
         .groupBy(tier.alias("tier"), F.trunc(utc_date("ts"), "quarter").alias("quarter"))
@@ -119,7 +120,7 @@ def _paid_loans(entries: DataFrame, shortfall: float) -> DataFrame:
     debts = running_balances(entries.where(F.col("kind").isin(*SIDES[DEBT])))
     details = F.struct("ts", "kind", "tx_id", "amount").alias("label")
     spans = debts.select(*_ACCOUNT, "hour", is_loan.alias("is_loan"), low.alias("low"), high.alias("high"), details)
-    spans = materialize(spans.where(F.col("low") < F.col("high")), "debt-spans")
+    spans = materialize(spans.where(F.col("low") < F.col("high")), "debt-spans", COMPACT_CODEC)
 
     size = (F.col("loan.high") - F.col("loan.low")).cast("double")
     needed = F.col("loan.high") - (size * shortfall).cast(UNITS)

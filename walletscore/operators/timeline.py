@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from walletscore.functions.times import MICROS_PER_HOUR, micros_between, utc_date
 from walletscore.operators import activity
 from walletscore.operators.activity import CATEGORY_TOTALS, squared_gap
-from walletscore.scale.skew import rows_per_task
+from walletscore.scale.filters import keep_where
+from walletscore.scale.skew import BusyKeys, rows_per_task
 
 _SPAN_TOTALS = ("transactions", "gap_squares")
 
@@ -55,11 +56,11 @@ def activity_before(transactions: DataFrame, moments: DataFrame) -> DataFrame:
 
     The result holds the span and category totals of the wallet's strictly earlier transactions.
     The moments are sorted in among the instants as empty steps, so the work grows with the sum of
-    the two inputs rather than with their product.
+    the two inputs rather than with their product. Steps get a column per total only after the shuffle.
     """
-    probes = activity.with_epoch_hour(moments.select("wallet", "ts").distinct()).withColumn("transactions", F.lit(0))
-    steps = activity.instants(transactions, totals=activity.category_totals())
-    merged = steps.unionByName(probes, allowMissingColumns=True)
+    probes = moments.select("wallet", "ts").distinct().withColumn("transactions", F.lit(0))
+    steps = activity.with_epoch_hour(_steps(transactions).unionByName(probes, allowMissingColumns=True))
+    merged = steps.repartition("wallet", "epoch_hour").withColumns(activity.part_totals())
     return _history(merged, CATEGORY_TOTALS, wanted=F.col("transactions") == 0).drop("rows")
 
 
@@ -75,6 +76,17 @@ def activity_by_month(transactions: DataFrame) -> DataFrame:
     return months.select("wallet", "month", *_named(joined, so_far))
 
 
+def _steps(transactions: DataFrame) -> DataFrame:
+    """Rows like ``category_parts``. Collapsing ties costs a shuffle, so it is done only in crowded hours."""
+    single = transactions.select("wallet", "ts", "action_category", "amount", F.lit(1).alias("transactions"))
+    timed = activity.with_epoch_hour(single)
+    busy = BusyKeys.find(timed, ["epoch_hour"])
+    if not busy.hashes:
+        return single
+    crowded, quiet = keep_where(timed, busy.is_busy()), keep_where(timed, ~busy.is_busy())
+    return quiet.drop("epoch_hour").unionByName(activity.category_parts(crowded))
+
+
 def _history(steps: DataFrame, totals: Sequence[str], wanted: Column) -> DataFrame:
     """For the ``wanted`` steps, their own ``rows`` and the span of all the wallet's earlier steps."""
     hour = ["wallet", "epoch_hour"]

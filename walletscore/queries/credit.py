@@ -10,7 +10,7 @@ from walletscore.operators.scoring import lending_tiers
 from walletscore.queries import inputs
 from walletscore.queries.inputs import RUN_TIME
 from walletscore.sources.tables import read_table
-from walletscore.sources.workspace import materialize
+from walletscore.sources.workspace import COMPACT_CODEC, materialize
 
 
 def credit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +36,12 @@ def price_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_outcomes(spark: SparkSession, data_dir: str, term_days: int = DEFAULT_TERM_DAYS) -> DataFrame:
     """Match repayments and liquidations to loans, oldest first, and tell when and how each loan ended."""
-    return _loans(_entries(spark, data_dir), data_dir, term_days)
+    return _loans(_entries(spark, data_dir, ledger.DEBT), data_dir, term_days)
 
 
 def on_time_repayment(spark: SparkSession, data_dir: str, term_days: int = DEFAULT_TERM_DAYS) -> DataFrame:
     """Give the share of each borrower's loans repaid within the agreed term, or within ``term_days`` without one."""
-    entries = _entries(spark, data_dir)
+    entries = _entries(spark, data_dir, ledger.DEBT)
     return loans.on_time_repayment(_loans(entries, data_dir, term_days), entries)
 
 
@@ -51,8 +51,8 @@ def loan_losses_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.losses_by_tier(loan_outcomes(spark, data_dir), transactions, _quotes(spark, data_dir), RUN_TIME)
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(ledger.book(read_table(spark, data_dir, "lending_txns")), "ledger-entries")
+def _entries(spark: SparkSession, data_dir: str, side: str | None = None) -> DataFrame:
+    return materialize(ledger.book(read_table(spark, data_dir, "lending_txns"), side), "ledger-entries", COMPACT_CODEC)
 
 
 def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
