@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from walletscore.ml import training, validation
+from walletscore.ml import regressors, training, validation
 from walletscore.ml.regressors import Forest
 from walletscore.ml.training import TASKS_PER_FOLD, TrainingSet, partition_count
+from walletscore.queries import models
 
 
 def ages(spark, wallets):
@@ -27,3 +28,16 @@ def test_held_out_predictions_are_stored_fold_by_fold(spark):
     predicted = validation.out_of_fold(data, [Forest(max_depth=2, trees=2).estimator("fitted", 0)])
     assert len({file.rpartition("/")[0] for file in predicted.inputFiles()}) == 5
     assert predicted.dropna(subset="fitted").select("wallet").distinct().count() == predicted.count() == 20
+
+
+def test_regressors_ranked_together_share_the_tasks(spark, odd_dir, monkeypatch):
+    partitions, fit = [], regressors.fit_regressors
+
+    def counted(data, settings):
+        partitions.append(data.rows.rdd.getNumPartitions())
+        return fit(data, settings)
+
+    monkeypatch.setattr(training, "_MIN_WALLETS_PER_PARTITION", 1)
+    monkeypatch.setattr(regressors, "fit_regressors", counted)
+    models.feature_importance(spark, odd_dir, {"forest": Forest(max_depth=2, trees=2)})
+    assert partitions == [6]
