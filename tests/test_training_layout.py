@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tests.comparison import rows_of
 from walletscore.ml import regressors, training, validation
 from walletscore.ml.regressors import Forest
 from walletscore.ml.training import TASKS_PER_FOLD, TrainingSet, partition_count
@@ -41,3 +42,25 @@ def test_regressors_ranked_together_share_the_tasks(spark, odd_dir, monkeypatch)
     monkeypatch.setattr(regressors, "fit_regressors", counted)
     models.feature_importance(spark, odd_dir, {"forest": Forest(max_depth=2, trees=2)})
     assert partitions == [6]
+
+
+def test_similar_wallets_share_a_partition_whatever_the_layout_of_the_input(spark, monkeypatch):
+    def placed(table):
+        kinds = table.withColumn("kind", F.expr("account_age_days % 4")).drop("account_age_days")
+        rows = TrainingSet.build(kinds, kinds, "kind", "kind", tasks=4).rows
+        return rows_of(rows.select("wallet", "kind", F.spark_partition_id(), F.monotonically_increasing_id()))
+
+    monkeypatch.setattr(training, "_MIN_WALLETS_PER_PARTITION", 10)
+    rows = placed(ages(spark, 200))
+    assert len({row[0] for row in rows}) == len(rows) == 200
+    assert {row[1:3] for row in rows} == {(0, 0), (1, 1), (2, 2), (3, 3)}
+    assert rows == placed(ages(spark, 200).repartition(7))
+
+
+def test_equal_wallets_are_spread_over_all_partitions(spark, monkeypatch):
+    monkeypatch.setattr(training, "_MIN_WALLETS_PER_PARTITION", 10)
+    table = ages(spark, 400).withColumn("account_age_days", F.lit(7))
+    for target in (0.5, None):
+        rows = TrainingSet.build(table, table.withColumn("y", F.lit(target)), "y", tasks=4).rows
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 400 and max(sizes) < 130
