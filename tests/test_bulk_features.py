@@ -1,10 +1,12 @@
 """Features of large tables, for which only busy wallets are summarised in several steps."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from walletscore.operators.features import bulk_wallet_features, wallet_features
+from walletscore.plans.base_tables import write_features, write_transactions
 from walletscore.queries import inputs
 from walletscore.scale.skew import ROWS_PER_TASK_SETTING
 
@@ -36,3 +38,11 @@ def test_a_busy_wallet_is_still_split_over_tasks(spark, transactions, capsys):
     features = bulk_wallet_features(transactions)
     assert shuffles(features, capsys) == 1 + shuffles(wallet_features(transactions), capsys)
     assert_same_rows(features, wallet_features(transactions))
+
+
+def test_base_tables_are_stored_compactly(transactions, tmp_path):
+    stored, _ = write_transactions(transactions, f"{tmp_path}/transactions")
+    features, _ = write_features(stored, f"{tmp_path}/features")
+    assert_same_rows(features, wallet_features(transactions))
+    files = [pq.read_metadata(file) for file in tmp_path.glob("*/*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
