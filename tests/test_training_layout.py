@@ -1,5 +1,9 @@
 """How training rows and held-out predictions are laid out over tasks."""
 
+from threading import Barrier, BrokenBarrierError
+
+import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
@@ -64,3 +68,20 @@ def test_equal_wallets_are_spread_over_all_partitions(spark, monkeypatch):
         rows = TrainingSet.build(table, table.withColumn("y", F.lit(target)), "y", tasks=4).rows
         sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 400 and max(sizes) < 130
+
+
+@pytest.mark.parametrize(("megabytes", "together"), [(1, True), (0, False)])
+def test_fits_run_together_only_while_their_rows_fit_into_memory(spark, monkeypatch, megabytes, together):
+    meeting = Barrier(2, timeout=3)
+
+    def meets_the_other_fit(estimator, rows):
+        try:
+            meeting.wait()
+        except BrokenBarrierError:
+            return False
+        return True
+
+    monkeypatch.setattr(training, "DEFAULT_FIT_MEGABYTES", megabytes)
+    monkeypatch.setattr(RandomForestRegressor, "fit", meets_the_other_fit)
+    met = regressors.fit_regressors(TrainingSet.from_rule_labels(ages(spark, 20)), {"a": Forest(), "b": Forest()})
+    assert met == {"a": together, "b": together}
