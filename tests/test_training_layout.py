@@ -85,3 +85,7 @@ def test_fits_run_together_only_while_their_rows_fit_into_memory(spark, monkeypa
     monkeypatch.setattr(RandomForestRegressor, "fit", meets_the_other_fit)
     met = regressors.fit_regressors(TrainingSet.from_rule_labels(ages(spark, 20)), {"a": Forest(), "b": Forest()})
     assert met == {"a": together, "b": together}
+
+
+def test_further_partitions_come_in_whole_waves():
+    assert [partition_count(wallets) for wallets in (6_000_000, 6_000_001, 9_000_000, 13_000_000)] == [12, 24, 24, 36]
