@@ -89,3 +89,13 @@ def test_fits_run_together_only_while_their_rows_fit_into_memory(spark, monkeypa
 
 def test_further_partitions_come_in_whole_waves():
     assert [partition_count(wallets) for wallets in (6_000_000, 6_000_001, 9_000_000, 13_000_000)] == [12, 24, 24, 36]
+
+
+def test_a_shallow_forest_fills_fewer_histograms_at_once_and_predicts_the_same(spark):
+    estimators = [Forest(depth).estimator("fitted", 0) for depth in (5, 7, 10, None)]
+    assert [estimator.getMaxMemoryInMB() for estimator in estimators] == [4, 6, 32, 32]
+    table = ages(spark, 100).withColumns({f"noise_{at}": F.hash("wallet", F.lit(at)) for at in range(5)})
+    data = TrainingSet.from_rule_labels(table)
+    fitted = [data.fit(estimators[0].copy().setMaxMemoryInMB(megabytes)) for megabytes in (4, 32)]
+    few, many = (rows_of(model.transform(data.rows).select("wallet", "fitted")) for model in fitted)
+    assert few == many
