@@ -52,6 +52,32 @@ def test_a_large_first_delivery_is_written_only_into_its_partitions(spark, tmp_p
     assert_same_rows(features.table().drop("last_delivery"), wallet_features(clean))
 
 
+def test_a_large_first_delivery_is_shuffled_once_by_wallet_and_once_by_day(spark, tmp_path, monkeypatch, capsys):
+    clean = transactions(spark, [(f"w{n % 3}", "borrow", n, str(n * 1_000)) for n in range(9)])
+    writer = type(clean).write
+    monkeypatch.setattr(type(clean), "write", property(lambda rows: rows.explain() or writer.fget(rows)))
+    features = FeatureStore(spark, str(tmp_path))
+    features.store.max_bytes = 0
+    features.merge(1, clean)
+    # The third shuffle files the finished features, one row per wallet.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3
+
+
+@pytest.mark.parametrize("count_amounts", [True, False])
+def test_late_rows_and_known_amounts_merge_into_a_large_first_delivery(spark, tmp_path, as_if_large, count_amounts):
+    wallets = ("busy", "a", "busy", "b", "busy")
+    rows = [(wallets[n % 5], "borrow", ("0", "-0", "2", "7")[n % 4], str(n * n % 23 * 700)) for n in range(70)]
+    clean = transactions(spark, [*rows, ("a", "repay", 9, "350"), ("new", "repay", 2, "700")])
+    features = FeatureStore(spark, str(tmp_path), count_amounts=count_amounts)
+    features.store.max_bytes = 0
+    for number, (start, end) in enumerate(((0, 60), (60, 72))):
+        features.merge(number, clean.where(f"tx_id >= {start} AND tx_id < {end}"))
+        stored = features.table().drop("last_delivery")
+        assert_same_rows(stored, wallet_features(clean.where(f"tx_id < {end}")).select(*stored.columns))
+    if count_amounts:
+        assert rows_of(features.store.read(feature_store.LOADED_AMOUNTS)) == [(w, n) for w in "ab" for n in (0, 2, 7)]
+
+
 def test_a_late_row_splits_a_gap_and_leaves_other_wallets_unwritten(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
     store.merge(1, transactions(spark, []))

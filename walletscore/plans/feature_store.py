@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletscore.operators import activity
-from walletscore.operators.activity import CATEGORY_TOTALS, sums
+from walletscore.operators.activity import CATEGORY_TOTALS, WALLET, sums
 from walletscore.operators.features import FEATURES, from_summary
 from walletscore.scale.concurrency import side_by_side
-from walletscore.sources.store import Batch, Table, TableStore
-from walletscore.sources.workspace import materialize
+from walletscore.scale.skew import BusyKeys
+from walletscore.sources.store import SLICE, Batch, Table, TableStore
+from walletscore.sources.workspace import COMPACT_CODEC, materialize
 
 INSTANTS = Table("instants", day="epoch_hour div 24")
 HOUR_SPANS = Table("hour_spans", keys=("wallet", "epoch_hour"), bucketed_by=("wallet",))
 AMOUNTS = Table("distinct_amounts", bucketed_by=("wallet", "amount"))
+LOADED_AMOUNTS = Table("loaded_amounts", bucketed_by=("wallet",))
 TOTALS = Table("totals", keys=("wallet",), bucketed_by=("wallet",))
 WALLETS = Table("wallets", keys=("wallet",), bucketed_by=("wallet",))
 
@@ -27,6 +29,7 @@ class FeatureStore:
     Sums and counts are added to the stored ones. Gaps depend on order, so a delivery rebuilds the
     spans of just the hours that it touches, from those hours' stored instants; a late row thereby
     splits the gap it falls into. A busy wallet costs its touched hours plus one row per active hour.
+    A large first delivery has nothing to be merged with, so all but its busy wallets are loaded directly.
 
     Args:
         spark: The session to work in.
@@ -48,6 +51,9 @@ class FeatureStore:
         self._publish = publish
         self._count_amounts = count_amounts
         self._features = [name for name in FEATURES if count_amounts or name != "amount_variance"]
+        self._additive = ["transactions", "amount_sum", *CATEGORY_TOTALS]
+        if count_amounts:
+            self._additive.append("distinct_amounts")
 
     def table(self) -> DataFrame:
         """The current row of every wallet."""
@@ -61,18 +67,45 @@ class FeatureStore:
 
     def write(self, batch: Batch, delivery: int, transactions: DataFrame) -> None:
         """Write a delivery's changes into an open batch of this store."""
-        rows = materialize(transactions.select("wallet", "ts", "amount", "action_category"), "delivery")
-        if self.store.parts(WALLETS) and rows.isEmpty():
+        rows = materialize(transactions.select("wallet", "ts", "amount", "action_category"), "delivery", COMPACT_CODEC)
+        is_first = not self.store.parts(WALLETS)
+        if not is_first and rows.isEmpty():
             return
         batch = batch.sized_for(rows)
+        summarize = self._load if is_first and batch.is_bulk else self._update
+        features = from_summary(summarize(batch, delivery, rows)).select("wallet", *self._features, "last_delivery")
+        batch.write(WALLETS, self._publish(features) if self._publish else features)
+
+    def _load(self, batch: Batch, delivery: int, rows: DataFrame) -> DataFrame:
+        busy = BusyKeys.find(rows, WALLET)
+        if not busy.hashes:
+            return self._load_quiet(batch, delivery, rows)
+        merged = self._update(batch, delivery, materialize(rows.where(busy.is_busy()), "busy-wallets", COMPACT_CODEC))
+        return self._load_quiet(batch, delivery, rows.where(~busy.is_busy())).unionByName(merged)
+
+    def _load_quiet(self, batch: Batch, delivery: int, rows: DataFrame) -> DataFrame:
+        """Fill all tables that are bucketed by wallet from one shuffle. Each row is stored as a part of its instant."""
+        summary = activity.summarize_with_history(batch.arrange(TOTALS, rows), [SLICE, *WALLET])
+        unwanted = () if self._count_amounts else ("amounts", "distinct_amounts")
+        wanted = summary.drop(SLICE, *unwanted).withColumn("last_delivery", F.lit(delivery))
+        wallets = materialize(wanted, "summaries", COMPACT_CODEC)
+
+        parts = rows.select("wallet", "ts", F.lit(1).cast("long").alias("transactions"))
+        batch.load(INSTANTS, activity.with_epoch_hour(parts))
+        batch.load(HOUR_SPANS, wallets.select("wallet", F.inline("hour_spans")), arranged=True)
+        if self._count_amounts:
+            batch.load(LOADED_AMOUNTS, wallets.select("wallet", F.explode("amounts").alias("amount")), arranged=True)
+        totals = [*self._additive, "amount_deviations", "amount_min", "amount_max", "last_delivery"]
+        batch.load(TOTALS, wallets.select("wallet", *totals), arranged=True)
+        return wallets.drop("hour_spans", "amounts")
+
+    def _update(self, batch: Batch, delivery: int, rows: DataFrame) -> DataFrame:
         totals, timing = side_by_side(
             self.store.spark,
             lambda: self._update_totals(batch, delivery, rows),
             lambda: self._update_timing(batch, rows),
         )
-        summary = totals.drop("transactions").join(timing, "wallet")
-        features = from_summary(summary).select("wallet", *self._features, "last_delivery")
-        batch.write(WALLETS, self._publish(features) if self._publish else features)
+        return totals.drop("transactions").join(timing, "wallet")
 
     def _update_totals(self, batch: Batch, delivery: int, rows: DataFrame) -> DataFrame:
         added = rows.groupBy("wallet").agg(
@@ -81,11 +114,10 @@ class FeatureStore:
             *activity.category_totals(),
             F.lit(delivery).alias("last_delivery"),
         )
-        additive = ["transactions", "amount_sum", *CATEGORY_TOTALS]
         if self._count_amounts:
-            unseen = batch.add_unseen(AMOUNTS, rows.select("wallet", activity.unsigned_zero_amount().alias("amount")))
+            amounts = rows.select("wallet", activity.unsigned_zero_amount().alias("amount"))
+            unseen = batch.add_unseen(AMOUNTS, amounts, LOADED_AMOUNTS)
             added = added.join(unseen.groupBy("wallet").agg(F.count("*").alias("distinct_amounts")), "wallet", "left")
-            additive.append("distinct_amounts")
         stored = self.store.read(TOTALS, like=added, matching=rows.select("wallet"))
 
         # Squared deviations of two parts add up, plus a term for the distance between their means.
@@ -96,7 +128,7 @@ class FeatureStore:
             added.unionByName(stored)
             .groupBy("wallet")
             .agg(
-                *sums(*additive),
+                *sums(*self._additive),
                 F.when(all_equal, 0.0).otherwise(F.sum("amount_deviations") + between_parts).alias("amount_deviations"),
                 F.min("amount_min").alias("amount_min"),
                 F.max("amount_max").alias("amount_max"),
