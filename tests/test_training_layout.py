@@ -11,6 +11,7 @@ from walletscore.ml import regressors, training, validation
 from walletscore.ml.regressors import Forest
 from walletscore.ml.training import TASKS_PER_FOLD, TrainingSet, partition_count
 from walletscore.queries import models
+from walletscore.scale.concurrency import Allowance
 
 
 def ages(spark, wallets):
@@ -99,3 +100,25 @@ def test_a_shallow_forest_fills_fewer_histograms_at_once_and_predicts_the_same(s
     fitted = [data.fit(estimators[0].copy().setMaxMemoryInMB(megabytes)) for megabytes in (4, 32)]
     few, many = (rows_of(model.transform(data.rows).select("wallet", "fitted")) for model in fitted)
     assert few == many
+
+
+def test_a_deep_forest_remembers_the_nodes_of_wallets_and_predicts_the_same(spark):
+    estimators = [Forest(depth, trees=2).estimator("fitted", 0) for depth in (10, 20, None)]
+    assert [estimator.getCacheNodeIds() for estimator in estimators] == [False, True, True]
+    table = ages(spark, 30)
+    data = TrainingSet.build(table, table.withColumn("y", F.pow(F.lit(4), "account_age_days")), "y")
+    fitted = [data.fit(estimators[2].copy().setCacheNodeIds(remembers)) for remembers in (True, False)]
+    assert min(tree.depth for tree in fitted[0].trees) > 10
+    remembered, sent = (rows_of(model.transform(data.rows).select("wallet", "fitted")) for model in fitted)
+    assert remembered == sent
+
+
+def test_remembered_nodes_count_towards_the_memory_of_a_fit(spark, monkeypatch):
+    asked, taking = [], Allowance.taking
+    monkeypatch.setattr(Allowance, "taking", lambda self, *sizes: asked.append(sizes[0]) or taking(self, *sizes))
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda estimator, rows: None)
+    data = TrainingSet.from_rule_labels(ages(spark, 20))
+    for depth in (10, None):
+        data.fit(Forest(depth, trees=100).estimator("fitted", 0))
+    shallow, deep = asked
+    assert deep - shallow >= 20 * 100 * 4
