@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from walletscore.ml import regressors, training, validation
+from walletscore.ml.bundle import ModelBundle
 from walletscore.ml.regressors import Forest
 from walletscore.ml.training import TASKS_PER_FOLD, TrainingSet, partition_count
 from walletscore.queries import models
@@ -122,3 +123,14 @@ def test_remembered_nodes_count_towards_the_memory_of_a_fit(spark, monkeypatch):
         data.fit(Forest(depth, trees=100).estimator("fitted", 0))
     shallow, deep = asked
     assert deep - shallow >= 20 * 100 * 4
+
+
+def test_a_bundle_remembers_nodes_for_its_deep_winner_and_loads_it_unchanged(spark, tmp_path):
+    table = ages(spark, 30)
+    trained = ModelBundle.train(table, {"forest": [Forest(max_depth=None, trees=2)]})
+    trained.save(spark, str(tmp_path))
+    forests = [bundle.regressors["forest"] for bundle in (trained, ModelBundle.load(spark, str(tmp_path)))]
+    assert all(forest.getCacheNodeIds() for forest in forests)
+    rows = TrainingSet.from_rule_labels(table).rows
+    fitted, loaded = (rows_of(forest.transform(rows).select("wallet", "forest")) for forest in forests)
+    assert fitted == loaded
